@@ -5,7 +5,9 @@ from orderlens.functions.columns import (
     delivery_days,
     growth_pct,
     is_delayed,
-    mean_of,
+    exact_ratio,
+    int_mean_rounded,
+    mean_rounded,
     pct_of_amounts,
     pct_of_counts,
     postal_or_default,
@@ -21,7 +23,9 @@ __all__ = [
     "delivery_days",
     "growth_pct",
     "is_delayed",
-    "mean_of",
+    "exact_ratio",
+    "int_mean_rounded",
+    "mean_rounded",
     "pct_of_amounts",
     "pct_of_counts",
     "postal_or_default",

@@ -73,31 +73,48 @@ def round_to(c: str | Column, scale: int, dtype: str | None = None) -> Column:
     return r.cast(dtype) if dtype else r
 
 
-def pct_of_counts(part: str | Column, whole: str | Column) -> Column:
-    """100 x part / whole rounded half-up to one decimal, in exact integer arithmetic.
+def exact_ratio(num: str | Column, den: str | Column) -> Column:
+    """num / den as a wide decimal, so a later ``round`` sees the exact tie digits.
 
-    Counts are integers, so ``floor((2000 * part + whole) / (2 * whole)) / 10``
-    rounds without any floating-point tie error.  NULL when whole is 0.
+    Integer operands become decimal(20,0); the quotient then keeps 18 decimals,
+    far below the spacing 1/den of possible values, so rounding the result
+    half-up matches rounding the true ratio.  NULL when den is 0.
     """
-    p = col_of(part).cast("long")
-    w = col_of(whole).cast("long")
-    tenths = F.floor((F.lit(2000) * p + w) / (F.lit(2) * w))
-    return F.when(w != 0, tenths / F.lit(10.0)).cast("double")
+    n = col_of(num)
+    d = col_of(den).cast("decimal(20,0)")
+    return F.try_divide(n, F.nullif(d, F.lit(0).cast("decimal(20,0)")))
+
+
+def pct_of_counts(part: str | Column, whole: str | Column, scale: int = 1) -> Column:
+    """100 x part / whole for counts, rounded half-up, as double; NULL when whole is 0."""
+    num = (col_of(part).cast("decimal(20,0)") * F.lit(100)).cast("decimal(23,0)")
+    return F.round(exact_ratio(num, whole), scale).cast("double")
 
 
 def pct_of_amounts(part: str | Column, whole: str | Column, scale: int = 1) -> Column:
-    """100 x part / whole on decimals, rounded half-up, as double; NULL when whole is 0."""
-    ratio = F.try_divide(col_of(part) * F.lit(100), col_of(whole))
+    """100 x part / whole for money, rounded half-up, as double; NULL when whole is 0."""
+    num = (col_of(part) * F.lit(100)).cast("decimal(24,4)")
+    den = col_of(whole).cast("decimal(22,4)")
+    ratio = F.try_divide(num, F.nullif(den, F.lit(0).cast("decimal(22,4)")))
     return F.round(ratio, scale).cast("double")
 
 
+def mean_rounded(total: str | Column, count: str | Column, scale: int, dtype: str) -> Column:
+    """total / count rounded half-up once (no intermediate float or short decimal)."""
+    t = col_of(total)
+    return F.round(exact_ratio(t, count), scale).cast(dtype)
+
+
+def int_mean_rounded(total: str | Column, count: str | Column, scale: int = 1) -> Column:
+    """Mean of an integer column from its sum and count, rounded half-up, as double."""
+    return F.round(exact_ratio(col_of(total).cast("decimal(20,0)"), count), scale).cast("double")
+
+
 def growth_pct(current: str | Column, previous: str | Column, scale: int = 1) -> Column:
-    """100 x (current - previous) / previous, rounded; NULL when previous is NULL or 0."""
-    prev = col_of(previous)
-    ratio = F.try_divide((col_of(current) - prev) * F.lit(100), F.nullif(prev, F.lit(0)))
+    """100 x (current - previous) / previous, rounded half-up; NULL when previous is NULL or 0."""
+    prev = col_of(previous).cast("decimal(24,4)")
+    num = ((col_of(current).cast("decimal(24,4)") - prev) * F.lit(100)).cast("decimal(28,4)")
+    ratio = F.try_divide(num, F.nullif(prev, F.lit(0).cast("decimal(24,4)")))
     return F.round(ratio, scale).cast("double")
 
 
-def mean_of(total: str | Column, count: str | Column) -> Column:
-    """Decimal mean total / count without going through floating point."""
-    return F.try_divide(col_of(total), col_of(count))

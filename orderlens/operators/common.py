@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 _KEY = "__one"
 
 
-def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Attach the columns of a one-row frame (a global aggregate) to every row.
+def with_scalars(df: DataFrame, one_row: DataFrame, how: str = "inner") -> DataFrame:
+    """Attach the columns of a one-row frame (a global aggregate or a top-1) to every row.
 
     The one-row side is broadcast on a constant key, so the big side is never
-    shuffled.  Its size is one row by construction (a global ``agg``).
+    shuffled.  Its size is at most one row by construction.  ``how='left'``
+    keeps the rows when the one-row side is empty.
     """
     left = df.withColumn(_KEY, F.lit(1))
     right = F.broadcast(one_row.withColumn(_KEY, F.lit(1)))
-    return left.join(right, _KEY, "inner").drop(_KEY)
+    return left.join(right, _KEY, how).drop(_KEY)
 
 
 def share_window() -> Window:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions.columns import growth_pct, pct_of_amounts, pct_of_counts, round_to
+from orderlens.functions.columns import growth_pct, mean_rounded, pct_of_amounts, pct_of_counts, round_to
 from orderlens.operators.cleanse import with_delivery
 from orderlens.operators.common import share_window, top_n, with_scalars
 
@@ -35,7 +35,7 @@ def dataset_summary(lines: DataFrame) -> DataFrame:
         F.col("customers").cast("long"),
         F.col("products").cast("long"),
         round_to("_revenue", 2, "decimal(22,2)").alias("revenue"),
-        round_to(F.try_divide("_revenue", "lines"), 2, "decimal(16,2)").alias("mean_line"),
+        mean_rounded("_revenue", "lines", 2, "decimal(16,2)").alias("mean_line"),
         pct_of_counts("_delayed", "lines").alias("delay_rate_pct"),
     )
 

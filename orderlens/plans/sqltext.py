@@ -98,3 +98,24 @@ def growth_int(cur: str, prev: str, scale_digits: int = 0) -> str:
     mag = f"floor((2000 * {num} + {den}) / (2 * {den}))"
     sign = f"sign({c} - {p}) * sign({p})"
     return f"(CASE WHEN ({prev}) IS NULL OR ({prev}) = 0 THEN NULL ELSE {sign} * {mag} / 10.0 END)::DOUBLE"
+
+
+def ratio_sql(num: str, den: str, scale: int, num_decimals: int = 0) -> str:
+    """num / den rounded half away from zero to ``scale`` decimals, in exact integer arithmetic.
+
+    ``num`` has ``num_decimals`` decimals (4 for money sums, 0 for counts);
+    ``den`` is an integer.  Returns DOUBLE; NULL when den is 0.
+    """
+    a = 10 ** num_decimals
+    n = f"(({num}) * {a})::HUGEINT"
+    d = f"(({den}))::HUGEINT"
+    mag = f"((2 * abs({n}) * {10 ** scale} + abs({d}) * {a}) // (2 * abs({d}) * {a}))"
+    return f"(CASE WHEN ({den}) <> 0 THEN sign({n}) * sign({d}) * {mag} / {float(10 ** scale)} END)::DOUBLE"
+
+
+def pct_money_sql(part: str, whole: str, scale: int = 1) -> str:
+    """100 x part / whole for money sums (4 decimals), rounded half away from zero, exactly."""
+    n = f"(({part}) * 10000)::HUGEINT"
+    d = f"(({whole}) * 10000)::HUGEINT"
+    mag = f"((2 * abs({n}) * {100 * 10 ** scale} + abs({d})) // (2 * abs({d})))"
+    return f"(CASE WHEN ({whole}) <> 0 THEN sign({n}) * sign({d}) * {mag} / {float(10 ** scale)} END)::DOUBLE"
