@@ -47,7 +47,7 @@ REASONS = (
 DUPLICATE_REASON = "duplicate row_id"
 
 
-def _normalised_exprs() -> dict:
+def normalised_exprs() -> dict:
     exprs = {}
     for name in EXTRACT_COLUMNS:
         c = F.col(name)
@@ -63,7 +63,7 @@ def _normalised_exprs() -> dict:
 
 def normalise(raw: DataFrame) -> DataFrame:
     """Steps 1-3: trimmed text, title-cased segment, typed dates (no rows dropped)."""
-    return raw.select(*[expr.alias(name) for name, expr in _normalised_exprs().items()])
+    return raw.select(*[expr.alias(name) for name, expr in normalised_exprs().items()])
 
 
 def _keep_condition():
@@ -94,7 +94,7 @@ def quarantine(raw: DataFrame) -> DataFrame:
     """
     both = raw.select(
         *[F.col(c).alias(f"_raw_{c}") for c in EXTRACT_COLUMNS],
-        *[expr.alias(c) for c, expr in _normalised_exprs().items()],
+        *[expr.alias(c) for c, expr in normalised_exprs().items()],
     )
     reason = None
     for name, text in REASONS:
