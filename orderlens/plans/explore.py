@@ -6,9 +6,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderlens.operators import approx
 from orderlens.operators import explore as ex
 from orderlens.operators.cleanse import clean_lines
-from orderlens.plans.sqltext import growth_int, pct_int, with_clean
+from orderlens.plans.sqltext import growth_int, pct_int, ratio_sql, with_clean
 from orderlens.sources.tables import read_extract
 
 
@@ -25,7 +26,7 @@ SELECT count(*)::BIGINT AS lines, min(order_date) AS first_date, max(order_date)
        count(DISTINCT order_id)::BIGINT AS orders, count(DISTINCT customer_id)::BIGINT AS customers,
        count(DISTINCT product_id)::BIGINT AS products,
        round(sum(sales), 2)::DECIMAL(22,2) AS revenue,
-       round(sum(sales) / count(*), 2)::DECIMAL(16,2) AS mean_line,
+       {ratio_sql('sum(sales)', 'count(*)', 2, 4)}::DECIMAL(16,2) AS mean_line,
        {pct_int('sum(is_delayed)', 'count(*)')} AS delay_rate_pct
 FROM lines
 """)
@@ -171,3 +172,11 @@ FROM (
   FROM clean_lines GROUP BY 1, 2
 )
 """)
+
+
+def approx_distinct_customers(spark: SparkSession, base: str) -> DataFrame:
+    return approx.approx_distinct_customers(load_clean_lines(spark, base))
+
+
+def approx_delivery_days_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    return approx.approx_delivery_quantiles(load_clean_lines(spark, base))
