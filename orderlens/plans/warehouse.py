@@ -329,8 +329,8 @@ def build_order_headers(spark: SparkSession, base: str) -> DataFrame:
 
 
 BUILD_ORDER_HEADERS_SQL = with_clean("""
-SELECT order_id, arg_min(customer_id, row_id) AS customer_id, arg_min(order_date, row_id) AS order_date,
-       arg_min(ship_mode, row_id) AS ship_mode, count(*)::BIGINT AS lines, count(DISTINCT product_id)::BIGINT AS products,
+SELECT order_id, first(customer_id ORDER BY row_id) AS customer_id, first(order_date ORDER BY row_id) AS order_date,
+       first(ship_mode ORDER BY row_id) AS ship_mode, count(*)::BIGINT AS lines, count(DISTINCT product_id)::BIGINT AS products,
        sum(sales)::DECIMAL(22,4) AS sales, max(delivery_days)::INT AS max_delivery_days,
        count(DISTINCT row(customer_id, order_date, ship_mode)) = 1 AS consistent
 FROM lines GROUP BY order_id
