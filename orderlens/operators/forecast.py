@@ -167,7 +167,10 @@ COEF_FIELDS = [
 
 
 def fit_models(train: DataFrame, keys=()) -> DataFrame:
-    """One coefficient row per series with at least 2 training months."""
+    """One coefficient row per series with at least 2 training months.
+
+    Key columns must not share a name with a coefficient (k, m, sigma, ...).
+    """
     key_list = list(keys)
     data = train.select(*key_list, "ds", F.col("y").cast("double").alias("y"))
     key_fields = [f for f in data.schema.fields if f.name in key_list]
