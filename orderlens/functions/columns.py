@@ -26,9 +26,13 @@ def col_of(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Characters stripped from both ends of text values.
+BLANKS = " \t"
+
+
 def trim_blank(c: str | Column) -> Column:
     """Strip spaces and tabs from both ends (``trim`` alone leaves tabs)."""
-    return F.regexp_replace(col_of(c), r"^[ \t]+|[ \t]+$", "")
+    return F.btrim(col_of(c), F.lit(BLANKS))
 
 
 def title_case(c: str | Column) -> Column:

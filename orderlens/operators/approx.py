@@ -2,8 +2,9 @@
 
 Both use mergeable sketches that Spark combines map-side, so a hot group
 (one account holding a third of the lines) costs no more than any other:
-HyperLogLog++ for distinct counts and the Greenwald-Khanna summary behind
-``percentile_approx`` for quantiles.
+HyperLogLog sketches (Apache DataSketches, ``hll_sketch_agg``; exact while a
+group's distinct count is small) for distinct counts, and the Greenwald-Khanna
+summary behind ``percentile_approx`` for quantiles.
 """
 
 from __future__ import annotations
@@ -13,17 +14,17 @@ from pyspark.sql import functions as F
 
 from orderlens.operators.cleanse import with_delivery
 
-# Relative standard deviation of the distinct-count sketches (about 0.5%).
-DISTINCT_RSD = 0.005
+# log2 of the HLL sketch size: 2^14 buckets, relative standard error about 0.8%.
+HLL_LG_K = 14
 # Quantile sketch accuracy: rank error at most 1 / accuracy of the group size.
 QUANTILE_ACCURACY = 10000
 
 
-def approx_distinct_customers(lines: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_customers(lines: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     """Per (line region, order year): estimated distinct customers and orders, exact line count."""
     agg = lines.groupBy("region", F.year("order_date").cast("int").alias("order_year")).agg(
-        F.approx_count_distinct("customer_id", rsd).alias("customers"),
-        F.approx_count_distinct("order_id", rsd).alias("orders"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_k)).alias("customers"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("order_id", lg_k)).alias("orders"),
         F.count(F.lit(1)).alias("lines"),
     )
     return agg.select(

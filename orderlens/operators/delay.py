@@ -55,14 +55,17 @@ def model_rows(lines: DataFrame) -> DataFrame:
 
 
 def code_tables(rows: DataFrame, cols=CODED) -> dict[str, list[str]]:
-    """Sorted distinct non-null values per coded column (code = index; NULL = len)."""
-    out = {}
+    """Sorted distinct non-null values per coded column (code = index; NULL = len).
+
+    A sketch pass first bounds each column's cardinality, so the exact value
+    sets gathered by the second pass are known to be small.
+    """
+    sizes = rows.agg(*[F.approx_count_distinct(c).alias(c) for c in cols]).collect()[0]
     for c in cols:
-        vals = rows.select(c).filter(F.col(c).isNotNull()).distinct().limit(MAX_CODES + 1).collect()
-        if len(vals) > MAX_CODES:
-            raise ValueError(f"{c} has more than {MAX_CODES} distinct values; it cannot be coded as ordered numbers")
-        out[c] = sorted(r[0] for r in vals)
-    return out
+        if sizes[c] > MAX_CODES:
+            raise ValueError(f"{c} has about {sizes[c]} distinct values; it cannot be coded as ordered numbers")
+    sets = rows.agg(*[F.collect_set(c).alias(c) for c in cols]).collect()[0]
+    return {c: sorted(sets[c]) for c in cols}
 
 
 def code_column(c: str, values: list[str]) -> Column:

@@ -13,7 +13,8 @@ d = days since 1970-01-01, up to 25 changepoints c_j evenly spread over the
 first 80% of training months, and priors k, m ~ N(0, 5),
 delta ~ Laplace(0, 0.1), a, b ~ N(0, 10), noise sd ~ half-normal(0.5).  The
 fit is the posterior mode: for a fixed noise sd the problem is an
-L1/L2-penalised least-squares problem solved by coordinate descent, and
+L1/L2-penalised least-squares problem (reweighted ridge solves polished
+by coordinate descent), and
 the noise sd then has a closed-form update; the two steps alternate.
 
 Prediction needs only the coefficient row, so it runs as Spark column
@@ -97,8 +98,40 @@ def changepoint_times(t: np.ndarray) -> np.ndarray:
     return t[idx]
 
 
-def fit_map(ds: np.ndarray, y: np.ndarray, sweeps: int = 60, rounds: int = 60) -> dict:
-    """Posterior mode of the model for one series (``ds`` as datetime64[D], ``y`` as float)."""
+def _penalised_least_squares(g: np.ndarray, b: np.ndarray, l1: np.ndarray, theta: np.ndarray,
+                             reweights: int = 40, sweeps: int = 4) -> np.ndarray:
+    """argmin 1/2 t'Gt - b't + sum l1_j |t_j|.
+
+    Iteratively reweighted ridge solves (|t| ~ t^2 / |t_old|) get close to the
+    optimum with a few small linear solves; exact coordinate-descent sweeps
+    then land on it, including exact zeros for the L1 terms.
+    """
+    x = theta.copy()
+    pen = l1 > 0
+    for _ in range(reweights):
+        w = np.where(pen, l1 / np.maximum(np.abs(x), 1e-8), 0.0)
+        x_new = np.linalg.solve(g + np.diag(w), b)
+        if np.max(np.abs(x_new - x)) < 1e-12:
+            x = x_new
+            break
+        x = x_new
+    diag = np.diag(g)
+    for _ in range(sweeps):
+        for j in range(len(x)):
+            rho = b[j] - g[j] @ x + diag[j] * x[j]
+            if pen[j]:
+                rho = math.copysign(max(abs(rho) - l1[j], 0.0), rho)
+            x[j] = (rho / diag[j] if diag[j] > 0 else 0.0) + 0.0
+    return x
+
+
+def fit_map(ds: np.ndarray, y: np.ndarray, rounds: int = 100) -> dict:
+    """Posterior mode of the model for one series (``ds`` as datetime64[D], ``y`` as float).
+
+    Alternates an exact penalised least-squares step for the coefficients
+    (the prior terms are ridge and lasso penalties) with the closed-form
+    update of the noise sd.
+    """
     order = np.argsort(ds)
     ds, y = ds[order], y[order]
     scale = float(np.max(np.abs(y))) or 1.0
@@ -121,22 +154,17 @@ def fit_map(ds: np.ndarray, y: np.ndarray, sweeps: int = 60, rounds: int = 60) -
     theta = np.zeros(p)
     sigma = NOISE_PRIOR_SD
     n = len(yy)
+    a = 1.0 / NOISE_PRIOR_SD**2
     for _ in range(rounds):
         g = xtx / sigma**2 + np.diag(ridge)
-        b = xty / sigma**2
-        old = theta.copy()
-        for _ in range(sweeps):
-            for j in range(p):
-                rho = b[j] - g[j] @ theta + g[j, j] * theta[j]
-                if l1[j] > 0:
-                    rho = math.copysign(max(abs(rho) - l1[j], 0.0), rho)
-                theta[j] = (rho / g[j, j] if g[j, j] > 0 else 0.0) + 0.0
+        theta = _penalised_least_squares(g, xty / sigma**2, l1, theta)
         rss = float(np.sum((yy - x @ theta) ** 2))
-        # d/dsigma [n log sigma + rss / (2 sigma^2) + sigma^2 / (2 * 0.25)] = 0
-        a = 1.0 / NOISE_PRIOR_SD**2
-        sigma = max(math.sqrt((-n + math.sqrt(n * n + 4.0 * a * rss)) / (2.0 * a)), 1e-4)
-        if np.max(np.abs(theta - old)) < 1e-9:
+        # d/dsigma [n log sigma + rss / (2 sigma^2) + a sigma^2 / 2] = 0
+        new_sigma = max(math.sqrt((-n + math.sqrt(n * n + 4.0 * a * rss)) / (2.0 * a)), 1e-4)
+        if abs(new_sigma - sigma) < 1e-10 * max(1.0, sigma):
+            sigma = new_sigma
             break
+        sigma = new_sigma
     delta = theta[2:2 + n_cp]
     return {
         "n_train": int(n),

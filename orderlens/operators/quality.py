@@ -55,8 +55,9 @@ def extract_quality_report(raw: DataFrame) -> DataFrame:
         col = F.col(c)
         aggs.append(F.sum(F.when(col.isNull(), 1).otherwise(0)).alias(f"{c}__nulls"))
         if c in TEXT_COLUMNS:
-            blank = col.isNotNull() & F.col(c).rlike(r"^[ \t]*$")
-            untrimmed = col.isNotNull() & ~F.col(c).rlike(r"^[ \t]*$") & F.col(c).rlike(r"^[ \t]|[ \t]$")
+            stripped = trim_blank(col)
+            blank = col.isNotNull() & (stripped == "")
+            untrimmed = col.isNotNull() & (stripped != "") & (stripped != col)
             aggs.append(F.sum(F.when(blank, 1).otherwise(0)).alias(f"{c}__blanks"))
             aggs.append(F.sum(F.when(untrimmed, 1).otherwise(0)).alias(f"{c}__untrimmed"))
             limit = EXTRACT_LENGTH_LIMITS.get(c)

@@ -35,7 +35,7 @@ class DelayStudy:
     def __init__(self, spark: SparkSession, base: str):
         self.spark = spark
         self.base = base
-        rows = dm.model_rows(clean_lines(read_extract(spark, base)))
+        rows = cut_lineage(dm.model_rows(clean_lines(read_extract(spark, base))))
         self.tables = dm.code_tables(rows)
         encoded = dm.encode(rows, self.tables)
         self.rows = cut_lineage(dm.stratified_split(encoded, TEST_SIZE, SEED, FOLDS))
@@ -86,7 +86,7 @@ def study(spark: SparkSession, base: str) -> DelayStudy:
 
 
 def delay_feature_encoding(spark: SparkSession, base: str) -> DataFrame:
-    rows = dm.encode(dm.model_rows(clean_lines(read_extract(spark, base))))
+    rows = dm.encode(cut_lineage(dm.model_rows(clean_lines(read_extract(spark, base)))))
     return rows.select("row_id", *[F.col(c).cast("int") for c in dm.FEATURE_COLS], F.col("is_delayed").cast("int"))
 
 
