@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.operators import delay as dm
-from orderlens.operators.cleanse import clean_lines, enrich
+from orderlens.operators.cleanse import enrich
+from orderlens.plans.layers import clean_extract, extract_version
 from orderlens.plans.sqltext import with_clean
 from orderlens.plans.warehouse import _out
 from orderlens.session import cut_lineage
 from orderlens.sources.sinks import export_csv, publish_table
-from orderlens.sources.tables import read_extract, read_table, table_path
+from orderlens.sources.tables import read_table, table_path
 
 SEED = 42
 TEST_SIZE = 0.2
@@ -35,7 +36,7 @@ class DelayStudy:
     def __init__(self, spark: SparkSession, base: str):
         self.spark = spark
         self.base = base
-        rows = cut_lineage(dm.model_rows(clean_lines(read_extract(spark, base))))
+        rows = cut_lineage(dm.model_rows(clean_extract(spark, base)))
         self.tables = dm.code_tables(rows)
         encoded = dm.encode(rows, self.tables)
         self.rows = cut_lineage(dm.stratified_split(encoded, TEST_SIZE, SEED, FOLDS))
@@ -75,18 +76,18 @@ class DelayStudy:
         return dm.score(self.model(kind, fold), self.test(fold))
 
 
-_STUDIES: dict[tuple[str, str], DelayStudy] = {}
+_STUDIES: dict[tuple, DelayStudy] = {}
 
 
 def study(spark: SparkSession, base: str) -> DelayStudy:
-    key = (spark.sparkContext.applicationId, base.rstrip("/"))
+    key = (spark.sparkContext.applicationId, base.rstrip("/"), extract_version(spark, base))
     if key not in _STUDIES:
         _STUDIES[key] = DelayStudy(spark, base)
     return _STUDIES[key]
 
 
 def delay_feature_encoding(spark: SparkSession, base: str) -> DataFrame:
-    rows = dm.encode(cut_lineage(dm.model_rows(clean_lines(read_extract(spark, base)))))
+    rows = dm.encode(cut_lineage(dm.model_rows(clean_extract(spark, base))))
     return rows.select("row_id", *[F.col(c).cast("int") for c in dm.FEATURE_COLS], F.col("is_delayed").cast("int"))
 
 
@@ -172,7 +173,7 @@ def delay_risk_scoring_etl(spark: SparkSession, base: str, out: str | None = Non
     ``order_lines`` in ``out``.
     """
     out = _out(spark, base, out)
-    lines = cut_lineage(enrich(clean_lines(read_extract(spark, base))))
+    lines = cut_lineage(enrich(clean_extract(spark, base)))
     predictors = ["ship_mode", "region", "category", "order_month"]
     known = lines.filter(F.col("delivery_days").isNotNull())
     train = known.groupBy(*predictors, "is_delayed").agg(F.count(F.lit(1)).cast("double").alias("weight"))

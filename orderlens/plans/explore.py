@@ -8,13 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import approx
 from orderlens.operators import explore as ex
-from orderlens.operators.cleanse import clean_lines
+from orderlens.plans.layers import clean_extract
 from orderlens.plans.sqltext import growth_int, pct_int, ratio_sql, with_clean
-from orderlens.sources.tables import read_extract
 
 
 def load_clean_lines(spark: SparkSession, base: str) -> DataFrame:
-    return clean_lines(read_extract(spark, base))
+    return clean_extract(spark, base)
 
 
 def eda_dataset_summary(spark: SparkSession, base: str) -> DataFrame:

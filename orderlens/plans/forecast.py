@@ -6,28 +6,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.operators import forecast as fc
-from orderlens.operators.cleanse import clean_lines
+from orderlens.plans.layers import clean_extract, extract_version
 from orderlens.plans.sqltext import with_clean
 from orderlens.plans.warehouse import _out
 from orderlens.session import cut_lineage
 from orderlens.sources.sinks import export_csv, publish_table
-from orderlens.sources.tables import read_extract, table_path
+from orderlens.sources.tables import table_path
 
 SERIES_KEYS = ("region", "category")
 
 
 def _series(spark: SparkSession, base: str, keys=()) -> DataFrame:
-    return fc.monthly_series(clean_lines(read_extract(spark, base)), keys)
+    return fc.monthly_series(clean_extract(spark, base), keys)
 
 
 class _Single:
     """The one-series forecast of a table folder, fitted once per application."""
 
-    cache: dict[tuple[str, str], tuple[DataFrame, DataFrame]] = {}
+    cache: dict[tuple, tuple[DataFrame, DataFrame]] = {}
 
     @classmethod
     def get(cls, spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
-        key = (spark.sparkContext.applicationId, base.rstrip("/"))
+        key = (spark.sparkContext.applicationId, base.rstrip("/"), extract_version(spark, base))
         if key not in cls.cache:
             series, keys = fc.keyed(cut_lineage(_series(spark, base)))
             rows, _ = fc.forecast(series, keys)

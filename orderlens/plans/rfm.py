@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import rfm
-from orderlens.operators.cleanse import clean_lines
+from orderlens.plans.layers import clean_extract
 from orderlens.plans.sqltext import pct_money_sql, ratio_sql, with_clean
 from orderlens.session import cut_lineage
 from orderlens.sources.sinks import export_csv
-from orderlens.sources.tables import read_extract
 
 # Default cut-off dates of the segment-transition report.
 CUT_A = "2017-12-31"
@@ -17,7 +16,7 @@ CUT_B = "2018-12-31"
 
 
 def _segments(spark: SparkSession, base: str) -> DataFrame:
-    return rfm.rfm_segmentation(clean_lines(read_extract(spark, base)))
+    return rfm.rfm_segmentation(clean_extract(spark, base))
 
 
 def rfm_segmentation(spark: SparkSession, base: str, export_to: str | None = None) -> DataFrame:
@@ -117,13 +116,12 @@ FROM (SELECT rfm_segment, count(*)::BIGINT AS customers, sum(monetary)::DECIMAL(
 
 
 def rfm_segment_transitions(spark: SparkSession, base: str, cut_a: str = CUT_A, cut_b: str = CUT_B) -> DataFrame:
-    lines = cut_lineage(clean_lines(read_extract(spark, base)))
-    return rfm.segment_transitions(lines, cut_a, cut_b)
+    return rfm.segment_transitions(clean_extract(spark, base), cut_a, cut_b)
 
 
 def approx_rfm_scores(spark: SparkSession, base: str) -> DataFrame:
     """RFM with approximate R and M quintile boundaries, for very large customer bases."""
-    return rfm.rfm_scores_approx(rfm.rfm_metrics(clean_lines(read_extract(spark, base))))
+    return rfm.rfm_scores_approx(rfm.rfm_metrics(clean_extract(spark, base)))
 
 
 RFM_SEGMENT_TRANSITIONS_SQL = with_clean(

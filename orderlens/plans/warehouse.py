@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.operators import warehouse as wh
-from orderlens.operators.cleanse import clean_lines, enrich, ingest_report, quarantine, with_postal_default
+from orderlens.operators.cleanse import enrich, ingest_report, quarantine, with_postal_default
 from orderlens.operators.quality import (
     build_order_headers as _order_headers,
     customer_attribute_conflicts as _customer_conflicts,
@@ -22,6 +22,7 @@ from orderlens.operators.quality import (
     extract_quality_report as _quality,
     product_attribute_conflicts as _product_conflicts,
 )
+from orderlens.plans.layers import clean_extract
 from orderlens.plans.sqltext import ratio_sql, with_clean
 from orderlens.schema import CUSTOMER_COLUMNS, EXTRACT_COLUMNS, FACT_COLUMNS, PRODUCT_COLUMNS
 from orderlens.session import cut_lineage, work_dir
@@ -49,7 +50,7 @@ def _out(spark, base, out):
 
 
 def _clean(spark, base):
-    return clean_lines(read_extract(spark, base))
+    return clean_extract(spark, base)
 
 
 def _enriched(spark, base):
@@ -60,7 +61,7 @@ def ingest_order_extract(spark: SparkSession, base: str, out: str | None = None)
     """Typed clean lines (postal code defaulted); quarantine and counts are written to ``out``."""
     out = _out(spark, base, out)
     raw = read_extract(spark, base)
-    clean = with_postal_default(clean_lines(raw))
+    clean = with_postal_default(clean_extract(spark, base))
     dropped = quarantine(raw)
     publish_table(dropped, table_path(out, "quarantine"))
     publish_table(ingest_report(raw, clean, read_table(spark, out, "quarantine")), table_path(out, "ingest_report"))
@@ -85,7 +86,7 @@ def etl_daily_refresh(spark: SparkSession, base: str, out: str | None = None) ->
     """
     out = _out(spark, base, out)
     raw = read_extract(spark, base)
-    enriched = cut_lineage(enrich(with_postal_default(clean_lines(raw))))
+    enriched = cut_lineage(enrich(with_postal_default(clean_extract(spark, base))))
     publish_table(quarantine(raw), table_path(out, "quarantine"))
     publish_table(enriched, table_path(out, "order_lines"), partition_by=["order_year"])
     lines = read_table(spark, out, "order_lines").select(*enriched.columns)
@@ -136,7 +137,7 @@ def star_schema_load(spark: SparkSession, base: str, out: str | None = None) ->
     """Build and replace dim_customers, dim_products and fact_orders (partitioned by order year);
     write the table counts and the load sanity row.  Returns the fact as written."""
     out = _out(spark, base, out)
-    lines = cut_lineage(_clean(spark, base))
+    lines = _clean(spark, base)
     publish_table(wh.build_dim_customers(lines), table_path(out, "dim_customers"))
     publish_table(wh.build_dim_products(lines), table_path(out, "dim_products"))
     fact = wh.build_fact_orders(lines).withColumn("order_year", F.year("order_date"))
@@ -209,7 +210,7 @@ def fact_orders_upsert(spark: SparkSession, base: str, out: str | None = None) -
     without a ship date are quarantined.  Each table is replaced in one step.
     """
     out = _out(spark, base, out)
-    lines = cut_lineage(_clean(spark, base))
+    lines = _clean(spark, base)
     for name, key, builder, cols in (
         ("dim_customers", "customer_id", wh.build_dim_customers, CUSTOMER_COLUMNS),
         ("dim_products", "product_id", wh.build_dim_products, PRODUCT_COLUMNS),
