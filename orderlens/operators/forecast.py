@@ -34,6 +34,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from orderlens.session import ship_package
+
 YEARLY_PERIOD = 365.25
 FOURIER_ORDER = 10
 MAX_CHANGEPOINTS = 25
@@ -199,6 +201,7 @@ def fit_models(train: DataFrame, keys=()) -> DataFrame:
 
     Key columns must not share a name with a coefficient (k, m, sigma, ...).
     """
+    ship_package(train.sparkSession)
     key_list = list(keys)
     data = train.select(*key_list, "ds", F.col("y").cast("double").alias("y"))
     key_fields = [f for f in data.schema.fields if f.name in key_list]

@@ -33,6 +33,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from orderlens.operators.cleanse import REASONS, normalised_exprs
 from orderlens.schema import CLEAN_SCHEMA, EXTRACT_COLUMNS, EXTRACT_SCHEMA
+from orderlens.session import ship_package
 from orderlens.sources.sinks import path_exists, publish_table
 
 VERSION_COLUMNS = [c for c in EXTRACT_COLUMNS if c != "row_id"]
@@ -149,6 +150,7 @@ def _best_version(key, pdfs, state):
 
 def line_changes(norm: DataFrame) -> DataFrame:
     """The changelog stream: one stateful operator keyed by row_id."""
+    ship_package(norm.sparkSession)
     return norm.groupBy("row_id").applyInPandasWithState(
         _best_version, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
