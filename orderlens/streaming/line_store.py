@@ -3,16 +3,21 @@
 Rows may arrive in any order and in any batch split, and a row_id may come
 again with a different version.  The clean line of a row_id is its smallest
 valid version (the batch rule), so a stream cannot simply keep the first
-copy.  Instead a stateful operator keyed by row_id keeps the current best
-version and emits a *changelog*: ``+1`` for a version that becomes the
-line, ``-1`` for the version it replaces, and quarantine records for
-invalid rows and losing copies.  Summing ``sign x measure`` over the
-changelog gives exactly the batch result, whatever the arrival order.
-
-Exactly-once: each micro-batch's changelog is written with dynamic
-partition overwrite into partitions that include its batch id, so a batch
-replayed after a failure rewrites the same files instead of adding
-duplicates; offsets and operator state live in the checkpoint folder.
+copy.  The store is a *changelog*: ``+1`` for a version that becomes the
+line, ``-1`` for the version it replaces.  Summing ``sign x measure`` over
+the changelog gives exactly the batch result, whatever the arrival order.
+
+Each micro-batch is handled with plain DataFrame operations: the batch's
+best version per row_id (a ``row_number`` window), the current line of
+those row_ids (the latest ``+1`` entry written by *earlier* batches), and a
+comparison that emits the retraction and the addition when the line
+changes.  Invalid rows and losing copies go to quarantine.  No Python runs
+per row and no operator state is kept: the changelog itself is the state.
+
+Exactly-once: every output of batch K is written with dynamic partition
+overwrite into partitions keyed by K, and lookups only read batches before
+K, so a batch replayed after a failure recomputes and rewrites the same
+files; source offsets live in the checkpoint folder.
 
 Marts stay current: after each batch only the (order_year, order_quarter)
 partitions the batch touched are re-aggregated (partition pruning keeps
@@ -21,32 +26,16 @@ late lines cheap) and the small mart table is replaced in one step.
 
 from __future__ import annotations
 
-import datetime as _dt
-import json
-from decimal import Decimal
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from orderlens.operators.cleanse import REASONS, normalised_exprs
-from orderlens.schema import CLEAN_SCHEMA, EXTRACT_COLUMNS, EXTRACT_SCHEMA
-from orderlens.session import ship_package
+from orderlens.schema import EXTRACT_COLUMNS, EXTRACT_SCHEMA
 from orderlens.sources.sinks import path_exists, publish_table
 
 VERSION_COLUMNS = [c for c in EXTRACT_COLUMNS if c != "row_id"]
+DUPLICATE = "duplicate row_id"
 
-CHANGE_SCHEMA = T.StructType(
-    list(CLEAN_SCHEMA.fields)
-    + [
-        T.StructField("sign", T.IntegerType()),
-        T.StructField("kind", T.StringType()),
-        T.StructField("reason", T.StringType()),
-    ]
-)
-STATE_SCHEMA = T.StructType([T.StructField("version", T.StringType())])
 
 
 def extract_source(base: str) -> str:
@@ -68,94 +57,6 @@ def normalized_stream(spark: SparkSession, source: str, max_files_per_trigger: i
     return typed.withColumn("reason", reason)
 
 
-def _order_key(row: dict) -> tuple:
-    """Spark's ascending order over the version columns: NULLs first, then values."""
-    return tuple((row[c] is not None, row[c]) for c in VERSION_COLUMNS)
-
-
-def _encode(row: dict) -> str:
-    def enc(v):
-        if isinstance(v, (_dt.date, _dt.datetime)):
-            return {"d": v.isoformat()[:10]}
-        if isinstance(v, Decimal):
-            return {"n": str(v)}
-        return v
-
-    return json.dumps({c: enc(row[c]) for c in VERSION_COLUMNS})
-
-
-def _decode(text: str) -> dict:
-    def dec(v):
-        if isinstance(v, dict) and "d" in v:
-            return _dt.date.fromisoformat(v["d"])
-        if isinstance(v, dict) and "n" in v:
-            return Decimal(v["n"])
-        return v
-
-    return {c: dec(v) for c, v in json.loads(text).items()}
-
-
-def _plain(v):
-    if v is None:
-        return None
-    if isinstance(v, float) and pd.isna(v):
-        return None
-    if isinstance(v, pd.Timestamp):
-        return v.date()
-    if hasattr(v, "item") and not isinstance(v, (str, bytes)):
-        return v.item()
-    return v
-
-
-_OUT_COLUMNS = [f.name for f in CHANGE_SCHEMA.fields]
-
-
-def _best_version(key, pdfs, state):
-    """Keep the smallest valid version per row_id; emit changes and quarantine records."""
-    frames = list(pdfs)
-    if not state.exists and len(frames) == 1 and len(frames[0]) == 1 and frames[0]["reason"].isna().all():
-        # Common case: a new row_id seen once with a valid row becomes the line as is.
-        pdf = frames[0]
-        row = {k: _plain(v) for k, v in pdf.iloc[0].items()}
-        state.update((_encode(row),))
-        yield pdf.assign(sign=1, kind="add")[_OUT_COLUMNS]
-        return
-    out = []
-    current = _decode(state.get[0]) if state.exists else None
-    rows = []
-    for pdf in frames:
-        for rec in pdf.to_dict("records"):
-            rows.append({k: _plain(v) for k, v in rec.items()})
-    valid = [r for r in rows if r["reason"] is None]
-    for r in rows:
-        if r["reason"] is not None:
-            out.append({**r, "sign": 0, "kind": "quarantine"})
-    if valid:
-        best = min(valid, key=_order_key)
-        losers = list(valid)
-        losers.remove(best)
-        if current is None or _order_key(best) < _order_key(current):
-            if current is not None:
-                out.append({**current, "row_id": key[0], "sign": -1, "kind": "retract", "reason": None})
-                losers.append({**current, "row_id": key[0]})
-            out.append({**best, "sign": 1, "kind": "add", "reason": None})
-            state.update((_encode(best),))
-        else:
-            losers.append(best)
-        for r in losers:
-            out.append({**r, "row_id": key[0], "sign": 0, "kind": "quarantine", "reason": "duplicate row_id"})
-    if out:
-        yield pd.DataFrame(out, columns=_OUT_COLUMNS)
-
-
-def line_changes(norm: DataFrame) -> DataFrame:
-    """The changelog stream: one stateful operator keyed by row_id."""
-    ship_package(norm.sparkSession)
-    return norm.groupBy("row_id").applyInPandasWithState(
-        _best_version, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-
-
 def _net_lines(changes: DataFrame) -> DataFrame:
     """Signed line measures: every aggregate below is a sum of ``sign x value``."""
     dd = F.datediff("ship_date", "order_date")
@@ -253,26 +154,65 @@ class LineStore:
             fresh = old.filter(~hit).unionByName(fresh)
         publish_table(fresh, target)
 
+    def _current_lines(self, spark: SparkSession, keys: DataFrame, batch_id: int) -> DataFrame | None:
+        """The line each given row_id had after all batches before ``batch_id``."""
+        changes = self.read_changes(spark)
+        if changes is None:
+            return None
+        earlier = changes.filter((F.col("batch_id") < batch_id) & (F.col("sign") == 1))
+        hits = earlier.join(keys, "row_id", "left_semi")
+        latest = Window.partitionBy("row_id").orderBy(F.col("batch_id").desc())
+        return hits.withColumn("_n", F.row_number().over(latest)).filter(F.col("_n") == 1).select(*EXTRACT_COLUMNS)
+
     def handle_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.persist()
         try:
-            signed = _net_lines(batch.filter(F.col("sign") != 0)).withColumn("batch_id", F.lit(batch_id))
+            version = [F.col(c).asc_nulls_first() for c in VERSION_COLUMNS]
+            ranked = batch.filter(F.col("reason").isNull()).withColumn(
+                "_r", F.row_number().over(Window.partitionBy("row_id").orderBy(*version))
+            )
+            best = ranked.filter(F.col("_r") == 1).select(*EXTRACT_COLUMNS)
+            dropped = [
+                batch.filter(F.col("reason").isNotNull()).select(*EXTRACT_COLUMNS, "reason"),
+                ranked.filter(F.col("_r") > 1).select(*EXTRACT_COLUMNS, F.lit(DUPLICATE).alias("reason")),
+            ]
+            current = self._current_lines(spark, best.select("row_id"), batch_id)
+            if current is None:
+                adds, retracts = best, None
+            else:
+                b = best.select(*[F.col(c).alias(f"b_{c}") for c in EXTRACT_COLUMNS])
+                p = current.select(*[F.col(c).alias(f"p_{c}") for c in EXTRACT_COLUMNS])
+                j = b.join(p, b["b_row_id"] == p["p_row_id"], "left").cache()
+                b_key = F.struct(*[F.col(f"b_{c}") for c in VERSION_COLUMNS])
+                p_key = F.struct(*[F.col(f"p_{c}") for c in VERSION_COLUMNS])
+                new = F.col("p_row_id").isNull()
+                better = ~new & (b_key < p_key)
+                adds = j.filter(new | better).select(*[F.col(f"b_{c}").alias(c) for c in EXTRACT_COLUMNS])
+                retracts = j.filter(better).select(*[F.col(f"p_{c}").alias(c) for c in EXTRACT_COLUMNS])
+                dropped.append(j.filter(~new & ~better).select(
+                    *[F.col(f"b_{c}").alias(c) for c in EXTRACT_COLUMNS], F.lit(DUPLICATE).alias("reason")))
+            changes = adds.withColumn("sign", F.lit(1))
+            if retracts is not None:
+                changes = changes.unionByName(retracts.withColumn("sign", F.lit(-1)))
+            signed = _net_lines(changes).withColumn("batch_id", F.lit(batch_id)).sortWithinPartitions("row_id")
+            signed = signed.persist()
             (
                 signed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                 .partitionBy("order_year", "order_quarter", "batch_id").parquet(self.changelog)
             )
-            dropped = batch.filter(F.col("kind") == "quarantine").drop("sign", "kind").withColumn(
-                "batch_id", F.lit(batch_id)
-            )
+            quarantined = dropped[0]
+            for d in dropped[1:]:
+                quarantined = quarantined.unionByName(d)
             (
-                dropped.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                .partitionBy("batch_id").parquet(self.quarantine)
+                quarantined.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(self.quarantine)
             )
             touched = [
                 (r["order_year"], r["order_quarter"])
                 for r in signed.select("order_year", "order_quarter").distinct().collect()
             ]
+            signed.unpersist()
             self._refresh(spark, self.regional, touched, regional_from_changes, ["order_year", "order_quarter"])
             self._refresh(spark, self.daily, touched, daily_from_changes, ["order_date"])
         finally:
@@ -281,8 +221,8 @@ class LineStore:
     def run(self, spark: SparkSession, source: str, max_files_per_trigger: int | None = None,
             until_caught_up: bool = True):
         """Start (or resume) the stream; with ``until_caught_up`` process what is there and stop."""
-        changes = line_changes(normalized_stream(spark, source, max_files_per_trigger))
-        writer = changes.writeStream.foreachBatch(self.handle_batch).option("checkpointLocation", self.checkpoint)
+        norm = normalized_stream(spark, source, max_files_per_trigger)
+        writer = norm.writeStream.foreachBatch(self.handle_batch).option("checkpointLocation", self.checkpoint)
         writer = writer.trigger(availableNow=True) if until_caught_up else writer.trigger(processingTime="1 minute")
         query = writer.start()
         if until_caught_up:

@@ -192,3 +192,23 @@ def test_approximate_rfm_scores_stay_close(spark):
 
 def test_extract_schema_is_fixed():
     assert [f.name for f in EXTRACT_SCHEMA.fields][0] == "row_id" and len(EXTRACT_SCHEMA.fields) == 18
+
+
+def test_later_smaller_version_retracts_the_earlier_line(spark, tmp_path):
+    # Two made-up versions of one line: the later file holds the smaller (winning) version.
+    base_row = [5, "O-9", "3/1/2017", "8/1/2017", "Standard Class", "C-9", "Zed", "Consumer", "US", "Reno",
+                "Nevada", "89501", "West", "P-9", "Technology", "Phones", "Desk phone", Decimal("10.0000")]
+    later = list(base_row)
+    later[6] = "Amy"
+    later[12] = "East"
+    landing = tmp_path / "landing"
+    root = str(tmp_path / "store")
+    for n, row in enumerate([base_row, later]):
+        spark.createDataFrame([tuple(row)], EXTRACT_SCHEMA).coalesce(1).write.parquet(
+            str(landing / f"order_extract_{n}.parquet"))
+        out = jobs.streaming_regional_kpis(spark, str(landing), root=root)
+    got = [(r["region"], r["total_sales"]) for r in out.collect()]
+    assert got == [("East", Decimal("10.0000"))]
+    changes = jobs.line_store(spark, str(landing), root).read_changes(spark)
+    signs = sorted((r["batch_id"], r["sign"], r["customer_name"]) for r in changes.collect())
+    assert signs == [(0, 1, "Zed"), (1, -1, "Zed"), (1, 1, "Amy")]
