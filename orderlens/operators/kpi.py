@@ -446,3 +446,28 @@ __all__ = [
     "sales_rollup", "segment_analysis", "ship_mode_by_segment", "ship_mode_performance", "state_sales",
     "top_customers", "top_n", "top_products", "top_products_per_category", "yearly_cohort_retention",
 ]
+
+
+def customer_order_gaps(fact: DataFrame) -> DataFrame:
+    """Per customer: orders, order days, and the median and longest gap in days between
+    consecutive order dates, for churn thresholds grounded in each customer's own rhythm.
+
+    The fact is first reduced to distinct (customer, order date) pairs, so a
+    customer's window partition holds at most one row per calendar day no matter
+    how many lines that customer has; the median is exact over those few rows.
+    """
+    days = fact.groupBy("customer_id", "order_date").agg(F.countDistinct("order_id").alias("_orders"))
+    w = Window.partitionBy("customer_id").orderBy("order_date")
+    gaps = days.withColumn("_gap", F.datediff("order_date", F.lag("order_date").over(w)))
+    agg = gaps.groupBy("customer_id").agg(
+        F.count(F.lit(1)).cast("long").alias("order_days"),
+        F.percentile(F.col("_gap"), 0.5).alias("median_gap_days"),
+        F.max("_gap").cast("int").alias("max_gap_days"),
+        F.min("order_date").alias("first_order"),
+        F.max("order_date").alias("last_order"),
+    )
+    orders = fact.groupBy("customer_id").agg(F.countDistinct("order_id").cast("long").alias("orders"))
+    return agg.join(orders, "customer_id", "inner").select(
+        "customer_id", "orders", "order_days", F.col("median_gap_days").cast("double"), "max_gap_days",
+        "first_order", "last_order",
+    )

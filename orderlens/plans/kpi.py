@@ -322,3 +322,17 @@ SELECT round(s, 0)::DECIMAL(22,0) AS total_revenue, o::BIGINT AS total_orders, c
        best_sub_category, best_sub_category_sales
 FROM t LEFT JOIN br ON TRUE LEFT JOIN bc ON TRUE LEFT JOIN bs ON TRUE
 """
+
+
+def customer_order_gaps(spark: SparkSession, base: str) -> DataFrame:
+    return kpi.customer_order_gaps(_fact(spark, base))
+
+
+CUSTOMER_ORDER_GAPS_SQL = """
+WITH d AS (SELECT DISTINCT customer_id, order_date FROM fact_orders),
+g AS (SELECT customer_id, order_date, order_date - lag(order_date) OVER (PARTITION BY customer_id ORDER BY order_date) AS gap FROM d),
+o AS (SELECT customer_id, count(DISTINCT order_id)::BIGINT AS orders FROM fact_orders GROUP BY 1)
+SELECT g.customer_id, o.orders, count(*)::BIGINT AS order_days, quantile_cont(gap, 0.5)::DOUBLE AS median_gap_days,
+       max(gap)::INT AS max_gap_days, min(order_date) AS first_order, max(order_date) AS last_order
+FROM g JOIN o USING (customer_id) GROUP BY g.customer_id, o.orders
+"""
