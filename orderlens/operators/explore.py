@@ -47,7 +47,7 @@ def annual_summary(lines: DataFrame) -> DataFrame:
         round_to(F.sum("sales"), 0, "decimal(22,0)").alias("sales"),
         F.countDistinct("customer_id").alias("customers"),
     )
-    prev = F.lag("sales").over(Window.orderBy("year"))
+    prev = F.lag("sales").over(Window.orderBy(F.col("year").asc_nulls_last()))
     return yearly.select(
         "year",
         F.col("orders").cast("long"),

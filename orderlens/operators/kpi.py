@@ -68,7 +68,8 @@ def annual_kpis(fact: DataFrame) -> DataFrame:
         round_to(F.sum("sales"), 2, "decimal(22,2)").alias("total_sales"),
         F.countDistinct("customer_id").alias("active_customers"),
     )
-    prev = F.lag("total_sales").over(Window.orderBy("yr"))
+    # A missing year is not "before" any real year, so it sorts last.
+    prev = F.lag("total_sales").over(Window.orderBy(F.col("yr").asc_nulls_last()))
     return yearly.select(
         "yr",
         F.col("total_orders").cast("long"),
