@@ -11,11 +11,13 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlens.plans.sqltext import with_clean
 from orderlens.session import work_dir
 from orderlens.streaming.line_store import (
     LineStore,
+    current_lines,
     daily_from_changes,
     delayed_lines_stream,
     extract_source,
@@ -64,11 +66,22 @@ FROM clean_lines GROUP BY order_date
 
 def streaming_delayed_lines(spark: SparkSession, base: str, root: str | None = None,
                             max_files_per_trigger: int | None = None) -> DataFrame:
-    """Each delayed line emitted once to an append-only sink, for delivery alerts."""
-    root = (root or _root(spark, base, "delayed")).rstrip("/")
-    sink = f"{root}/alerts"
-    delayed_lines_stream(spark, extract_source(base), sink, f"{root}/_checkpoint", max_files_per_trigger)
-    return spark.read.parquet(sink)
+    """Delayed clean lines of the streamed extract, each row_id once.
+
+    Operationally, each delayed line is also emitted once to an append-only
+    alert sink (``<root>/alerts``) the moment it arrives.  An emitted alert
+    cannot be withdrawn, so when a smaller version of a line arrives later
+    the sink keeps the first alert; the returned table is therefore taken
+    from the exact line store, which always holds each row_id's current line.
+    """
+    alerts = (root or _root(spark, base, "delayed")).rstrip("/")
+    delayed_lines_stream(spark, extract_source(base), f"{alerts}/alerts", f"{alerts}/_checkpoint",
+                         max_files_per_trigger)
+    store = _caught_up(spark, base, f"{root.rstrip('/')}/lines" if root else None, max_files_per_trigger)
+    lines = current_lines(store.read_changes(spark))
+    return lines.filter(F.col("delivery_days") > 5).select(
+        "row_id", "order_id", "customer_id", "ship_mode", "region", "order_date", "ship_date", "delivery_days"
+    )
 
 
 STREAMING_DELAYED_LINES_SQL = with_clean("""

@@ -95,6 +95,14 @@ def regional_from_changes(changes: DataFrame) -> DataFrame:
     )
 
 
+def current_lines(changes: DataFrame) -> DataFrame:
+    """The current line of every row_id: its latest addition (each change adds the new line
+    in the same batch that retracts the old one)."""
+    latest = Window.partitionBy("row_id").orderBy(F.col("batch_id").desc())
+    adds = changes.filter(F.col("sign") == 1)
+    return adds.withColumn("_n", F.row_number().over(latest)).filter(F.col("_n") == 1).drop("_n")
+
+
 def daily_from_changes(changes: DataFrame) -> DataFrame:
     """Daily sales from a changelog: lines, sales and distinct orders per order date."""
     s = F.col("sign")

@@ -113,6 +113,12 @@ def test_delayed_alerts_emit_each_row_once(spark, tmp_path):
     ids = [r["row_id"] for r in out.select("row_id").collect()]
     assert len(ids) == len(set(ids))
     assert all(r["delivery_days"] > 5 for r in out.collect())
+    exact = enrich(clean_lines(raw)).filter(F.col("is_delayed") == 1).select(
+        "row_id", "order_id", "customer_id", "ship_mode", "region", "order_date", "ship_date", "delivery_days")
+    assert_same_rows(rows_of_spark(out), rows_of_spark(exact))
+    alerts = spark.read.parquet(os.path.join(root, "alerts"))
+    alert_ids = [r["row_id"] for r in alerts.select("row_id").collect()]
+    assert len(alert_ids) == len(set(alert_ids))
 
 
 def test_csv_export_round_trip(spark, tmp_path):
