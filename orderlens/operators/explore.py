@@ -9,7 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions.columns import growth_pct, mean_rounded, pct_of_amounts, pct_of_counts, round_to
+from orderlens.functions.columns import (
+    growth_pct,
+    mean_rounded,
+    pct_of_amounts,
+    pct_of_counts,
+    revenue_band,
+    round_to,
+)
 from orderlens.operators.cleanse import with_delivery
 from orderlens.operators.common import share_window, top_n, with_scalars
 
@@ -142,8 +149,6 @@ def delay_rate_by(lines: DataFrame, by: str) -> DataFrame:
 
 def revenue_band_mix(lines: DataFrame) -> DataFrame:
     """Lines and sales per (order year, revenue band), with the band's share of the year's lines."""
-    from orderlens.functions.columns import revenue_band
-
     banded = lines.select(
         F.year("order_date").cast("int").alias("order_year"), revenue_band("sales").alias("revenue_band"), "sales"
     )

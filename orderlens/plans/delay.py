@@ -80,6 +80,7 @@ _STUDIES: dict[tuple, DelayStudy] = {}
 
 
 def study(spark: SparkSession, base: str) -> DelayStudy:
+    """The delay study (model rows, split, fitted models) of a table folder, built once per application."""
     key = (spark.sparkContext.applicationId, base.rstrip("/"), extract_version(spark, base))
     if key not in _STUDIES:
         _STUDIES[key] = DelayStudy(spark, base)
@@ -87,6 +88,7 @@ def study(spark: SparkSession, base: str) -> DelayStudy:
 
 
 def delay_feature_encoding(spark: SparkSession, base: str) -> DataFrame:
+    """Ordered integer codes, month and quarter for every model row."""
     rows = dm.encode(cut_lineage(dm.model_rows(clean_extract(spark, base))))
     return rows.select("row_id", *[F.col(c).cast("int") for c in dm.FEATURE_COLS], F.col("is_delayed").cast("int"))
 
@@ -114,19 +116,23 @@ def delay_stratified_split(spark: SparkSession, base: str, out: str | None = Non
 
 
 def delay_logistic_fit(spark: SparkSession, base: str) -> DataFrame:
+    """Coefficients of the class-balanced logistic delay model."""
     return dm.logistic_coefficients(study(spark, base).model(dm.LOGISTIC), spark)
 
 
 def delay_gbt_fit(spark: SparkSession, base: str) -> DataFrame:
+    """Delay probability of every test row from the boosted-tree model."""
     scored = study(spark, base).scored_test(dm.BOOSTED)
     return scored.select("row_id", F.col("is_delayed").cast("int"), F.col("probability").cast("double"))
 
 
 def gbt_feature_importance(spark: SparkSession, base: str) -> DataFrame:
+    """Feature importances of the boosted delay model, ranked."""
     return dm.feature_importances(study(spark, base).model(dm.BOOSTED), spark)
 
 
 def delay_classification_report(spark: SparkSession, base: str) -> DataFrame:
+    """Precision, recall, F1 and support of the boosted delay model on the test rows."""
     return dm.classification_report(study(spark, base).scored_test(dm.BOOSTED))
 
 
@@ -143,6 +149,7 @@ def score_delay_probability(spark: SparkSession, base: str, export_to: str | Non
 
 
 def delay_roc_curve(spark: SparkSession, base: str) -> DataFrame:
+    """ROC points of both delay models on the test rows."""
     st = study(spark, base)
     out = None
     for kind in (dm.LOGISTIC, dm.BOOSTED):

@@ -13,10 +13,12 @@ from orderlens.plans.sqltext import growth_int, pct_int, ratio_sql, with_clean
 
 
 def load_clean_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Clean lines of a table folder's extract (the shared materialised layer)."""
     return clean_extract(spark, base)
 
 
 def eda_dataset_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Size, date range, distinct entities, revenue, mean line and delay rate of the clean lines."""
     return ex.dataset_summary(load_clean_lines(spark, base))
 
 
@@ -32,6 +34,7 @@ FROM lines
 
 
 def annual_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Yearly orders, whole-dollar sales, customers and growth, from the clean lines."""
     return ex.annual_summary(load_clean_lines(spark, base))
 
 
@@ -48,6 +51,7 @@ yearly AS (
 
 
 def monthly_sales_peak(spark: SparkSession, base: str, year: int = 2018) -> DataFrame:
+    """Sales by month of one year, with the peak month flagged."""
     return ex.monthly_sales_peak(load_clean_lines(spark, base), year)
 
 
@@ -63,6 +67,7 @@ monthly AS (
 
 
 def sales_by_line_region(spark: SparkSession, base: str) -> DataFrame:
+    """Sales per region written on the lines."""
     return ex.sales_by(load_clean_lines(spark, base), "region")
 
 
@@ -72,6 +77,7 @@ SELECT region, sum(sales)::DECIMAL(22,4) AS sales FROM clean_lines GROUP BY regi
 
 
 def category_share(spark: SparkSession, base: str) -> DataFrame:
+    """Sales and share of total sales per product category."""
     return ex.category_share(load_clean_lines(spark, base))
 
 
@@ -82,6 +88,7 @@ FROM (SELECT category, sum(sales)::DECIMAL(22,4) AS sales FROM clean_lines GROUP
 
 
 def top_sub_categories(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
+    """The ten sub-categories with the highest sales."""
     return ex.top_sub_categories(load_clean_lines(spark, base), n)
 
 
@@ -94,6 +101,7 @@ ORDER BY sales DESC, sub_category LIMIT 10
 
 
 def delivery_histogram(spark: SparkSession, base: str, bins: int = 8) -> DataFrame:
+    """Delivery days in equal-width bins from the minimum to the maximum, empty bins kept."""
     return ex.delivery_histogram(load_clean_lines(spark, base), bins)
 
 
@@ -116,6 +124,7 @@ bounds AS (
 
 
 def delay_overview(spark: SparkSession, base: str) -> DataFrame:
+    """Total, delayed and on-time lines and the delay rate."""
     return ex.delay_overview(load_clean_lines(spark, base))
 
 
@@ -136,6 +145,7 @@ FROM lines GROUP BY {col}
 
 
 def delay_rate_by_ship_mode(spark: SparkSession, base: str) -> DataFrame:
+    """Delayed lines, lines and delay rate per ship mode."""
     return ex.delay_rate_by(load_clean_lines(spark, base), "ship_mode")
 
 
@@ -143,6 +153,7 @@ DELAY_RATE_BY_SHIP_MODE_SQL = _delay_rate_sql("ship_mode")
 
 
 def delay_rate_by_region(spark: SparkSession, base: str) -> DataFrame:
+    """Delayed lines, lines and delay rate per line region."""
     return ex.delay_rate_by(load_clean_lines(spark, base), "region")
 
 
@@ -150,6 +161,7 @@ DELAY_RATE_BY_REGION_SQL = _delay_rate_sql("region")
 
 
 def delay_rate_by_category(spark: SparkSession, base: str) -> DataFrame:
+    """Delayed lines, lines and delay rate per product category."""
     return ex.delay_rate_by(load_clean_lines(spark, base), "category")
 
 
@@ -157,6 +169,7 @@ DELAY_RATE_BY_CATEGORY_SQL = _delay_rate_sql("category")
 
 
 def revenue_band_mix(spark: SparkSession, base: str) -> DataFrame:
+    """Lines and sales per revenue band and year, with the band's share of the year's lines."""
     return ex.revenue_band_mix(load_clean_lines(spark, base))
 
 
@@ -174,8 +187,10 @@ FROM (
 
 
 def approx_distinct_customers(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated distinct customers and orders per line region and order year, exact line counts."""
     return approx.approx_distinct_customers(load_clean_lines(spark, base))
 
 
 def approx_delivery_days_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of delivery days per ship mode."""
     return approx.approx_delivery_quantiles(load_clean_lines(spark, base))

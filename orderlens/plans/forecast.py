@@ -36,6 +36,7 @@ class _Single:
 
 
 def monthly_series_by_key(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly sales series per line region and category."""
     return _series(spark, base, SERIES_KEYS)
 
 
@@ -46,6 +47,7 @@ FROM clean_lines GROUP BY 1, 2, 3
 
 
 def series_stats(spark: SparkSession, base: str) -> DataFrame:
+    """Month count, mean, and peak and lowest month of the monthly sales series."""
     return fc.series_stats(_series(spark, base))
 
 
@@ -67,16 +69,19 @@ def sales_forecast(spark: SparkSession, base: str, export_to: str | None = None)
 
 
 def forecast_accuracy(spark: SparkSession, base: str) -> DataFrame:
+    """Holdout MAPE and MAE of the monthly sales forecast."""
     series, rows = _Single.get(spark, base)
     return fc.unkeyed(fc.accuracy(rows, series, [fc.SINGLE])).select("mape", "mae", "months_used")
 
 
 def forward_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """The six monthly forecasts after the last actual month, labelled and rounded."""
     series, rows = _Single.get(spark, base)
     return fc.unkeyed(fc.forward(rows, series, [fc.SINGLE], 6))
 
 
 def forecast_six_month_total(spark: SparkSession, base: str) -> DataFrame:
+    """Sum of the six rounded monthly forecasts after the data ends."""
     fwd = forward_forecast(spark, base)
     return fwd.agg(
         F.coalesce(F.sum("forecast"), F.lit(0)).cast("long").alias("total"),
@@ -85,11 +90,13 @@ def forecast_six_month_total(spark: SparkSession, base: str) -> DataFrame:
 
 
 def actual_vs_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """Actual monthly sales beside the forecast and its interval, marked history or future."""
     series, rows = _Single.get(spark, base)
     return fc.unkeyed(fc.actual_vs_forecast(rows, series, [fc.SINGLE]))
 
 
 def forecast_trend_component(spark: SparkSession, base: str) -> DataFrame:
+    """The forecast's trend part for each observed month."""
     series, rows = _Single.get(spark, base)
     j = rows.join(series.select(fc.SINGLE, "ds"), [fc.SINGLE, "ds"], "left_semi")
     return j.select("ds", "trend")

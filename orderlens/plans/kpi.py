@@ -25,6 +25,7 @@ def _prod(spark, base):
 
 
 def annual_kpis(spark: SparkSession, base: str) -> DataFrame:
+    """Yearly orders, sales, active customers and growth of the rounded sales, from the fact table."""
     return kpi.annual_kpis(_fact(spark, base))
 
 
@@ -41,6 +42,7 @@ FROM y
 
 
 def monthly_trend(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly orders, sales, mean line and year-to-date sales from the fact table."""
     return kpi.monthly_trend(_fact(spark, base))
 
 
@@ -61,6 +63,7 @@ _JOIN_PROD = "fact_orders f JOIN dim_products p ON f.product_id = p.product_id"
 
 
 def regional_performance(spark: SparkSession, base: str) -> DataFrame:
+    """Orders, customers, sales, revenue share, order value, delivery days and delay rate per home region."""
     return kpi.regional_performance(_fact(spark, base), _cust(spark, base))
 
 
@@ -80,6 +83,7 @@ FROM r
 
 
 def category_breakdown(spark: SparkSession, base: str) -> DataFrame:
+    """Lines, sales, mean line and share within category per category and sub-category."""
     return kpi.category_breakdown(_fact(spark, base), _prod(spark, base))
 
 
@@ -96,6 +100,7 @@ FROM s
 
 
 def top_customers_churn(spark: SparkSession, base: str, as_of: str | None = DEFAULT_AS_OF) -> DataFrame:
+    """The ten customers with the highest lifetime value, with churn status."""
     return kpi.top_customers(_fact(spark, base), _cust(spark, base), as_of)
 
 
@@ -121,6 +126,7 @@ FROM life ORDER BY lifetime_value DESC, customer_id LIMIT 10
 
 
 def customer_lifetime_churn(spark: SparkSession, base: str, as_of: str | None = DEFAULT_AS_OF) -> DataFrame:
+    """Lifetime value, order history and churn status of every customer as of a date."""
     return kpi.customer_lifetime_churn(_fact(spark, base), _cust(spark, base), as_of)
 
 
@@ -132,6 +138,7 @@ FROM life
 
 
 def segment_analysis(spark: SparkSession, base: str) -> DataFrame:
+    """Customers, orders, sales, mean line and order value per customer segment."""
     return kpi.segment_analysis(_fact(spark, base), _cust(spark, base))
 
 
@@ -148,6 +155,7 @@ FROM g
 
 
 def ship_mode_performance(spark: SparkSession, base: str) -> DataFrame:
+    """Lines, delivery days, delayed lines and delay rate per ship mode."""
     return kpi.ship_mode_performance(_fact(spark, base))
 
 
@@ -164,6 +172,7 @@ FROM g
 
 
 def state_sales(spark: SparkSession, base: str) -> DataFrame:
+    """Orders, customers, sales, delivery days and delay rate per home state and region."""
     return kpi.state_sales(_fact(spark, base), _cust(spark, base))
 
 
@@ -180,6 +189,7 @@ FROM g
 
 
 def new_vs_returning(spark: SparkSession, base: str) -> DataFrame:
+    """First-time and returning customers per year."""
     return kpi.new_vs_returning(_fact(spark, base))
 
 
@@ -193,6 +203,7 @@ FROM cy JOIN fy USING (customer_id) GROUP BY yr
 
 
 def yearly_cohort_retention(spark: SparkSession, base: str) -> DataFrame:
+    """Share of each first-purchase-year cohort buying again in each later year."""
     return kpi.yearly_cohort_retention(_fact(spark, base))
 
 
@@ -208,6 +219,7 @@ FROM g JOIN s USING (cohort_year)
 
 
 def ship_mode_by_segment(spark: SparkSession, base: str) -> DataFrame:
+    """Lines, sales and share of the segment's lines per segment and ship mode."""
     return kpi.ship_mode_by_segment(_fact(spark, base), _cust(spark, base))
 
 
@@ -222,6 +234,7 @@ FROM g
 
 
 def top_products(spark: SparkSession, base: str) -> DataFrame:
+    """The ten products with the highest sales."""
     return kpi.top_products(_fact(spark, base), _prod(spark, base))
 
 
@@ -237,6 +250,7 @@ FROM g ORDER BY total_sales DESC, product_id LIMIT 10
 
 
 def top_products_per_category(spark: SparkSession, base: str) -> DataFrame:
+    """The five best-selling products within each category."""
     return kpi.top_products_per_category(_fact(spark, base), _prod(spark, base))
 
 
@@ -252,6 +266,7 @@ SELECT category, rank_no, product_id, product_name, sales, lines FROM (
 
 
 def quarterly_heatmap(spark: SparkSession, base: str) -> DataFrame:
+    """Sales, orders and delay rate per home region, year and quarter."""
     return kpi.quarterly_heatmap(_fact(spark, base), _cust(spark, base))
 
 
@@ -267,6 +282,7 @@ FROM g
 
 
 def monthly_region_yoy(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly sales and orders per home region with growth on the same month a year earlier."""
     return kpi.monthly_region_yoy(_fact(spark, base), _cust(spark, base))
 
 
@@ -282,6 +298,7 @@ FROM g a LEFT JOIN g b ON a.region = b.region AND b.m = (a.m - INTERVAL 12 MONTH
 
 
 def sales_rollup_region_category_year(spark: SparkSession, base: str) -> DataFrame:
+    """Sales, orders and lines rolled up over home region, category and year."""
     return kpi.sales_rollup(_fact(spark, base), _cust(spark, base), _prod(spark, base))
 
 
@@ -298,6 +315,7 @@ FROM j GROUP BY ROLLUP (region, category, yr)
 
 
 def executive_summary(spark: SparkSession, base: str) -> DataFrame:
+    """One-row summary of the warehouse: totals, order value, delay rate, dates and best performers."""
     return kpi.executive_summary(_fact(spark, base), _cust(spark, base), _prod(spark, base))
 
 
@@ -325,6 +343,7 @@ FROM t LEFT JOIN br ON TRUE LEFT JOIN bc ON TRUE LEFT JOIN bs ON TRUE
 
 
 def customer_order_gaps(spark: SparkSession, base: str) -> DataFrame:
+    """Median and longest gap between consecutive order dates per customer."""
     return kpi.customer_order_gaps(_fact(spark, base))
 
 

@@ -68,6 +68,7 @@ RFM_SEGMENTATION_SQL = with_clean("SELECT * FROM rfm", _RFM_CTE)
 
 
 def rfm_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Customers, mean R, F and M, revenue and revenue share per RFM segment."""
     return rfm.rfm_summary(_segments(spark, base))
 
 
@@ -84,6 +85,7 @@ FROM (
 
 
 def top_champions(spark: SparkSession, base: str) -> DataFrame:
+    """The ten Champions with the highest monetary value and their scores."""
     top = rfm.top_in_segment(_segments(spark, base), rfm.CHAMPIONS, 10)
     return top.select("customer_id", "customer_name", "r_score", "f_score", "monetary", "rfm_score")
 
@@ -95,6 +97,7 @@ WHERE rfm_segment = 'Champions' ORDER BY monetary DESC, customer_id, customer_na
 
 
 def top_at_risk(spark: SparkSession, base: str) -> DataFrame:
+    """The ten At Risk customers with the highest monetary value."""
     top = rfm.top_in_segment(_segments(spark, base), rfm.AT_RISK, 10)
     return top.select("customer_id", "customer_name", "r_score", "f_score", "monetary")
 
@@ -106,6 +109,7 @@ WHERE rfm_segment = 'At Risk' ORDER BY monetary DESC, customer_id, customer_name
 
 
 def rfm_segment_distribution(spark: SparkSession, base: str) -> DataFrame:
+    """Customers, revenue and revenue share per RFM segment."""
     return rfm.segment_distribution(_segments(spark, base))
 
 
@@ -116,6 +120,7 @@ FROM (SELECT rfm_segment, count(*)::BIGINT AS customers, sum(monetary)::DECIMAL(
 
 
 def rfm_segment_transitions(spark: SparkSession, base: str, cut_a: str = CUT_A, cut_b: str = CUT_B) -> DataFrame:
+    """Customers moving between RFM segments from one cut-off date to a later one."""
     return rfm.segment_transitions(clean_extract(spark, base), cut_a, cut_b)
 
 

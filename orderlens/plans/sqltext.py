@@ -12,17 +12,19 @@ _WS = "' ' || chr(9)"
 _DATE_RE = "'[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}'"
 
 
-def _trim(c: str) -> str:
+def trim_sql(c: str) -> str:
+    """Spaces and tabs stripped from both ends."""
     return f"trim({c}, {_WS})"
 
 
 def _date(c: str) -> str:
-    t = _trim(c)
+    t = trim_sql(c)
     return f"CASE WHEN regexp_full_match({t}, {_DATE_RE}) THEN try_strptime({t}, '%d/%m/%Y')::DATE END"
 
 
-def _title(c: str) -> str:
-    return f"array_to_string(list_transform(string_split(lower({_trim(c)}), ' '), lambda w: upper(w[1]) || w[2:]), ' ')"
+def title_sql(c: str) -> str:
+    """Lower-cased, then the first letter of each space-separated word upper-cased."""
+    return f"array_to_string(list_transform(string_split(lower({trim_sql(c)}), ' '), lambda w: upper(w[1]) || w[2:]), ' ')"
 
 
 _TEXT = [
@@ -41,11 +43,11 @@ def _norm_select() -> str:
         "row_id": "row_id",
         "order_date": _date("order_date"),
         "ship_date": _date("ship_date"),
-        "segment": _title("segment"),
+        "segment": title_sql("segment"),
         "sales": "sales",
     }
     for c in _TEXT:
-        cols[c] = _trim(c)
+        cols[c] = trim_sql(c)
     order = ["row_id"] + _ORDER
     return ",\n    ".join(f"{cols[c]} AS {c}" for c in order)
 

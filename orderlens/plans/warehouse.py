@@ -41,6 +41,7 @@ DEFAULT_JDBC_PROPERTIES = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
 
 
 def default_out(spark: SparkSession, base: str) -> str:
+    """Default output folder of a table folder's jobs, below the shared checkpoint root."""
     tag = hashlib.sha1(base.rstrip("/").encode()).hexdigest()[:12]
     return work_dir(spark, "outputs", tag)
 
@@ -110,6 +111,7 @@ FROM lines
 
 
 def kpi_regional_mart(spark: SparkSession, base: str) -> DataFrame:
+    """Regional mart: sales, orders, delivery days and delayed lines per line region, year and quarter."""
     return wh.kpi_regional(_enriched(spark, base))
 
 
@@ -122,6 +124,7 @@ FROM lines GROUP BY 1, 2, 3
 
 
 def kpi_category_mart(spark: SparkSession, base: str) -> DataFrame:
+    """Category mart: sales, lines and mean line per category, sub-category and year."""
     return wh.kpi_category(_enriched(spark, base))
 
 
@@ -239,6 +242,7 @@ WHERE f.row_id NOT IN (SELECT row_id FROM lines WHERE ship_date IS NOT NULL)
 
 
 def check_star_constraints(spark: SparkSession, base: str) -> DataFrame:
+    """Violations of the warehouse rules (nulls, lengths, duplicate keys, orphan keys) per table and rule."""
     return wh.check_constraints(
         read_table(spark, base, "fact_orders"), read_table(spark, base, "dim_customers"),
         read_table(spark, base, "dim_products"),
@@ -288,6 +292,7 @@ def write_marts_to_database(spark: SparkSession, base: str, url: str | None = No
 
 
 def customer_attribute_conflicts(spark: SparkSession, base: str) -> DataFrame:
+    """Customers whose lines disagree on name, segment or address."""
     return _customer_conflicts(_clean(spark, base))
 
 
@@ -304,6 +309,7 @@ FROM (
 
 
 def product_attribute_conflicts(spark: SparkSession, base: str) -> DataFrame:
+    """Products whose lines disagree on name or category."""
     return _product_conflicts(_clean(spark, base))
 
 
@@ -318,14 +324,17 @@ FROM (
 
 
 def extract_quality_report(spark: SparkSession, base: str) -> DataFrame:
+    """Nulls, blanks, untrimmed text, unreadable dates and over-long values per raw column."""
     return _quality(read_extract(spark, base))
 
 
 def duplicate_line_report(spark: SparkSession, base: str) -> DataFrame:
+    """Row ids that arrive more than once, with distinct raw and cleansed versions."""
     return _duplicates(read_extract(spark, base))
 
 
 def build_order_headers(spark: SparkSession, base: str) -> DataFrame:
+    """One header row per order built from its clean lines."""
     return _order_headers(_clean(spark, base))
 
 
@@ -369,15 +378,15 @@ EXTRACT_QUALITY_REPORT_SQL = _quality_sql()
 
 
 def _duplicates_sql() -> str:
-    from orderlens.plans.sqltext import _title, _trim
+    from orderlens.plans.sqltext import title_sql, trim_sql
     from orderlens.schema import TEXT_COLUMNS
 
     cleaned = []
     for c in EXTRACT_COLUMNS:
         if c == "segment":
-            cleaned.append(_title(c))
+            cleaned.append(title_sql(c))
         elif c in TEXT_COLUMNS:
-            cleaned.append(_trim(c))
+            cleaned.append(trim_sql(c))
         else:
             cleaned.append(c)
     return f"""

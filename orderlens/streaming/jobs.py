@@ -34,6 +34,7 @@ def _root(spark: SparkSession, base: str, name: str) -> str:
 
 
 def line_store(spark: SparkSession, base: str, root: str | None = None) -> LineStore:
+    """The streaming line store of a table folder (or of an explicit root folder)."""
     return LineStore(root or _root(spark, base, "lines"))
 
 

@@ -20,11 +20,9 @@ MODULES = {
     "rfm": "orderlens.plans.rfm",
     "delay": "orderlens.plans.delay",
     "forecast": "orderlens.plans.forecast",
+    "streaming": "orderlens.streaming.jobs",
 }
 
-# Jobs whose SQL states a property that only holds on clean copies of a row_id.
-CLEAN_ONLY = set()
-
 
 def _cases():
     out = []
@@ -42,8 +40,6 @@ CASES = _cases()
 @pytest.mark.parametrize("sf", ["sf0.001", "odd"])
 @pytest.mark.parametrize("module,job", CASES, ids=[f"{m}.{j}" for m, j in CASES])
 def test_job_matches_reference_sql(spark, tmp_path, sf, module, job):
-    if sf == "odd" and job in CLEAN_ONLY:
-        pytest.skip("reference SQL assumes agreeing copies")
     mod = importlib.import_module(MODULES[module])
     fn = getattr(mod, job)
     kwargs = {}
