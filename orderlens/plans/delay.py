@@ -17,7 +17,7 @@ from orderlens.operators import delay as dm
 from orderlens.operators.cleanse import enrich
 from orderlens.plans.layers import clean_extract, extract_version
 from orderlens.plans.sqltext import with_clean
-from orderlens.plans.warehouse import _out
+from orderlens.plans.warehouse import output_folder
 from orderlens.session import cut_lineage
 from orderlens.sources.sinks import export_csv, publish_table
 from orderlens.sources.tables import read_table, table_path
@@ -108,7 +108,7 @@ FROM model_rows r
 def delay_stratified_split(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Split sizes per (split, class); the per-line assignment is written to ``out``."""
     st = study(spark, base)
-    out = _out(spark, base, out)
+    out = output_folder(spark, base, out)
     publish_table(st.rows.select("row_id", "split"), table_path(out, "delay_split"))
     return st.rows.groupBy("split", F.col("is_delayed").cast("int").alias("is_delayed")).agg(
         F.count(F.lit(1)).cast("long").alias("rows")
@@ -136,15 +136,15 @@ def delay_classification_report(spark: SparkSession, base: str) -> DataFrame:
     return dm.classification_report(study(spark, base).scored_test(dm.BOOSTED))
 
 
-def score_delay_probability(spark: SparkSession, base: str, export_to: str | None = None) -> DataFrame:
-    """Boosted-model delay probability for every model row (training rows included)."""
+def score_delay_probability(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Boosted-model delay probability for every model row (training rows included),
+    also exported as CSV with a header."""
     st = study(spark, base)
     scored = dm.score(st.model(dm.BOOSTED), st.rows, name="delay_probability").select(
         "row_id", "order_id", "customer_name", "ship_mode", "region", "category", "sub_category",
         F.col("delivery_days").cast("int"), F.col("is_delayed").cast("int"), "delay_probability",
     )
-    if export_to:
-        export_csv(scored, export_to)
+    export_csv(scored, f"{output_folder(spark, base, out).rstrip('/')}/csv/delay_scores")
     return scored
 
 
@@ -158,8 +158,13 @@ def delay_roc_curve(spark: SparkSession, base: str) -> DataFrame:
     return out
 
 
-def delay_model_evaluation(spark: SparkSession, base: str) -> DataFrame:
-    """Holdout AUC, mean five-fold AUC and split sizes for both models."""
+def delay_model_evaluation(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Holdout AUC, mean five-fold AUC and split sizes for both models.
+
+    Also writes the boosted model's feature importances and classification
+    report, and exports the per-line delay scores, to ``out``.
+    """
+    folder = output_folder(spark, base, out).rstrip("/")
     st = study(spark, base)
     sizes = {r["split"]: r["n"] for r in st.rows.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
     st.fit_all([(kind, fold) for kind in (dm.LOGISTIC, dm.BOOSTED) for fold in (None, *range(FOLDS))])
@@ -169,6 +174,9 @@ def delay_model_evaluation(spark: SparkSession, base: str) -> DataFrame:
         folds = [dm.auc_of(dm.roc_points(st.scored_test(kind, k))).collect()[0]["auc"] for k in range(FOLDS)]
         rows.append((kind, float(holdout), float(sum(folds) / len(folds)), int(sizes.get("train", 0)),
                      int(sizes.get("test", 0))))
+    publish_table(gbt_feature_importance(spark, base), table_path(folder, "gbt_feature_importance"))
+    publish_table(delay_classification_report(spark, base), table_path(folder, "delay_classification_report"))
+    score_delay_probability(spark, base, out=folder)
     return spark.createDataFrame(rows, "model string, holdout_auc double, cv_auc double, train_rows bigint, test_rows bigint")
 
 
@@ -179,7 +187,7 @@ def delay_risk_scoring_etl(spark: SparkSession, base: str, out: str | None = Non
     counts as weights, then applied to every line; the scored table replaces
     ``order_lines`` in ``out``.
     """
-    out = _out(spark, base, out)
+    out = output_folder(spark, base, out)
     lines = cut_lineage(enrich(clean_extract(spark, base)))
     predictors = ["ship_mode", "region", "category", "order_month"]
     known = lines.filter(F.col("delivery_days").isNotNull())

@@ -10,6 +10,9 @@ from orderlens.operators import approx
 from orderlens.operators import explore as ex
 from orderlens.plans.layers import clean_extract
 from orderlens.plans.sqltext import growth_int, pct_int, ratio_sql, with_clean
+from orderlens.plans.warehouse import output_folder
+from orderlens.sources.sinks import publish_table
+from orderlens.sources.tables import table_path
 
 
 def load_clean_lines(spark: SparkSession, base: str) -> DataFrame:
@@ -17,8 +20,21 @@ def load_clean_lines(spark: SparkSession, base: str) -> DataFrame:
     return clean_extract(spark, base)
 
 
-def eda_dataset_summary(spark: SparkSession, base: str) -> DataFrame:
-    """Size, date range, distinct entities, revenue, mean line and delay rate of the clean lines."""
+CHART_TABLES = (
+    "annual_summary", "monthly_sales_peak", "sales_by_line_region", "category_share", "top_sub_categories",
+    "delivery_histogram", "delay_overview", "delay_rate_by_ship_mode", "delay_rate_by_region",
+    "delay_rate_by_category",
+)
+
+
+def eda_dataset_summary(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Size, date range, distinct entities, revenue, mean line and delay rate of the clean lines.
+
+    Also writes the exploratory chart tables to ``out``/charts.
+    """
+    folder = output_folder(spark, base, out).rstrip("/")
+    for name in CHART_TABLES:
+        publish_table(globals()[name](spark, base), table_path(f"{folder}/charts", name))
     return ex.dataset_summary(load_clean_lines(spark, base))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderlens.operators import forecast as fc
 from orderlens.plans.layers import clean_extract, extract_version
 from orderlens.plans.sqltext import with_clean
-from orderlens.plans.warehouse import _out
+from orderlens.plans.warehouse import output_folder
 from orderlens.session import cut_lineage
 from orderlens.sources.sinks import export_csv, publish_table
 from orderlens.sources.tables import table_path
@@ -59,13 +59,19 @@ FROM (SELECT date_trunc('month', order_date)::DATE AS ds, sum(sales)::DECIMAL(22
 """)
 
 
-def sales_forecast(spark: SparkSession, base: str, export_to: str | None = None) -> DataFrame:
-    """Forecast of the total monthly sales: training months plus 10 months after training."""
+def sales_forecast(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Forecast of the total monthly sales: training months plus 10 months after training.
+
+    Also exports ds and the forecast with its bounds as CSV, and writes the
+    holdout accuracy and the six-month total next to it.
+    """
+    folder = output_folder(spark, base, out).rstrip("/")
     _, rows = _Single.get(spark, base)
-    out = fc.unkeyed(rows).select("ds", "yhat", "yhat_lower", "yhat_upper", "trend")
-    if export_to:
-        export_csv(out.select("ds", "yhat", "yhat_lower", "yhat_upper"), export_to)
-    return out
+    result = fc.unkeyed(rows).select("ds", "yhat", "yhat_lower", "yhat_upper", "trend")
+    export_csv(result.select("ds", "yhat", "yhat_lower", "yhat_upper"), f"{folder}/csv/sales_forecast")
+    publish_table(forecast_accuracy(spark, base), table_path(folder, "forecast_accuracy"))
+    publish_table(forecast_six_month_total(spark, base), table_path(folder, "forecast_six_month_total"))
+    return result
 
 
 def forecast_accuracy(spark: SparkSession, base: str) -> DataFrame:
@@ -108,7 +114,7 @@ def keyed_sales_forecast(spark: SparkSession, base: str, out: str | None = None)
     Series skipped for too few training months and per-series holdout MAPE
     and MAE are written to ``out``.
     """
-    out = _out(spark, base, out)
+    out = output_folder(spark, base, out)
     keys = list(SERIES_KEYS)
     series = cut_lineage(_series(spark, base, keys))
     rows, _ = fc.forecast(series, keys)
@@ -122,7 +128,7 @@ def keyed_sales_forecast(spark: SparkSession, base: str, out: str | None = None)
 
 def forecast_model_fit(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Posterior-mode coefficients of every (line region, category) series."""
-    out = _out(spark, base, out)
+    out = output_folder(spark, base, out)
     keys = list(SERIES_KEYS)
     series = cut_lineage(_series(spark, base, keys))
     train = fc.split_holdout(series, keys).filter(~F.col("is_holdout")).drop("is_holdout")

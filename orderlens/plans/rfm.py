@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlens.operators import rfm
 from orderlens.plans.layers import clean_extract
 from orderlens.plans.sqltext import pct_money_sql, ratio_sql, with_clean
+from orderlens.plans.warehouse import output_folder
 from orderlens.session import cut_lineage
 from orderlens.sources.sinks import export_csv
 
@@ -19,11 +20,10 @@ def _segments(spark: SparkSession, base: str) -> DataFrame:
     return rfm.rfm_segmentation(clean_extract(spark, base))
 
 
-def rfm_segmentation(spark: SparkSession, base: str, export_to: str | None = None) -> DataFrame:
-    """Score and segment every customer; optionally export the table as CSV with a header."""
+def rfm_segmentation(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Score and segment every customer; the table is also exported as CSV with a header."""
     seg = cut_lineage(_segments(spark, base))
-    if export_to:
-        export_csv(seg, export_to)
+    export_csv(seg, f"{output_folder(spark, base, out).rstrip('/')}/csv/rfm_segmentation")
     return seg
 
 

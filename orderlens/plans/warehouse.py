@@ -46,7 +46,8 @@ def default_out(spark: SparkSession, base: str) -> str:
     return work_dir(spark, "outputs", tag)
 
 
-def _out(spark, base, out):
+def output_folder(spark: SparkSession, base: str, out: str | None) -> str:
+    """``out`` when given, else the default output folder of ``base``."""
     return out or default_out(spark, base)
 
 
@@ -60,7 +61,7 @@ def _enriched(spark, base):
 
 def ingest_order_extract(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Typed clean lines (postal code defaulted); quarantine and counts are written to ``out``."""
-    out = _out(spark, base, out)
+    out = output_folder(spark, base, out)
     raw = read_extract(spark, base)
     clean = with_postal_default(clean_extract(spark, base))
     dropped = quarantine(raw)
@@ -85,7 +86,7 @@ def etl_daily_refresh(spark: SparkSession, base: str, out: str | None = None) ->
     extract is scanned and deduplicated a single time; a rerun after a stop
     rewrites the same outputs.
     """
-    out = _out(spark, base, out)
+    out = output_folder(spark, base, out)
     raw = read_extract(spark, base)
     enriched = cut_lineage(enrich(with_postal_default(clean_extract(spark, base))))
     publish_table(quarantine(raw), table_path(out, "quarantine"))
@@ -139,7 +140,7 @@ FROM (SELECT category, sub_category, year(order_date)::INT AS order_year, sum(sa
 def star_schema_load(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Build and replace dim_customers, dim_products and fact_orders (partitioned by order year);
     write the table counts and the load sanity row.  Returns the fact as written."""
-    out = _out(spark, base, out)
+    out = output_folder(spark, base, out)
     lines = _clean(spark, base)
     publish_table(wh.build_dim_customers(lines), table_path(out, "dim_customers"))
     publish_table(wh.build_dim_products(lines), table_path(out, "dim_products"))
@@ -162,7 +163,7 @@ FROM lines WHERE ship_date IS NOT NULL
 
 
 def _merge_dim(spark, base, out, name, key, builder, columns):
-    out = _out(spark, base, out)
+    out = output_folder(spark, base, out)
     existing = read_table(spark, base, name).select(*columns)
     merged = wh.merge_insert_ignore(existing, builder(_clean(spark, base)), key)
     publish_table(merged, table_path(out, name))
@@ -212,7 +213,7 @@ def fact_orders_upsert(spark: SparkSession, base: str, out: str | None = None) -
     New customers and products are merged into the dimensions first; lines
     without a ship date are quarantined.  Each table is replaced in one step.
     """
-    out = _out(spark, base, out)
+    out = output_folder(spark, base, out)
     lines = _clean(spark, base)
     for name, key, builder, cols in (
         ("dim_customers", "customer_id", wh.build_dim_customers, CUSTOMER_COLUMNS),
@@ -251,7 +252,7 @@ def check_star_constraints(spark: SparkSession, base: str) -> DataFrame:
 
 def export_csv_outputs(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Export order_lines, kpi_regional and kpi_category as CSV; rows counted from the files."""
-    out = _out(spark, base, out)
+    out = output_folder(spark, base, out)
     enriched = cut_lineage(_enriched(spark, base))
     datasets = {
         "order_lines": enriched,
