@@ -43,6 +43,11 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> s
         return current
     configured = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
     target = configured or fallback
+    if not target and sc.master.startswith("local"):
+        # A single-machine session may use a fresh local folder; a cluster never does.
+        import tempfile
+
+        target = tempfile.mkdtemp(prefix="orderlens-checkpoints-")
     if not target:
         raise RuntimeError(
             "No checkpoint folder: set spark.checkpoint.dir to a folder shared by all executors"
@@ -59,7 +64,7 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     """
     root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
     if not root:
-        root = os.path.dirname(ensure_checkpoint_dir(spark).rstrip("/"))
+        root = ensure_checkpoint_dir(spark).rstrip("/")
     return "/".join([root.rstrip("/"), "orderlens", *parts])
 
 
