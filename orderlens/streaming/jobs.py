@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from orderlens.plans.sqltext import with_clean
 from orderlens.session import work_dir
+from orderlens.sources.sinks import path_exists
 from orderlens.streaming.line_store import (
     LineStore,
     current_lines,
@@ -44,18 +45,31 @@ def _caught_up(spark: SparkSession, base: str, root: str | None, max_files_per_t
     return store
 
 
+def _maintained(spark: SparkSession, table: str, store: LineStore, build) -> DataFrame:
+    """The incrementally maintained table, or the changelog aggregate before the first batch."""
+    if path_exists(spark, table):
+        return spark.read.parquet(table)
+    changes = store.read_changes(spark)
+    if changes is None:
+        empty = spark.createDataFrame([], "row_id long, order_id string, order_date date, ship_date date, "
+                                          "region string, sales decimal(12,4), sign int, batch_id long, "
+                                          "order_year int, order_quarter string, delivery_days int, is_delayed int")
+        return build(empty)
+    return build(changes)
+
+
 def streaming_regional_kpis(spark: SparkSession, base: str, root: str | None = None,
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """The regional mart kept current from the streamed extract (late lines included)."""
     store = _caught_up(spark, base, root, max_files_per_trigger)
-    return regional_from_changes(store.read_changes(spark))
+    return _maintained(spark, store.regional, store, regional_from_changes)
 
 
 def streaming_daily_sales(spark: SparkSession, base: str, root: str | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Running daily lines, sales and distinct orders by order date from the streamed extract."""
     store = _caught_up(spark, base, root, max_files_per_trigger)
-    return daily_from_changes(store.read_changes(spark))
+    return _maintained(spark, store.daily, store, daily_from_changes)
 
 
 STREAMING_DAILY_SALES_SQL = with_clean("""

@@ -99,6 +99,7 @@ def test_streaming_marts_equal_batch_after_restart(spark, tmp_path):
         F.countDistinct("order_id").cast("long").alias("orders"),
     )
     assert_same_rows(rows_of_spark(daily_from_changes(changes)), rows_of_spark(daily))
+    assert_same_rows(rows_of_spark(spark.read.parquet(store.daily)), rows_of_spark(daily))
     again = jobs.streaming_regional_kpis(spark, landing, root=root)
     assert_same_rows(rows_of_spark(again), rows_of_spark(warehouse.kpi_regional(enriched)))
 
