@@ -11,22 +11,21 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from orderlens.plans.sqltext import with_clean
 from orderlens.session import work_dir
 from orderlens.sources.sinks import path_exists
 from orderlens.streaming.line_store import (
     LineStore,
-    current_lines,
     daily_from_changes,
+    delayed_from_changes,
     delayed_lines_stream,
     extract_source,
     regional_from_changes,
 )
 
 # Bump when the changelog or state layout changes, so old checkpoints are not resumed.
-LAYOUT = "v2"
+LAYOUT = "v3"
 
 
 def _root(spark: SparkSession, base: str, name: str) -> str:
@@ -51,10 +50,11 @@ def _maintained(spark: SparkSession, table: str, store: LineStore, build) -> Dat
         return spark.read.parquet(table)
     changes = store.read_changes(spark)
     if changes is None:
-        empty = spark.createDataFrame([], "row_id long, order_id string, order_date date, ship_date date, "
-                                          "region string, sales decimal(12,4), sign int, batch_id long, "
-                                          "order_year int, order_quarter string, delivery_days int, is_delayed int")
-        return build(empty)
+        from orderlens.schema import CLEAN_SCHEMA
+
+        schema = (CLEAN_SCHEMA.simpleString()[len("struct<"):-1].replace(":", " ")
+                  + ",sign int,batch_id long,order_year int,order_quarter string,delivery_days int,is_delayed int")
+        return build(spark.createDataFrame([], schema))
     return build(changes)
 
 
@@ -93,10 +93,7 @@ def streaming_delayed_lines(spark: SparkSession, base: str, root: str | None = N
     delayed_lines_stream(spark, extract_source(base), f"{alerts}/alerts", f"{alerts}/_checkpoint",
                          max_files_per_trigger)
     store = _caught_up(spark, base, f"{root.rstrip('/')}/lines" if root else None, max_files_per_trigger)
-    lines = current_lines(store.read_changes(spark))
-    return lines.filter(F.col("delivery_days") > 5).select(
-        "row_id", "order_id", "customer_id", "ship_mode", "region", "order_date", "ship_date", "delivery_days"
-    )
+    return _maintained(spark, store.delayed, store, delayed_from_changes)
 
 
 STREAMING_DELAYED_LINES_SQL = with_clean("""

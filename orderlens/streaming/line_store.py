@@ -96,11 +96,24 @@ def regional_from_changes(changes: DataFrame) -> DataFrame:
 
 
 def current_lines(changes: DataFrame) -> DataFrame:
-    """The current line of every row_id: its latest addition (each change adds the new line
-    in the same batch that retracts the old one)."""
-    latest = Window.partitionBy("row_id").orderBy(F.col("batch_id").desc())
-    adds = changes.filter(F.col("sign") == 1)
-    return adds.withColumn("_n", F.row_number().over(latest)).filter(F.col("_n") == 1).drop("_n")
+    """The current line of every row_id: versions whose additions outnumber their retractions.
+
+    A retraction is written to the partition of the version it retracts, so
+    this holds within every (order_year, order_quarter) partition on its own.
+    """
+    derived = ["order_year", "order_quarter", "delivery_days", "is_delayed"]
+    net = changes.groupBy(*EXTRACT_COLUMNS, *derived).agg(F.sum("sign").alias("_net"))
+    return net.filter(F.col("_net") > 0).drop("_net")
+
+
+DELAYED_COLUMNS = ["row_id", "order_id", "customer_id", "ship_mode", "region", "order_date", "ship_date",
+                   "delivery_days"]
+
+
+def delayed_from_changes(changes: DataFrame) -> DataFrame:
+    """Current lines that shipped more than five days after the order."""
+    lines = current_lines(changes)
+    return lines.filter(F.col("delivery_days") > 5).select(*DELAYED_COLUMNS)
 
 
 def daily_from_changes(changes: DataFrame) -> DataFrame:
@@ -132,6 +145,7 @@ class LineStore:
         self.quarantine = f"{self.root}/quarantine"
         self.regional = f"{self.root}/kpi_regional"
         self.daily = f"{self.root}/daily_sales"
+        self.delayed = f"{self.root}/delayed_lines"
 
     def read_changes(self, spark: SparkSession) -> DataFrame | None:
         if not path_exists(spark, self.changelog):
@@ -223,6 +237,7 @@ class LineStore:
             signed.unpersist()
             self._refresh(spark, self.regional, touched, regional_from_changes, ["order_year", "order_quarter"])
             self._refresh(spark, self.daily, touched, daily_from_changes, ["order_date"])
+            self._refresh(spark, self.delayed, touched, delayed_from_changes, ["order_date"])
         finally:
             batch.unpersist()
 
