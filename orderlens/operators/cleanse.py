@@ -87,10 +87,14 @@ def clean_lines(raw: DataFrame) -> DataFrame:
 
 
 def quarantine(raw: DataFrame) -> DataFrame:
-    """Raw rows the cleansing drops, as stored, with the reason.
-
-    Columns: the 18 raw columns plus ``reason``.  Every raw row is either a
-    clean line or quarantined, so the two counts add up to the rows read.
+    """Raw rows the cleansing drops, as stored, with the reason and how many copies each stands for.
+
+    Columns: the 18 raw columns, ``reason`` and ``copies``.  Identical raw rows
+    are collapsed first (partial aggregation, so a row_id repeated across a
+    huge share of the extract costs one row per task before the shuffle);
+    then only the distinct versions of each row_id are ranked.  The row that
+    became the clean line counts one copy less.  Read rows = kept lines +
+    the sum of ``copies``.
     """
     both = raw.select(
         *[F.col(c).alias(f"_raw_{c}") for c in EXTRACT_COLUMNS],
@@ -100,26 +104,33 @@ def quarantine(raw: DataFrame) -> DataFrame:
     for name, text in REASONS:
         test = F.col(name).isNull()
         reason = F.when(test, text) if reason is None else reason.when(test, text)
-    both = both.withColumn("reason", reason)
+    raw_names = [f"_raw_{c}" for c in EXTRACT_COLUMNS]
+    versions = both.withColumn("reason", reason).groupBy(*raw_names, *EXTRACT_COLUMNS, "reason").agg(
+        F.count(F.lit(1)).alias("copies")
+    )
     raw_cols = [F.col(f"_raw_{c}").alias(c) for c in EXTRACT_COLUMNS]
-    invalid = both.filter(F.col("reason").isNotNull()).select(*raw_cols, "reason")
-    ranked = both.filter(F.col("reason").isNull()).withColumn(
-        "_copy", F.row_number().over(_survivor_window())
+    invalid = versions.filter(F.col("reason").isNotNull()).select(*raw_cols, "reason", "copies")
+    order = [F.col(c).asc_nulls_first() for c in EXTRACT_COLUMNS if c != "row_id"]
+    order += [F.col(c).asc_nulls_first() for c in raw_names]
+    ranked = versions.filter(F.col("reason").isNull()).withColumn(
+        "_rank", F.row_number().over(Window.partitionBy("row_id").orderBy(*order))
     )
-    dups = ranked.filter(F.col("_copy") > 1).select(*raw_cols, F.lit(DUPLICATE_REASON).alias("reason"))
-    return invalid.unionByName(dups)
+    losing = F.when(F.col("_rank") == 1, F.col("copies") - 1).otherwise(F.col("copies"))
+    dups = ranked.select(*raw_cols, F.lit(DUPLICATE_REASON).alias("reason"), losing.alias("copies"))
+    return invalid.unionByName(dups.filter(F.col("copies") > 0)).withColumn("copies", F.col("copies").cast("long"))
 
 
 def ingest_report(raw: DataFrame, clean: DataFrame, dropped: DataFrame) -> DataFrame:
     """Rows read, kept and quarantined, one row each as (stage, rows)."""
     parts = [
-        (raw, "read"),
-        (clean, "kept"),
-        (dropped, "quarantined"),
+        (raw, "read", F.count(F.lit(1))),
+        (clean, "kept", F.count(F.lit(1))),
+        (dropped, "quarantined", F.sum("copies")),
     ]
     out = None
-    for df, stage in parts:
-        one = df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(stage).alias("stage"), "rows")
+    for df, stage, measure in parts:
+        one = df.agg(F.coalesce(measure, F.lit(0)).cast("long").alias("rows")).select(
+            F.lit(stage).alias("stage"), "rows")
         out = one if out is None else out.unionByName(one)
     return out
 

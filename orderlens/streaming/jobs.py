@@ -25,7 +25,7 @@ from orderlens.streaming.line_store import (
 )
 
 # Bump when the changelog or state layout changes, so old checkpoints are not resumed.
-LAYOUT = "v3"
+LAYOUT = "v4"
 
 
 def _root(spark: SparkSession, base: str, name: str) -> str:

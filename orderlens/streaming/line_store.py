@@ -191,13 +191,20 @@ class LineStore:
         batch = batch.persist()
         try:
             version = [F.col(c).asc_nulls_first() for c in VERSION_COLUMNS]
-            ranked = batch.filter(F.col("reason").isNull()).withColumn(
+            # Identical copies collapse map-side first, so a hot row_id costs one row per task.
+            versions = batch.filter(F.col("reason").isNull()).groupBy(*EXTRACT_COLUMNS).agg(
+                F.count(F.lit(1)).alias("_copies"))
+            ranked = versions.withColumn(
                 "_r", F.row_number().over(Window.partitionBy("row_id").orderBy(*version))
             )
             best = ranked.filter(F.col("_r") == 1).select(*EXTRACT_COLUMNS)
+            losing = F.when(F.col("_r") == 1, F.col("_copies") - 1).otherwise(F.col("_copies"))
+            invalid = batch.filter(F.col("reason").isNotNull()).groupBy(*EXTRACT_COLUMNS, "reason").agg(
+                F.count(F.lit(1)).alias("copies"))
             dropped = [
-                batch.filter(F.col("reason").isNotNull()).select(*EXTRACT_COLUMNS, "reason"),
-                ranked.filter(F.col("_r") > 1).select(*EXTRACT_COLUMNS, F.lit(DUPLICATE).alias("reason")),
+                invalid,
+                ranked.select(*EXTRACT_COLUMNS, F.lit(DUPLICATE).alias("reason"), losing.alias("copies"))
+                .filter(F.col("copies") > 0),
             ]
             current = self._current_lines(spark, best.select("row_id"), batch_id)
             if current is None:
@@ -213,7 +220,8 @@ class LineStore:
                 adds = j.filter(new | better).select(*[F.col(f"b_{c}").alias(c) for c in EXTRACT_COLUMNS])
                 retracts = j.filter(better).select(*[F.col(f"p_{c}").alias(c) for c in EXTRACT_COLUMNS])
                 dropped.append(j.filter(~new & ~better).select(
-                    *[F.col(f"b_{c}").alias(c) for c in EXTRACT_COLUMNS], F.lit(DUPLICATE).alias("reason")))
+                    *[F.col(f"b_{c}").alias(c) for c in EXTRACT_COLUMNS], F.lit(DUPLICATE).alias("reason"),
+                    F.lit(1).alias("copies")))
             changes = adds.withColumn("sign", F.lit(1))
             if retracts is not None:
                 changes = changes.unionByName(retracts.withColumn("sign", F.lit(-1)))
@@ -226,6 +234,7 @@ class LineStore:
             quarantined = dropped[0]
             for d in dropped[1:]:
                 quarantined = quarantined.unionByName(d)
+            quarantined = quarantined.withColumn("copies", F.col("copies").cast("long"))
             (
                 quarantined.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(self.quarantine)

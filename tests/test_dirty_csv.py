@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from orderlens.operators import explore, kpi, rfm, warehouse
 from orderlens.operators.cleanse import clean_lines, enrich, quarantine, with_postal_default
+from orderlens.schema import EXTRACT_SCHEMA
 from orderlens.sources.tables import read_orders_csv
 
 DIRTY_CSV = """Row ID,Order ID,Order Date,Ship Date,Ship Mode,Customer ID,Customer Name,Segment,Country,City,State,Postal Code,Region,Product ID,Category,Sub-Category,Product Name,Sales
@@ -40,7 +41,7 @@ def test_dedup_and_dimension_sizes(lines):
     assert warehouse.build_dim_customers(clean).count() == 3
     assert warehouse.build_dim_products(clean).count() == 3
     q = quarantine(raw).collect()
-    assert [(r["row_id"], r["reason"]) for r in q] == [(3, "duplicate row_id")]
+    assert [(r["row_id"], r["reason"], r["copies"]) for r in q] == [(3, "duplicate row_id", 1)]
 
 
 def test_derived_fields(lines):
@@ -142,3 +143,17 @@ def test_growth_after_missing_and_zero_year(spark):
     fact = fact.withColumn("customer_id", F.lit("C"))
     got = [(r["yr"], r["yoy_growth_pct"]) for r in kpi.annual_kpis(fact).orderBy("yr").collect()]
     assert got == [(2015, None), (2017, -100.0), (2018, None)]
+
+
+def test_hot_group_of_copies_is_counted_not_repeated(spark):
+    # Made-up extract in which one row_id is repeated many times, plus a differing copy.
+    base = ("1", "O-1", "3/1/2017", "8/1/2017", "Same Day", "C-1", "Ada", "Consumer", "US", "Reno", "Nevada",
+            "89501", "West", "P-1", "Technology", "Phones", "Desk phone", "10")
+    rows = [base] * 500 + [base[:6] + ("Ada ",) + base[7:]] * 3 + [("2",) + base[1:]]
+    schema = "row_id string, " + ", ".join(f"c{i} string" for i in range(1, 17)) + ", sales string"
+    raw = spark.createDataFrame(rows, schema)
+    raw = raw.select(*[raw[i].cast(f.dataType).alias(f.name) for i, f in enumerate(EXTRACT_SCHEMA.fields)])
+    q = quarantine(raw)
+    assert q.count() == 2
+    assert q.agg(F.sum("copies")).collect()[0][0] == 502
+    assert clean_lines(raw).count() == 2
