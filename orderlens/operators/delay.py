@@ -16,7 +16,6 @@ ordered by a seeded hash of row_id and cut at exact positions found by
 
 from __future__ import annotations
 
-import math
 from fractions import Fraction
 
 from pyspark.ml import Pipeline

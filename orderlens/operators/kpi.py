@@ -24,7 +24,7 @@ from orderlens.functions.columns import (
     pct_of_counts,
     round_to,
 )
-from orderlens.operators.common import top_n, top_n_per_group, with_scalars
+from orderlens.operators.common import top_n_per_group, with_scalars
 
 # Churn rule: days since the last order above these limits.
 CHURN_RISK_DAYS = 365
@@ -442,10 +442,10 @@ def executive_summary(fact: DataFrame, cust: DataFrame, prod: DataFrame) -> Data
 
 
 __all__ = [
-    "annual_kpis", "category_breakdown", "customer_lifetime", "customer_lifetime_churn", "executive_summary",
-    "monthly_region_yoy", "monthly_trend", "new_vs_returning", "quarterly_heatmap", "regional_performance",
-    "sales_rollup", "segment_analysis", "ship_mode_by_segment", "ship_mode_performance", "state_sales",
-    "top_customers", "top_n", "top_products", "top_products_per_category", "yearly_cohort_retention",
+    "annual_kpis", "category_breakdown", "customer_lifetime", "customer_lifetime_churn", "customer_order_gaps",
+    "executive_summary", "monthly_region_yoy", "monthly_trend", "new_vs_returning", "quarterly_heatmap",
+    "regional_performance", "sales_rollup", "segment_analysis", "ship_mode_by_segment", "ship_mode_performance",
+    "state_sales", "top_customers", "top_products", "top_products_per_category", "yearly_cohort_retention",
 ]
 
 

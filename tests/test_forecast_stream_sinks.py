@@ -8,7 +8,6 @@ import os
 import random
 from decimal import Decimal
 
-import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, data_dir, rows_of_spark
