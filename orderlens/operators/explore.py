@@ -163,3 +163,16 @@ def revenue_band_mix(lines: DataFrame) -> DataFrame:
         "sales",
         pct_of_counts("lines", year_lines).alias("pct_of_year_lines"),
     )
+
+
+def ship_mode_region_delay_trend(lines: DataFrame) -> DataFrame:
+    """Delayed lines, lines and delay rate per ship mode, line region and order month
+    (lines with a known ship date), to see where and when late shipments concentrate."""
+    d = with_delivery(lines.filter(F.col("ship_date").isNotNull()))
+    agg = d.groupBy("ship_mode", "region", F.date_format("order_date", "yyyy-MM").alias("month")).agg(
+        F.sum("is_delayed").alias("delayed"), F.count(F.lit(1)).alias("total")
+    )
+    return agg.select(
+        "ship_mode", "region", "month", F.col("delayed").cast("long"), F.col("total").cast("long"),
+        pct_of_counts("delayed", "total").alias("rate_pct"),
+    )

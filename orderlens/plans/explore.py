@@ -210,3 +210,15 @@ def approx_distinct_customers(spark: SparkSession, base: str) -> DataFrame:
 def approx_delivery_days_quantiles(spark: SparkSession, base: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of delivery days per ship mode."""
     return approx.approx_delivery_quantiles(load_clean_lines(spark, base))
+
+
+def ship_mode_region_delay_trend(spark: SparkSession, base: str) -> DataFrame:
+    """Delay rate per ship mode, line region and order month."""
+    return ex.ship_mode_region_delay_trend(load_clean_lines(spark, base))
+
+
+SHIP_MODE_REGION_DELAY_TREND_SQL = with_clean(f"""
+SELECT ship_mode, region, strftime(order_date, '%Y-%m') AS month, sum(is_delayed)::BIGINT AS delayed,
+       count(*)::BIGINT AS total, {pct_int('sum(is_delayed)', 'count(*)')} AS rate_pct
+FROM lines WHERE ship_date IS NOT NULL GROUP BY 1, 2, 3
+""")
