@@ -31,9 +31,15 @@ def publish(spark: SparkSession, target: str, write) -> str:
     """
     token = uuid.uuid4().hex[:12]
     staging = f"{target.rstrip('/')}.__staging_{token}"
-    write(staging)
     fs, tgt = _fs(spark, target)
     _, stg = _fs(spark, staging)
+    try:
+        write(staging)
+    except Exception:
+        # The half-written staging folder was created by this call; the old dataset is untouched.
+        if fs.exists(stg):
+            fs.delete(stg, True)
+        raise
     retired = None
     if fs.exists(tgt):
         _, retired = _fs(spark, f"{target.rstrip('/')}.__retired_{token}")
@@ -153,7 +159,13 @@ def write_jdbc_table(df: DataFrame, url: str, table: str, properties: dict) -> N
     """
     spark = df.sparkSession
     staging = f"{table}_stg"
-    df.write.jdbc(url, staging, mode="overwrite", properties=properties)
+    try:
+        df.write.jdbc(url, staging, mode="overwrite", properties=properties)
+    except Exception:
+        # Drop the partial staging table this call created; the target table is untouched.
+        if _jdbc_table_exists(spark, url, properties, staging):
+            _jdbc_execute(spark, url, properties, [f"DROP TABLE {staging}"])
+        raise
     statements = []
     if _jdbc_table_exists(spark, url, properties, table):
         statements.append(f"DROP TABLE {table}")

@@ -8,6 +8,7 @@ import os
 import random
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, data_dir, rows_of_spark
@@ -218,3 +219,27 @@ def test_later_smaller_version_retracts_the_earlier_line(spark, tmp_path):
     changes = jobs.line_store(spark, str(landing), root).read_changes(spark)
     signs = sorted((r["batch_id"], r["sign"], r["customer_name"]) for r in changes.collect())
     assert signs == [(0, 1, "Zed"), (1, -1, "Zed"), (1, 1, "Amy")]
+
+
+def _failing_frame(spark, n=50):
+    """A frame whose computation fails on one row, to stop a write midway."""
+    return spark.range(n).select(F.when(F.col("id") == n - 1, F.raise_error(F.lit("stopped"))).otherwise(
+        F.col("id")).alias("id"))
+
+
+def test_failed_publish_keeps_the_old_table(spark, tmp_path):
+    target = str(tmp_path / "t.parquet")
+    publish_table(spark.range(3), target)
+    with pytest.raises(Exception):
+        publish_table(_failing_frame(spark), target)
+    assert sorted(r["id"] for r in spark.read.parquet(target).collect()) == [0, 1, 2]
+    assert sorted(os.listdir(tmp_path)) == ["t.parquet"]
+
+
+def test_failed_database_write_keeps_the_old_table(spark):
+    url = "jdbc:derby:memory:orderlens_fail;create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    write_jdbc_table(spark.range(3), url, "kept", props)
+    with pytest.raises(Exception):
+        write_jdbc_table(_failing_frame(spark), url, "kept", props)
+    assert spark.read.jdbc(url, "kept", properties=props).count() == 3
