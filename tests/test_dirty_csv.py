@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from orderlens.operators import explore, kpi, rfm, warehouse
 from orderlens.operators.cleanse import clean_lines, enrich, quarantine, with_postal_default
+from conftest import data_dir
+from orderlens.plans import warehouse as jobs
 from orderlens.schema import EXTRACT_SCHEMA
-from orderlens.sources.tables import read_orders_csv
+from orderlens.sources.tables import read_orders_csv, read_table
 
 DIRTY_CSV = """Row ID,Order ID,Order Date,Ship Date,Ship Mode,Customer ID,Customer Name,Segment,Country,City,State,Postal Code,Region,Product ID,Category,Sub-Category,Product Name,Sales
 1,O-1,03/01/2017,08/01/2017,Standard Class,C-1,Ada North,Consumer,US,Reno,Nevada,89501,West,P-1,Technology,Phones,Desk phone,1000
@@ -157,3 +159,12 @@ def test_hot_group_of_copies_is_counted_not_repeated(spark):
     assert q.count() == 2
     assert q.agg(F.sum("copies")).collect()[0][0] == 502
     assert clean_lines(raw).count() == 2
+
+
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+def test_every_read_row_is_kept_or_quarantined(spark, tmp_path, sf):
+    out = str(tmp_path / "out")
+    jobs.ingest_order_extract(spark, data_dir(sf), out=out).count()
+    report = {r["stage"]: r["rows"] for r in read_table(spark, out, "ingest_report").collect()}
+    assert report["read"] == report["kept"] + report["quarantined"]
+    assert report["quarantined"] == read_table(spark, out, "quarantine").agg(F.sum("copies")).collect()[0][0]
