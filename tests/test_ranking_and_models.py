@@ -7,10 +7,13 @@ import random
 
 import pandas as pd
 import pytest
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
+from conftest import data_dir
 from orderlens.operators import delay as dm
 from orderlens.operators.ranking import SortedKeys, quantile_score
+from orderlens.plans.delay import delay_risk_scoring_etl
 
 
 def brute_score(values, q=5):
@@ -127,11 +130,18 @@ def test_models_recover_planted_signal(spark):
 def test_weighted_fit_equals_fit_on_every_line(spark):
     rows = dm.encode(_planted_rows(spark, 800))
     collapsed = dm.collapse(rows)
-    from pyspark.ml.feature import VectorAssembler
-
     full = VectorAssembler(inputCols=dm.FEATURE_COLS, outputCol="features").transform(rows).select(
         "features", F.col("is_delayed").cast("double").alias("label"), F.lit(1.0).alias("weight")
     )
     a = dm.fit_logistic(collapsed)
     b = dm.fit_logistic(full)
     assert list(a.coefficients) == pytest.approx(list(b.coefficients), rel=1e-3, abs=1e-4)
+
+
+def test_etl_risk_scores_rank_delayed_lines_first(spark, tmp_path):
+    scored = delay_risk_scoring_etl(spark, data_dir("sf0.001"), out=str(tmp_path / "out"))
+    auc = dm.auc_of(dm.roc_points(scored.withColumnRenamed("delay_probability", "probability"))).collect()[0]["auc"]
+    assert auc > 0.6
+    same = scored.groupBy("ship_mode", "region", "category", "order_month").agg(
+        F.countDistinct("delay_probability").alias("n"))
+    assert same.filter("n > 1").count() == 0
