@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -79,6 +80,21 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet below the shared work folder and read it back.
+
+    Like :func:`cut_lineage`, but later reads prune columns and push filters down, and
+    the planner knows the table's real size.  The folder is new for every call and goes
+    when the application ends.
+    """
+    spark = df.sparkSession
+    target = work_dir(spark, "tables", f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(target)
+    path = spark._jvm.org.apache.hadoop.fs.Path(target)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
+    return spark.read.schema(df.schema).parquet(target)
+
+
 _SHIPPED: set[str] = set()
 
 
