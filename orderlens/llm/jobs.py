@@ -2,10 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import exact_dedup, mixing, near_dedup, quality_rules, url_rules
+from orderlens.llm import (
+    exact_dedup,
+    language,
+    main_text,
+    mixing,
+    near_dedup,
+    packing,
+    personal_data,
+    quality_model,
+    quality_rules,
+    url_rules,
+)
 from orderlens.llm.common import words
 from orderlens.session import materialize
 from orderlens.sources.tables import read_table
@@ -17,6 +28,16 @@ SITE_RULES = [
 ]
 
 
+def held_out() -> Column:
+    """A third of the documents, by a checksum of their id; models are never fitted on them."""
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+
+
+def pack_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's token ids, packed into sequences of 1024 with documents that use the same words."""
+    return packing.pack_documents(read_table(spark, base, "documents"))
+
+
 def mix_documents(spark: SparkSession, base: str) -> DataFrame:
     """How many words of each document a mix of the sources takes, weighing them 1, 2, 3, repeating."""
     docs = read_table(spark, base, "documents")
@@ -49,3 +70,32 @@ def judge_pages(spark: SparkSession, base: str) -> DataFrame:
 def near_copies(spark: SparkSession, base: str) -> DataFrame:
     """For every document, its class of texts that share at least 0.8 of their five-word shingles."""
     return near_dedup.near_duplicate_classes(read_table(spark, base, "documents"))
+
+
+def extract_main_text(spark: SparkSession, base: str) -> DataFrame:
+    """The article text of every page, without what its site repeats."""
+    return main_text.extract_main_text(read_table(spark, base, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def predict_language(spark: SparkSession, base: str) -> DataFrame:
+    """The language of every document, by profiles of documents that aren't held out."""
+    docs = read_table(spark, base, "documents")
+    profiles = language.learn_profiles(docs.where(~held_out()))
+    return language.predict_languages(docs, profiles).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def score_quality(spark: SparkSession, base: str) -> DataFrame:
+    """How likely every document is of good quality, learned from labels of documents that aren't held out."""
+    statistics = materialize(quality_model.text_statistics(read_table(spark, base, "documents")), "document-features")
+    trees = quality_model.learn_quality(statistics, read_table(spark, base, "labels").where(~held_out()))
+    return quality_model.score_quality(statistics, trees).select(
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def find_personal_data(spark: SparkSession, base: str) -> DataFrame:
+    """Mail and network addresses, card and phone numbers in every document, with a digest of the plain matches."""
+    docs = read_table(spark, base, "documents")
+    found = personal_data.find_personal_data(docs, personal_data.learn_field(docs))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("base_spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, personal_data.KINDS), F.sha2(listed("base_spans"), 256).alias("base_sha256"), listed("spans").alias("spans"))
