@@ -27,7 +27,7 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def uniform(seed: int, *cols: Column) -> Column:
+def uniform(seed: int | Column, *cols: Column) -> Column:
     """A number from 0 (included) to 1 (excluded) that depends on the seed and the columns alone."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *cols), 11) / F.lit(float(1 << 53))
 

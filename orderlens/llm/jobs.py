@@ -17,7 +17,6 @@ from orderlens.llm import (
     quality_rules,
     url_rules,
 )
-from orderlens.llm.common import words
 from orderlens.session import materialize
 from orderlens.sources.tables import read_table
 
@@ -40,10 +39,9 @@ def pack_documents(spark: SparkSession, base: str) -> DataFrame:
 
 def mix_documents(spark: SparkSession, base: str) -> DataFrame:
     """How many words of each document a mix of the sources takes, weighing them 1, 2, 3, repeating."""
-    docs = read_table(spark, base, "documents")
-    taken = mixing.with_copies(docs.select("doc_id", "source", "text"), mixing.mixing_rates(docs))
-    size = F.size(words(F.col("text"))).cast("long")
-    return taken.select("doc_id", size.alias("size"), "source_size", "target", (size * F.col("copies")).alias("taken"))
+    sizes = mixing.word_sizes(read_table(spark, base, "documents"))
+    return mixing.with_copies(sizes, mixing.mixing_rates(sizes)).select(
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
 
 
 def exact_copies(spark: SparkSession, base: str) -> DataFrame:

@@ -3,7 +3,7 @@ from collections import defaultdict
 import pytest
 from helpers import frame, prose
 
-from orderlens.llm.mixing import mix_sources, mixing_rates, with_copies
+from orderlens.llm.mixing import mix_sources, mixing_rates, with_copies, word_sizes
 
 
 def filled(sizes, weights, cap=3.0):
@@ -28,7 +28,7 @@ def test_targets_and_copies(spark):
     for _, text, source, _ in rows:
         sizes[source] += len((text or "").split())
     want = filled(sizes, {s: i % 3 + 1 for i, s in enumerate(names)})
-    rates = mixing_rates(docs)
+    rates = mixing_rates(word_sizes(docs))
     got = {r.source: r for r in rates.collect()}
     assert {s: got[s].target for s in want} == pytest.approx(want) and {s: got[s].source_size for s in sizes} == sizes
     taken = defaultdict(int)
@@ -36,7 +36,8 @@ def test_targets_and_copies(spark):
     for r in first:
         taken[r.source] += r.copies * len((r.text or "").split())
         assert 0 <= r.copies <= 3
-    assert taken["a"] == pytest.approx(want["a"], rel=0.1) and len(first) == len(rows)
+    assert {s: taken[s] for s in ("a", "c", "B")} == pytest.approx({s: want[s] for s in ("a", "c", "B")}, rel=0.02)
+    assert len(first) == len(rows)
     again = {r.doc_id: r.copies for r in with_copies(docs.repartition(7), rates).collect()}
     assert again == {r.doc_id: r.copies for r in first}
     mixed = mix_sources(docs)
