@@ -6,8 +6,8 @@ component with a probability equal to their weighted Jaccard similarity. Texts t
 band of components are compared; a link is kept if the bags overlap enough. Linked texts form classes.
 
 No bucket's members are all paired, however large it is. Small buckets are; in a large one, each
-member is compared with one pivot. Where members of a large bucket are still in different classes
-afterwards, the bucket is split by a further band, and so on, so that no candidate is given up.
+member is compared with one pivot. Members that may still have an unseen link to another class are
+then split by a further band, and so on, so that no candidate is given up.
 """
 
 from __future__ import annotations
@@ -27,8 +27,10 @@ SHINGLE = 5
 SIMILARITY = 0.8
 #: 16 bands of 4 components find a pair of similarity 0.8 with a probability of 0.9998.
 BANDS, ROWS = 16, 4
-#: Buckets up to this many texts are paired in full; larger ones by pivot and further bands.
+#: Buckets up to this many texts are paired in full; in larger ones, all are compared with a pivot first.
 SMALL_BUCKET = 16
+#: Up to this many texts outside the pivot's class are then compared with the others; more are split.
+OPEN_MEMBERS = 32
 
 
 def _draw(seed: np.ndarray, turn: int) -> tuple[np.ndarray, np.ndarray]:
@@ -142,28 +144,87 @@ def similarities(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 def components(links: DataFrame) -> DataFrame:
     """Connected classes of links (a, b): one row (doc_id, class_id) for each linked id.
 
-    The class id is its smallest id. Each pass hangs every id under the smallest that it is linked
-    to, then under that one's own smallest, until nothing changes; few passes are needed, as chains
-    halve each time. Every pass is written, so a lost executor repeats one pass at most.
+    The class id is its smallest id. Each pass hangs every id, and all that it is linked to, under the
+    smallest of them, then under that one's own smallest, until nothing changes. Chains halve each
+    time, so few passes are needed. Every pass is written, so a lost executor repeats one at most.
     """
+    state = lambda df: df.agg(F.count("*"), F.sum(F.xxhash64("id", "low") % 1_000_003)).first()
     up = materialize(links.select(F.greatest("a", "b").alias("id"), F.least("a", "b").alias("low")).where("id != low").distinct(), "links")
+    before = state(up)
     while True:
         lowest = up.groupBy("id").agg(F.min("low").alias("lowest"))
-        tied = up.join(lowest, "id")
-        hung = tied.select("id", F.col("lowest").alias("low")).unionByName(
-            tied.where("low != lowest").select(F.col("low").alias("id"), F.col("lowest").alias("low"))).distinct()
-        sizes = hung.groupBy("low").agg(F.count("*").alias("n_ids"))
-        above = sizes.join(lowest.withColumnRenamed("id", "low"), "low", "left").select(
-            "low", "n_ids", F.coalesce("lowest", "low").alias("next"))
-        after = materialize(join_groups(hung, above, "low", "n_ids", "id").select("id", F.col("next").alias("low")).distinct(), "links")
-        if after.exceptAll(up).isEmpty() and up.exceptAll(after).isEmpty():
-            return after.select(F.col("id").alias("doc_id"), F.col("low").alias("class_id")).unionByName(
-                after.select(F.col("low").alias("doc_id"), F.col("low").alias("class_id")).distinct())
-        up = after
+        tied = up.join(lowest, "id").select(F.explode(F.array(
+            F.struct("id", F.col("lowest").alias("low")), F.struct(F.col("low").alias("id"), F.col("lowest").alias("low")))).alias("e"))
+        hung = tied.select("e.*").where("id != low").distinct()
+        # Many ids may hang under one; Spark splits such a key's rows, as the other side has one row for it.
+        jump = hung.join(lowest.select(F.col("id").alias("low"), F.col("lowest").alias("next")), "low", "left")
+        up = materialize(jump.select("id", F.coalesce("next", "low").alias("low")).distinct(), "links")
+        after = state(up)
+        if after == before:
+            return up.select(F.col("id").alias("doc_id"), F.col("low").alias("class_id")).unionByName(
+                up.select(F.col("low").alias("doc_id"), F.col("low").alias("class_id")).distinct())
+        before = after
+
+
+def _with_pivots(members: DataFrame) -> DataFrame:
+    """Members of buckets with two texts or more, with the bucket's size and pivot.
+
+    The pivot is the text whose buckets hold the most texts altogether: the centre of a cloud of
+    edited copies shares more bands with them than they share with each other.
+    """
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    shared = members.join(sizes, "bucket")
+    centre = shared.groupBy("id").agg(F.sum("n").alias("near"))
+    pivots = shared.join(centre, "id").groupBy("bucket").agg(F.max(F.struct("near", F.xxhash64("id"), "id"))["id"].alias("pivot"))
+    return materialize(shared.join(pivots, "bucket"), "bucket-members")
+
+
+def _candidates(members: DataFrame) -> DataFrame:
+    """All pairs of small buckets; in a larger one, each member with the pivot."""
+    few = members.where(F.col("n") <= SMALL_BUCKET)
+    pairs = few.select("bucket", F.col("id").alias("a")).join(few.select("bucket", F.col("id").alias("b")), "bucket").where("a < b")
+    many = members.where((F.col("n") > SMALL_BUCKET) & (F.col("id") != F.col("pivot")))
+    return pairs.select("a", "b").unionByName(many.select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b"))).distinct()
+
+
+def _still_open(members: DataFrame, known: DataFrame, classes: DataFrame, reach: float) -> DataFrame:
+    """Members of large buckets that may have a link to another class which no pivot showed.
+
+    1 - similarity is a metric, and ``reach`` the largest distance of a link. So a member at distance d
+    from the pivot can only be linked to members at d - reach to d + reach. If the nearest member
+    outside the pivot's class is at ``near``, members closer than near - reach are done. Returns
+    bucket, band, id, class_id, d, whether the member is outside the pivot's class, and how many are.
+    """
+    large = members.where(F.col("n") > SMALL_BUCKET)
+    far = large.select("*", F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).join(known, ["a", "b"], "left").select(
+        "bucket", "band", "id", F.when(F.col("id") == F.col("pivot"), 0.0).otherwise(1 - F.coalesce("similarity", F.lit(0.0))).alias("d"))
+    placed = far.join(classes.withColumnRenamed("doc_id", "id"), "id", "left").withColumn("class_id", F.coalesce("class_id", "id"))
+    by_class = placed.groupBy("bucket", "class_id").agg(F.min("d").alias("d"), F.count("*").alias("n"))
+    near = by_class.groupBy("bucket").agg(
+        F.min(F.when(F.col("d") > 0, F.col("d"))).alias("near"), F.min(F.when(F.col("d") == 0, F.col("class_id"))).alias("main"),
+        F.sum(F.when(F.col("d") > 0, F.col("n"))).alias("n_outside")).where("near is not null")
+    return placed.join(near, "bucket").where(F.col("d") >= F.col("near") - reach).select(
+        "bucket", "band", "id", "class_id", "d", (F.col("class_id") != F.col("main")).alias("outside"), "n_outside")
+
+
+def _open_pairs(still_open: DataFrame, copies: DataFrame, reach: float) -> DataFrame:
+    """Where few members are outside the pivot's class: each of them with all that it may be linked to.
+
+    Two bands must agree, as they must where members are split; at similarity 0.8, 997 of 1,000 pairs do.
+    """
+    few = still_open.where(F.col("n_outside") <= OPEN_MEMBERS).join(copies.select("id", "bands"), "id")
+    a, b = few.where("outside").alias("a"), few.alias("b")
+    may_link = (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.class_id") != F.col("b.class_id")) & (F.abs(F.col("a.d") - F.col("b.d")) <= reach)
+    may_link &= F.size(F.array_intersect("a.bands", "b.bands")) >= 2
+    return a.join(b, may_link).select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).distinct()
 
 
-def _bucket_sizes(members: DataFrame) -> DataFrame:
-    return members.groupBy("bucket").agg(F.count("*").alias("n"), F.min(F.struct(F.xxhash64("bucket", "id"), "id"))["id"].alias("pivot")).where("n > 1")
+def _split(still_open: DataFrame, copies: DataFrame) -> DataFrame:
+    """Where many are outside: members by each further band that they share."""
+    many = still_open.where(F.col("n_outside") > OPEN_MEMBERS).select("bucket", "band", "id").where(F.col("band") < BANDS - 1)
+    further = copies.select("id", "bands").join(many, "id").select(
+        "id", "band", "bucket", F.posexplode(F.slice("bands", F.col("band") + 2, F.lit(BANDS))).alias("step", "key"))
+    return further.select("id", (F.col("band") + F.col("step") + 1).alias("band"), F.xxhash64("bucket", "key").alias("bucket"))
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -179,38 +240,19 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     copies = materialize(signed.groupBy("high", "low", "n_words", "bands").agg(
         F.min("doc_id").alias("id"), F.count("*").alias("n_copies")), "distinct-texts")
 
-    members = copies.where("n_words > 0").select("id", F.posexplode("bands").alias("band", "bucket"))
-    sizes = materialize(_bucket_sizes(members), "buckets")
-    members = materialize(join_groups(members, sizes, "bucket", "n", "id"), "bucket-members")
+    members = _with_pivots(copies.where("n_words > 0").select("id", F.posexplode("bands").alias("band", "bucket")))
     ids = members.select(F.col("id").alias("doc_id")).distinct()
     texts = materialize(docs.select("doc_id", "text").join(ids, "doc_id").dropDuplicates(["doc_id"]), "candidate-texts")
-
-    links, known = None, None
-    while True:
-        small, large = members.where(F.col("n") <= SMALL_BUCKET), members.where(F.col("n") > SMALL_BUCKET)
-        left, right = small.select("bucket", F.col("id").alias("a")), small.select("bucket", F.col("id").alias("b"))
-        pairs = left.join(right, "bucket").where("a < b").select("a", "b").unionByName(
-            large.where("id != pivot").select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b"))).distinct()
-        if known is not None:
-            pairs = pairs.join(known, ["a", "b"], "left_anti")
-        found = materialize(similarities(pairs, texts), "similarities")
-        known = found.select("a", "b") if known is None else known.unionByName(found.select("a", "b"))
+    known = materialize(similarities(_candidates(members), texts), "similarities")
+    classes = components(known.where(F.col("similarity") >= similarity).select("a", "b"))
+    while not (still_open := materialize(_still_open(members, known, classes, 1 - similarity), "open-buckets")).isEmpty():
+        members = _with_pivots(_split(still_open, copies))
+        pairs = _open_pairs(still_open, copies, 1 - similarity).unionByName(_candidates(members)).distinct()
+        found = materialize(similarities(pairs.join(known, ["a", "b"], "left_anti"), texts), "similarities")
+        known = known.unionByName(found)
         linked = found.where(F.col("similarity") >= similarity).select("a", "b")
-        links = linked if links is None else links.unionByName(linked)
-        classes = materialize(components(links), "classes")
-        if large.isEmpty():
-            break
-        # Large buckets whose members are in one class hold no further link that matters.
-        labelled = large.join(classes.withColumnRenamed("doc_id", "id"), "id", "left").withColumn("class_id", F.coalesce("class_id", "id"))
-        mixed = labelled.groupBy("bucket").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high"), F.count("*").alias("n")).where("low < high")
-        split = join_groups(large.drop("n", "pivot"), mixed, "bucket", "n", "id").where(F.col("band") < BANDS - 1)
-        bands = copies.select("id", F.posexplode("bands").alias("next", "key"))
-        deeper = split.select("id", "band", "bucket").join(bands, "id").where("next > band").select(
-            "id", F.col("next").alias("band"), F.xxhash64("bucket", "key").alias("bucket"))
-        deeper = materialize(deeper, "split-buckets")
-        members = materialize(join_groups(deeper, _bucket_sizes(deeper), "bucket", "n", "id"), "bucket-members")
-        if members.isEmpty():
-            break
+        if not linked.isEmpty():
+            classes = components(classes.toDF("a", "b").unionByName(linked))
 
     owners = copies.join(classes.withColumnRenamed("doc_id", "id"), "id", "left").select(
         F.xxhash64("high", "low", "n_words").alias("words"), "high", "low", F.coalesce("class_id", "id").alias("class_id"), "n_copies")

@@ -54,6 +54,7 @@ def test_exact_similarity_counts_repeats(spark):
 def test_classes_match_brute_force(spark, monkeypatch, small_bucket):
     """Also when nearly every bucket counts as large; many texts share a long passage."""
     monkeypatch.setattr(near_dedup, "SMALL_BUCKET", small_bucket)
+    monkeypatch.setattr(near_dedup, "OPEN_MEMBERS", small_bucket)
     rng, texts, passage = random.Random(5), {}, prose(99, 60)
     for group in range(8):
         base = prose(group, 120) + (" " + passage if group % 2 else "")
