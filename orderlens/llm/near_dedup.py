@@ -167,12 +167,13 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def _with_pivots(members: DataFrame) -> DataFrame:
-    """Members of buckets with two texts or more, with the bucket's size and pivot.
+    """Members (id, class_id, band, bucket) of buckets with two classes or more, with the bucket's size and pivot.
 
     The pivot is the text whose buckets hold the most texts altogether: the centre of a cloud of
     edited copies shares more bands with them than they share with each other.
     """
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    sizes = members.groupBy("bucket").agg(
+        F.count("*").alias("n"), F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("low < high").drop("low", "high")
     shared = members.join(sizes, "bucket")
     centre = shared.groupBy("id").agg(F.sum("n").alias("near"))
     pivots = shared.join(centre, "id").groupBy("bucket").agg(F.max(F.struct("near", F.xxhash64("id"), "id"))["id"].alias("pivot"))
@@ -180,9 +181,9 @@ def _with_pivots(members: DataFrame) -> DataFrame:
 
 
 def _candidates(members: DataFrame) -> DataFrame:
-    """All pairs of small buckets; in a larger one, each member with the pivot."""
-    few = members.where(F.col("n") <= SMALL_BUCKET)
-    pairs = few.select("bucket", F.col("id").alias("a")).join(few.select("bucket", F.col("id").alias("b")), "bucket").where("a < b")
+    """All pairs of different classes in small buckets; in a larger one, each member with the pivot."""
+    few = members.where(F.col("n") <= SMALL_BUCKET).select("bucket", "class_id", F.col("id").alias("a"))
+    pairs = few.join(few.toDF("bucket", "other_class", "b"), "bucket").where("a < b and class_id != other_class")
     many = members.where((F.col("n") > SMALL_BUCKET) & (F.col("id") != F.col("pivot")))
     return pairs.select("a", "b").unionByName(many.select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b"))).distinct()
 
@@ -196,7 +197,7 @@ def _still_open(members: DataFrame, known: DataFrame, classes: DataFrame, reach:
     bucket, band, id, class_id, d, whether the member is outside the pivot's class, and how many are.
     """
     large = members.where(F.col("n") > SMALL_BUCKET)
-    far = large.select("*", F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).join(known, ["a", "b"], "left").select(
+    far = large.drop("class_id").select("*", F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).join(known, ["a", "b"], "left").select(
         "bucket", "band", "id", F.when(F.col("id") == F.col("pivot"), 0.0).otherwise(1 - F.coalesce("similarity", F.lit(0.0))).alias("d"))
     placed = far.join(classes.withColumnRenamed("doc_id", "id"), "id", "left").withColumn("class_id", F.coalesce("class_id", "id"))
     by_class = placed.groupBy("bucket", "class_id").agg(F.min("d").alias("d"), F.count("*").alias("n"))
@@ -221,10 +222,10 @@ def _open_pairs(still_open: DataFrame, copies: DataFrame, reach: float) -> DataF
 
 def _split(still_open: DataFrame, copies: DataFrame) -> DataFrame:
     """Where many are outside: members by each further band that they share."""
-    many = still_open.where(F.col("n_outside") > OPEN_MEMBERS).select("bucket", "band", "id").where(F.col("band") < BANDS - 1)
+    many = still_open.where(F.col("n_outside") > OPEN_MEMBERS).select("bucket", "band", "id", "class_id").where(F.col("band") < BANDS - 1)
     further = copies.select("id", "bands").join(many, "id").select(
-        "id", "band", "bucket", F.posexplode(F.slice("bands", F.col("band") + 2, F.lit(BANDS))).alias("step", "key"))
-    return further.select("id", (F.col("band") + F.col("step") + 1).alias("band"), F.xxhash64("bucket", "key").alias("bucket"))
+        "id", "class_id", "band", "bucket", F.posexplode(F.slice("bands", F.col("band") + 2, F.lit(BANDS))).alias("step", "key"))
+    return further.select("id", "class_id", (F.col("band") + F.col("step") + 1).alias("band"), F.xxhash64("bucket", "key").alias("bucket"))
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -240,7 +241,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     copies = materialize(signed.groupBy("high", "low", "n_words", "bands").agg(
         F.min("doc_id").alias("id"), F.count("*").alias("n_copies")), "distinct-texts")
 
-    members = _with_pivots(copies.where("n_words > 0").select("id", F.posexplode("bands").alias("band", "bucket")))
+    members = _with_pivots(copies.where("n_words > 0").select("id", F.col("id").alias("class_id"), F.posexplode("bands").alias("band", "bucket")))
     ids = members.select(F.col("id").alias("doc_id")).distinct()
     texts = materialize(docs.select("doc_id", "text").join(ids, "doc_id").dropDuplicates(["doc_id"]), "candidate-texts")
     known = materialize(similarities(_candidates(members), texts), "similarities")
