@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from orderlens.llm.arrow_text import mix
 from orderlens.llm.common import uniform
-from orderlens.session import ship_package
+from orderlens.session import materialize, ship_package
 
 DIMENSIONS = 1024
 #: Texts of each language that its profile is learned from, about; the rest of the labelled texts isn't needed.
@@ -98,7 +98,7 @@ def learn_profiles(labelled: DataFrame, max_texts: int = MAX_TEXTS) -> dict[str,
     """
     ship_package(labelled.sparkSession)
     rows = labelled.select("doc_id", "text", "lang").where("lang is not null")
-    share = rows.groupBy("lang").agg((F.lit(float(max_texts)) / F.count("*")).alias("share"))
+    share = materialize(rows.groupBy("lang").agg((F.lit(float(max_texts)) / F.count("*")).alias("share")), "language-shares")
     sample = rows.join(share, "lang").where(uniform(11, F.col("doc_id")) < F.col("share"))
     sums = sample.select("lang", "text").mapInArrow(_sums, "lang string, place long, value double")
     found = sums.groupBy("lang", "place").agg(F.sum("value").alias("value")).toPandas().sort_values(["lang", "place"])
