@@ -3,6 +3,8 @@
     python -m orderlens list
     python -m orderlens run etl_daily_refresh --tables /data/extract --out /data/warehouse
     python -m orderlens run regional_performance --tables /data/warehouse --save /data/reports/regional
+    python -m orderlens run load_csv_extract --tables /data/delivered/orders.csv --out /data/extract
+    python -m orderlens run top_customers_churn --tables /data/warehouse --set as_of=2019-01-01 --show 10
     python -m orderlens run rfm_summary --tables /data/extract --show 20
 
 Submit it with spark-submit on a cluster (the master comes from spark-submit).
@@ -41,6 +43,8 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("job")
     run.add_argument("--tables", required=True, help="table folder with <table>.parquet datasets")
     run.add_argument("--out", help="output folder for jobs that write tables")
+    run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE",
+                     help="a further parameter of the job, such as as_of=2019-01-01")
     run.add_argument("--save", help="write the job's result table (Parquet) here")
     run.add_argument("--show", type=int, default=0, help="print this many result rows")
     args = parser.parse_args(argv)
@@ -60,6 +64,10 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(f"orderlens-{args.job}")
     fn = jobs[args.job]
     kwargs = {"out": args.out} if args.out and "out" in inspect.signature(fn).parameters else {}
+    for name, value in (pair.split("=", 1) for pair in args.set):
+        if name not in inspect.signature(fn).parameters:
+            parser.error(f"{args.job} has no parameter {name!r}")
+        kwargs[name] = int(value) if value.isdigit() else value
     result = fn(spark, args.tables, **kwargs)
     if args.save:
         publish_table(result, args.save)

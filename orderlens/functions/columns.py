@@ -42,7 +42,8 @@ def title_case(c: str | Column) -> Column:
 
 def day_first_date(c: str | Column) -> Column:
     """Parse day-first text to a date; NULL when it is not a real calendar day."""
-    return F.try_to_date(col_of(c), DAY_FIRST_PATTERN)
+    plain = F.when(col_of(c).rlike(r"^[0-9]{1,2}/[0-9]{1,2}/"), col_of(c))  # the parser takes more leading zeros
+    return F.try_to_date(plain, DAY_FIRST_PATTERN)
 
 
 def postal_or_default(c: str | Column, default: str = DEFAULT_POSTAL_CODE) -> Column:

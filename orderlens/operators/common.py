@@ -20,6 +20,14 @@ def with_scalars(df: DataFrame, one_row: DataFrame, how: str = "inner") -> DataF
     return left.join(right, _KEY, how).drop(_KEY)
 
 
+def join_null_safe(left: DataFrame, right: DataFrame, on, how: str = "inner") -> DataFrame:
+    """Join on equally named columns where NULL matches NULL; the key columns come from the left."""
+    keys = {c: f"__right_{c}" for c in on}
+    right = right.withColumnsRenamed(keys)
+    match = [left[c].eqNullSafe(right[r]) for c, r in keys.items()]
+    return left.join(right, match, how).drop(*keys.values())
+
+
 def share_window() -> Window:
     """Window over the whole frame, for shares of small aggregated tables only."""
     return Window.partitionBy()

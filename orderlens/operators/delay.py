@@ -26,18 +26,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.operators.cleanse import with_delivery
+from orderlens.operators.common import join_null_safe
 from orderlens.operators.ranking import SortedKeys, key_greater
-from orderlens.session import cut_lineage
+from orderlens.session import cut_lineage, materialize
 
 CODED = ["category", "sub_category", "segment", "ship_mode", "region"]
 FEATURES = ["category", "sub_category", "segment", "ship_mode", "region", "order_month", "order_quarter"]
 FEATURE_COLS = [f"{c}_code" for c in CODED] + ["order_month", "order_quarter"]
 LABEL = "is_delayed"
 
-# Largest number of distinct values a coded column may have; the code table
-# is shipped to every task as a literal map, so its size must stay bounded.
-MAX_CODES = 10000
-
 LOGISTIC = "logistic_regression"
 BOOSTED = "gradient_boosting"
 
@@ -53,35 +50,21 @@ def model_rows(lines: DataFrame) -> DataFrame:
     )
 
 
-def code_tables(rows: DataFrame, cols=CODED) -> dict[str, list[str]]:
-    """Sorted distinct non-null values per coded column (code = index; NULL = len).
+def code_table(rows: DataFrame, c: str) -> DataFrame:
+    """Ordered integer code of each value of a column: the number of distinct smaller values; NULL comes last.
 
-    A sketch pass first bounds each column's cardinality, so the exact value
-    sets gathered by the second pass are known to be small.
+    One row for each value, written so that the planner knows its size before it joins.
     """
-    sizes = rows.agg(*[F.approx_count_distinct(c).alias(c) for c in cols]).collect()[0]
-    for c in cols:
-        if sizes[c] > MAX_CODES:
-            raise ValueError(f"{c} has about {sizes[c]} distinct values; it cannot be coded as ordered numbers")
-    sets = rows.agg(*[F.collect_set(c).alias(c) for c in cols]).collect()[0]
-    return {c: sorted(sets[c]) for c in cols}
-
-
-def code_column(c: str, values: list[str]) -> Column:
-    """Ordered integer code: the number of distinct smaller values; NULL gets the highest code."""
-    if not values:
-        return F.lit(0)
-    pairs = []
-    for i, v in enumerate(values):
-        pairs += [F.lit(v), F.lit(i)]
-    lookup = F.create_map(*pairs)
-    return F.coalesce(F.element_at(lookup, F.col(c)), F.lit(len(values))).cast("int")
-
-
-def encode(rows: DataFrame, tables: dict[str, list[str]] | None = None) -> DataFrame:
+    order = Window.orderBy(F.asc_nulls_last(c))
+    values = rows.select(c).unionByName(rows.sparkSession.createDataFrame([(None,)], f"{c} string")).distinct()
+    return materialize(values.select(c, (F.row_number().over(order) - 1).cast("int").alias(f"{c}_code")), f"codes-{c}")
+
+
+def encode(rows: DataFrame) -> DataFrame:
     """Add ``<col>_code`` for the coded columns (codes fitted on all model rows)."""
-    tables = tables or code_tables(rows)
-    return rows.withColumns({f"{c}_code": code_column(c, tables[c]) for c in CODED})
+    for c in CODED:
+        rows = join_null_safe(rows, code_table(rows, c), [c], "left")
+    return rows
 
 
 def _hash_key(seed: int) -> Column:
@@ -133,7 +116,7 @@ def collapse(rows: DataFrame, feature_cols=FEATURE_COLS, partitions: int = 4) ->
     """Distinct (features, label) with the line count as ``weight``: the training set of a weighted fit."""
     agg = rows.groupBy(*feature_cols, LABEL).agg(F.count(F.lit(1)).cast("double").alias("weight"))
     vec = VectorAssembler(inputCols=list(feature_cols), outputCol="features").transform(agg)
-    return vec.select("features", F.col(LABEL).cast("double").alias("label"), "weight").coalesce(partitions)
+    return vec.select("features", F.col(LABEL).cast("double").alias("label"), "weight").repartition(partitions)
 
 
 def balance_weights(train: DataFrame) -> DataFrame:
@@ -159,17 +142,19 @@ def fit_logistic(train: DataFrame, c: float = 1.0, max_iter: int = 500):
 
 
 def fit_gbt(train: DataFrame, n_trees: int = 200, depth: int = 4, rate: float = 0.05, seed: int = 42,
-            max_bins: int = 64):
+            min_bins: int = 64):
     """Gradient-boosted trees on ordered numeric codes, no class weights (line counts as weights).
 
     The collapsed training set is small, so one partition avoids per-task
     overhead in each of the many boosting jobs; the boosting state is
     checkpointed every 50 rounds so a lost executor never replays them all.
+    There is a bin for every code, so no split point is lost.
     """
-    data = cut_lineage(train.coalesce(1))
+    data = cut_lineage(train.repartition(1))
+    largest = data.agg(F.max(F.array_max(vector_to_array("features")))).first()[0] or 0
     gbt = GBTClassifier(
         featuresCol="features", labelCol="label", weightCol="weight", maxIter=n_trees, maxDepth=depth,
-        stepSize=rate, seed=seed, maxBins=max_bins, subsamplingRate=1.0, cacheNodeIds=False,
+        stepSize=rate, seed=seed, maxBins=max(min_bins, int(largest) + 2), subsamplingRate=1.0, cacheNodeIds=False,
         checkpointInterval=50,
     )
     return gbt.fit(data)
@@ -296,6 +281,19 @@ def logistic_coefficients(model, spark, names=FEATURES) -> DataFrame:
     return spark.createDataFrame(rows, "feature string, coefficient double")
 
 
+def with_delay_probability(lines: DataFrame) -> DataFrame:
+    """Add ``delay_probability`` to enriched lines; all other columns stay as they are.
+
+    The model is fitted on the distinct (predictors, label) rows of lines with a known delivery,
+    weighted by their number of lines.
+    """
+    month = F.col("order_month").cast("double")
+    known = lines.where("delivery_days is not null").groupBy("ship_mode", "region", "category", month.alias("order_month"), LABEL)
+    model = risk_pipeline().fit(cut_lineage(known.agg(F.count(F.lit(1)).cast("double").alias("weight")).repartition(4)))
+    scored = model.transform(lines.withColumn("_month", F.col("order_month")).withColumn("order_month", month))
+    return scored.withColumn("order_month", F.col("_month")).select(*lines.columns, vector_to_array("_probability")[1].alias("delay_probability"))
+
+
 def risk_pipeline(max_iter: int = 200, reg: float = 1e-4) -> Pipeline:
     """Logistic delay model on one-hot ship mode, region and category plus the order month."""
     cats = ["ship_mode", "region", "category"]

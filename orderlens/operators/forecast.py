@@ -34,6 +34,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from orderlens.operators.common import join_null_safe
 from orderlens.session import ship_package
 
 YEARLY_PERIOD = 365.25
@@ -44,6 +45,8 @@ CHANGEPOINT_PRIOR = 0.1
 TREND_PRIOR_SD = 5.0
 SEASON_PRIOR_SD = 10.0
 NOISE_PRIOR_SD = 0.5
+# Smallest noise sd of a fit, as a share of the series maximum.
+NOISE_FLOOR = 1e-4
 INTERVAL_WIDTH = 0.8
 HOLDOUT = 4
 HORIZON = 10
@@ -162,7 +165,7 @@ def fit_map(ds: np.ndarray, y: np.ndarray, rounds: int = 100) -> dict:
         theta = _penalised_least_squares(g, xty / sigma**2, l1, theta)
         rss = float(np.sum((yy - x @ theta) ** 2))
         # d/dsigma [n log sigma + rss / (2 sigma^2) + a sigma^2 / 2] = 0
-        new_sigma = max(math.sqrt((-n + math.sqrt(n * n + 4.0 * a * rss)) / (2.0 * a)), 1e-4)
+        new_sigma = max(math.sqrt((-n + math.sqrt(n * n + 4.0 * a * rss)) / (2.0 * a)), NOISE_FLOOR)
         if abs(new_sigma - sigma) < 1e-10 * max(1.0, sigma):
             sigma = new_sigma
             break
@@ -219,6 +222,11 @@ def fit_models(train: DataFrame, keys=()) -> DataFrame:
     return data.groupBy(*key_list).applyInPandas(fit_group, schema)
 
 
+def exact_fits(models: DataFrame, keys=()) -> DataFrame:
+    """Series whose curve passes through every point; their noise, and so their interval, says nothing."""
+    return models.where(F.col("sigma") <= NOISE_FLOOR).select(*keys, "n_train")
+
+
 def skipped_series(train: DataFrame, keys=(), min_months: int = 2) -> DataFrame:
     """Series with too few training months to fit."""
     counts = train.groupBy(*keys).agg(F.count(F.lit(1)).cast("long").alias("train_months"))
@@ -246,7 +254,7 @@ def predict(models: DataFrame, dates: DataFrame, keys=(), interval_width: float
     Pure column expressions: the coefficient row is joined to its dates and
     evaluated with ``aggregate`` over the changepoint and Fourier arrays.
     """
-    j = dates.join(models, list(keys), "inner")
+    j = join_null_safe(dates, models, keys)
     t = F.datediff("ds", "t0") / F.col("span_days")
     cps = F.arrays_zip(F.col("delta").alias("d"), F.col("changepoints").alias("c"))
     kinks = F.aggregate(cps, F.lit(0.0), lambda acc, x: acc + x["d"] * F.greatest(F.lit(0.0), t - x["c"]))
@@ -306,7 +314,7 @@ def forecast(series: DataFrame, keys=(), holdout: int = HOLDOUT, periods: int =
 def accuracy(fc: DataFrame, series: DataFrame, keys=(), holdout: int = HOLDOUT) -> DataFrame:
     """Holdout MAPE (months with y != 0) and MAE (all holdout months) per key."""
     held = split_holdout(series, keys, holdout).filter("is_holdout")
-    j = held.join(fc, [*keys, "ds"], "inner")
+    j = join_null_safe(held, fc, [*keys, "ds"])
     err = F.abs(F.col("y").cast("double") - F.col("yhat"))
     nonzero = F.col("y") != 0
     agg = j.groupBy(*keys).agg(
@@ -320,7 +328,7 @@ def accuracy(fc: DataFrame, series: DataFrame, keys=(), holdout: int = HOLDOUT)
 def forward(fc: DataFrame, series: DataFrame, keys=(), n: int = 6) -> DataFrame:
     """The first n forecast months after each series' last actual month, rounded to whole numbers."""
     last = series.groupBy(*keys).agg(F.max("ds").alias("_last"))
-    ahead = fc.join(last, list(keys), "inner").filter(F.col("ds") > F.col("_last"))
+    ahead = join_null_safe(fc, last, keys).filter(F.col("ds") > F.col("_last"))
     w = Window.partitionBy(*keys).orderBy("ds")
     first = ahead.withColumn("_i", F.row_number().over(w)).filter(F.col("_i") <= n)
     return first.select(
@@ -335,7 +343,7 @@ def forward(fc: DataFrame, series: DataFrame, keys=(), n: int = 6) -> DataFrame:
 def actual_vs_forecast(fc: DataFrame, series: DataFrame, keys=()) -> DataFrame:
     """Actual monthly sales beside forecast values, labelled history or future."""
     last = series.groupBy(*keys).agg(F.max("ds").alias("_last"))
-    j = fc.join(series, [*keys, "ds"], "left")
-    j = j.join(last, list(keys), "inner")
+    j = join_null_safe(fc, series, [*keys, "ds"], "left")
+    j = join_null_safe(j, last, keys)
     period = F.when(F.col("ds") <= F.col("_last"), "history").otherwise("future")
     return j.select(*keys, "ds", "y", "yhat", "yhat_lower", "yhat_upper", period.alias("period"))

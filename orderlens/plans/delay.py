@@ -14,10 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.operators import delay as dm
-from orderlens.operators.cleanse import enrich
 from orderlens.plans.layers import clean_extract, extract_version
 from orderlens.plans.sqltext import with_clean
-from orderlens.plans.warehouse import output_folder
+from orderlens.plans.warehouse import etl_daily_refresh, output_folder
 from orderlens.session import cut_lineage
 from orderlens.sources.sinks import export_csv, publish_table
 from orderlens.sources.tables import read_table, table_path
@@ -37,8 +36,7 @@ class DelayStudy:
         self.spark = spark
         self.base = base
         rows = cut_lineage(dm.model_rows(clean_extract(spark, base)))
-        self.tables = dm.code_tables(rows)
-        encoded = dm.encode(rows, self.tables)
+        encoded = dm.encode(rows)
         self.rows = cut_lineage(dm.stratified_split(encoded, TEST_SIZE, SEED, FOLDS))
         self._models: dict[str, object] = {}
 
@@ -181,24 +179,12 @@ def delay_model_evaluation(spark: SparkSession, base: str, out: str | None = Non
 
 
 def delay_risk_scoring_etl(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Fit the ETL's logistic delay model and append ``delay_probability`` to every enriched line.
+    """Refresh the warehouse's enriched lines with a ``delay_probability`` from the logistic delay model.
 
-    The model is fitted on collapsed (predictors, label) rows with line
-    counts as weights, then applied to every line; the scored table replaces
-    ``order_lines`` in ``out``.
+    It is the daily refresh with its delay-risk option, so all other columns are those of a plain refresh.
     """
     out = output_folder(spark, base, out)
-    lines = cut_lineage(enrich(clean_extract(spark, base)))
-    predictors = ["ship_mode", "region", "category", "order_month"]
-    known = lines.filter(F.col("delivery_days").isNotNull())
-    train = known.groupBy(*predictors, "is_delayed").agg(F.count(F.lit(1)).cast("double").alias("weight"))
-    train = train.withColumn("order_month", F.col("order_month").cast("double")).coalesce(4)
-    model = dm.risk_pipeline().fit(cut_lineage(train))
-    scored = model.transform(lines.withColumn("order_month", F.col("order_month").cast("double")))
-    scored = scored.withColumn("delay_probability", dm.vector_to_array("_probability")[1])
-    scored = scored.withColumn("order_month", F.col("order_month").cast("int"))
-    keep = [c for c in lines.columns] + ["delay_probability"]
-    publish_table(scored.select(*keep), table_path(out, "order_lines"), partition_by=["order_year"])
+    etl_daily_refresh(spark, base, out, delay_risk=True)
     written = read_table(spark, out, "order_lines")
     return written.select(
         "row_id", "ship_mode", "region", "category", F.col("order_month").cast("int"),

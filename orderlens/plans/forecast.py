@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.operators import forecast as fc
+from orderlens.operators.common import join_null_safe
 from orderlens.plans.layers import clean_extract, extract_version
 from orderlens.plans.sqltext import with_clean
 from orderlens.plans.warehouse import output_folder
@@ -112,17 +113,18 @@ def keyed_sales_forecast(spark: SparkSession, base: str, out: str | None = None)
     """A separate model per (line region, category) series, fitted in parallel.
 
     Series skipped for too few training months and per-series holdout MAPE
-    and MAE are written to ``out``.
+    and MAE are written to ``out``, with the series too short to judge their noise.
     """
     out = output_folder(spark, base, out)
     keys = list(SERIES_KEYS)
     series = cut_lineage(_series(spark, base, keys))
-    rows, _ = fc.forecast(series, keys)
+    rows, models = fc.forecast(series, keys)
     rows = cut_lineage(rows)
     train = fc.split_holdout(series, keys).filter(~F.col("is_holdout"))
     publish_table(fc.skipped_series(train, keys), table_path(out, "forecast_skipped"))
     publish_table(fc.accuracy(rows, series, keys), table_path(out, "forecast_accuracy_by_series"))
-    j = rows.join(series, [*keys, "ds"], "left")
+    publish_table(fc.exact_fits(models, keys), table_path(out, "forecast_exact_fits"))
+    j = join_null_safe(rows, series, [*keys, "ds"], "left")
     return j.select(*keys, "ds", "y", "yhat", "yhat_lower", "yhat_upper")
 
 

@@ -3,8 +3,8 @@
 Many jobs start from the same clean lines.  The cleansing (trim, parse,
 validate, one line per row_id) involves a shuffle over the whole extract,
 so it is materialised once per application and extract version in the
-shared checkpoint folder and reused by every job, the way a warehouse keeps
-a cleansed table that reports read.  The extract version is the list of its
+shared work folder as Parquet and reused by every job, the way a warehouse keeps
+a cleansed table that reports read; each job scans only the columns that it needs.  The extract version is the list of its
 files with sizes and modification times, so a changed or grown extract is
 cleansed again.
 """
@@ -16,7 +16,7 @@ import threading
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators.cleanse import clean_lines
-from orderlens.session import cut_lineage
+from orderlens.session import materialize
 from orderlens.sources.tables import read_extract, table_path
 
 _LOCK = threading.Lock()
@@ -41,5 +41,5 @@ def clean_extract(spark: SparkSession, base: str) -> DataFrame:
     key = (spark.sparkContext.applicationId, base.rstrip("/"), extract_version(spark, base))
     with _LOCK:
         if key not in _CLEAN:
-            _CLEAN[key] = cut_lineage(clean_lines(read_extract(spark, base)))
+            _CLEAN[key] = materialize(clean_lines(read_extract(spark, base)), "clean-lines")
         return _CLEAN[key]

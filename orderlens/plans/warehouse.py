@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from orderlens.operators import warehouse as wh
 from orderlens.operators.cleanse import enrich, ingest_report, quarantine, with_postal_default
+from orderlens.operators.delay import with_delay_probability
 from orderlens.operators.quality import (
     build_order_headers as _order_headers,
     customer_attribute_conflicts as _customer_conflicts,
@@ -33,7 +34,7 @@ from orderlens.sources.sinks import (
     read_jdbc_count,
     write_jdbc_table,
 )
-from orderlens.sources.tables import read_extract, read_table, table_path
+from orderlens.sources.tables import read_extract, read_orders_csv, read_table, table_path
 
 # Embedded in-memory database used when no JDBC target is given.
 DEFAULT_JDBC_URL = "jdbc:derby:memory:orderlens;create=true"
@@ -78,17 +79,30 @@ FROM clean_lines
 """)
 
 
-def etl_daily_refresh(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+def load_csv_extract(spark: SparkSession, base: str, out: str) -> DataFrame:
+    """Load the delivered CSV file (or folder of files) ``base`` as the table ``order_extract`` of the folder ``out``.
+
+    All other jobs read that table.  The number of loaded rows is printed.
+    """
+    publish_table(read_orders_csv(spark, base), table_path(out, "order_extract"))
+    loaded = read_extract(spark, out)
+    print(f"order_extract: {loaded.count()} rows loaded")
+    return loaded
+
+
+def etl_daily_refresh(spark: SparkSession, base: str, out: str | None = None, delay_risk: bool = False) -> DataFrame:
     """Full refresh: cleanse, enrich, and replace order_lines, kpi_regional, kpi_category
     (Parquet and CSV) and the quarantine.  Returns the enriched lines as written.
 
-    The enriched lines are checkpointed once and feed all outputs, so the
-    extract is scanned and deduplicated a single time; a rerun after a stop
-    rewrites the same outputs.
+    The written lines feed the marts and exports, so the extract is deduplicated once; a rerun after a stop
+    rewrites the same outputs.  With ``delay_risk``, order_lines also has each line's
+    probability of a late delivery.
     """
     out = output_folder(spark, base, out)
     raw = read_extract(spark, base)
-    enriched = cut_lineage(enrich(with_postal_default(clean_extract(spark, base))))
+    enriched = enrich(with_postal_default(clean_extract(spark, base)))
+    if delay_risk:
+        enriched = with_delay_probability(enriched)
     publish_table(quarantine(raw), table_path(out, "quarantine"))
     publish_table(enriched, table_path(out, "order_lines"), partition_by=["order_year"])
     lines = read_table(spark, out, "order_lines").select(*enriched.columns)

@@ -19,6 +19,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches a path with wildcards."""
+    fs, p = _fs(spark, pattern)
+    return bool(fs.globStatus(p))
+
+
 def publish(spark: SparkSession, target: str, write) -> str:
     """Replace the dataset at ``target`` in one step.
 
@@ -100,7 +106,7 @@ def read_csv_export(spark: SparkSession, path: str, schema) -> DataFrame:
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("nullValue", "")
+        .option("nullValue", "\0")  # stands for an empty field without quotes; quoted, it is empty text
         .option("emptyValue", "")
         .option("multiLine", True)
         .csv(path)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from orderlens.schema import CSV_HEADERS, EXTRACT_COLUMNS, EXTRACT_SCHEMA
 
@@ -33,26 +34,23 @@ def read_extract(spark: SparkSession, base: str) -> DataFrame:
     return raw.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in EXTRACT_SCHEMA.fields])
 
 
-def read_orders_csv(spark: SparkSession, path: str, fail_fast: bool = True) -> DataFrame:
-    """Read the raw order-line CSV (one header row, optional double quotes, UTF-8).
+def read_orders_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read delivered order lines: UTF-8 CSV with a header, double quotes, inner quotes doubled.
 
-    The schema is fixed, never inferred.  Empty fields arrive as NULL.  With
-    ``fail_fast`` a malformed row fails the read; to make that check complete
-    the caller should materialise all 18 columns (column pruning skips the
-    parse of columns no one reads).
+    Fields are matched by their header name, in any order.  A missing, repeated or unknown name
+    fails here; a record with a wrong number of fields or an unreadable number fails when it is
+    read.  Empty fields and empty text become NULL; all else stays as delivered.
     """
-    reader = (
-        spark.read.schema(EXTRACT_SCHEMA)
-        .option("header", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("encoding", "UTF-8")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("mode", "FAILFAST" if fail_fast else "PERMISSIVE")
-        .option("enforceSchema", True)
-    )
-    return reader.csv(path).toDF(*EXTRACT_COLUMNS)
+    options = {"quote": '"', "escape": '"', "encoding": "UTF-8", "multiLine": True, "mode": "FAILFAST",
+               "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    first = spark.read.options(**options).csv(path).first()
+    header = [] if first is None else [str(name).removeprefix("\ufeff") for name in first]
+    if sorted(header) != sorted(CSV_HEADERS):
+        raise ValueError(f"unexpected header: {header}; expected {CSV_HEADERS}")
+    field = {name: EXTRACT_SCHEMA[column] for name, column in zip(CSV_HEADERS, EXTRACT_COLUMNS)}
+    schema = StructType([StructField(name, field[name].dataType) for name in header])
+    rows = spark.read.schema(schema).options(header=True, enforceSchema=False, **options).csv(path)  # checks every file's header
+    return rows.select([F.col(name).alias(field[name].name) for name in CSV_HEADERS])
 
 
 def read_star(spark: SparkSession, base: str) -> dict[str, DataFrame]:

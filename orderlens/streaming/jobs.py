@@ -16,6 +16,7 @@ from orderlens.plans.sqltext import with_clean
 from orderlens.session import work_dir
 from orderlens.sources.sinks import path_exists
 from orderlens.streaming.line_store import (
+    CHANGES,
     LineStore,
     daily_from_changes,
     delayed_from_changes,
@@ -50,11 +51,7 @@ def _maintained(spark: SparkSession, table: str, store: LineStore, build) -> Dat
         return spark.read.parquet(table)
     changes = store.read_changes(spark)
     if changes is None:
-        from orderlens.schema import CLEAN_SCHEMA
-
-        schema = (CLEAN_SCHEMA.simpleString()[len("struct<"):-1].replace(":", " ")
-                  + ",sign int,batch_id long,order_year int,order_quarter string,delivery_days int,is_delayed int")
-        return build(spark.createDataFrame([], schema))
+        return build(spark.createDataFrame([], CHANGES))
     return build(changes)
 
 

@@ -30,8 +30,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.operators.cleanse import REASONS, normalised_exprs
-from orderlens.schema import EXTRACT_COLUMNS, EXTRACT_SCHEMA
-from orderlens.sources.sinks import path_exists, publish_table
+from orderlens.schema import CLEAN_SCHEMA, EXTRACT_COLUMNS, EXTRACT_SCHEMA
+from orderlens.sources.sinks import any_match, path_exists, publish_table
 
 VERSION_COLUMNS = [c for c in EXTRACT_COLUMNS if c != "row_id"]
 DUPLICATE = "duplicate row_id"
@@ -135,6 +135,11 @@ def daily_from_changes(changes: DataFrame) -> DataFrame:
     )
 
 
+# Signed line versions; a batch without valid lines leaves a changelog that has no file to tell.
+CHANGES = (CLEAN_SCHEMA.simpleString()[len("struct<"):-1].replace(":", " ")
+           + ", sign int, delivery_days int, is_delayed int, order_year int, order_quarter string, batch_id long")
+
+
 class LineStore:
     """Folders of one streaming line store: checkpoint, changelog, quarantine and marts."""
 
@@ -148,9 +153,9 @@ class LineStore:
         self.delayed = f"{self.root}/delayed_lines"
 
     def read_changes(self, spark: SparkSession) -> DataFrame | None:
-        if not path_exists(spark, self.changelog):
+        if not any_match(spark, f"{self.changelog}/order_year=*"):  # nothing valid so far
             return None
-        return spark.read.parquet(self.changelog)
+        return spark.read.schema(CHANGES).parquet(self.changelog)
 
     def _refresh(self, spark: SparkSession, target: str, touched: list[tuple], build, keys: list[str]) -> None:
         """Re-aggregate only the touched (year, quarter) partitions and replace the mart."""
@@ -189,6 +194,7 @@ class LineStore:
     def handle_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.persist()
+        joined: list[DataFrame] = []
         try:
             version = [F.col(c).asc_nulls_first() for c in VERSION_COLUMNS]
             # Identical copies collapse map-side first, so a hot row_id costs one row per task.
@@ -212,7 +218,8 @@ class LineStore:
             else:
                 b = best.select(*[F.col(c).alias(f"b_{c}") for c in EXTRACT_COLUMNS])
                 p = current.select(*[F.col(c).alias(f"p_{c}") for c in EXTRACT_COLUMNS])
-                j = b.join(p, b["b_row_id"] == p["p_row_id"], "left").cache()
+                j = b.join(p, b["b_row_id"] == p["p_row_id"], "left").persist()
+                joined.append(j)
                 b_key = F.struct(*[F.col(f"b_{c}") for c in VERSION_COLUMNS])
                 p_key = F.struct(*[F.col(f"p_{c}") for c in VERSION_COLUMNS])
                 new = F.col("p_row_id").isNull()
@@ -248,7 +255,8 @@ class LineStore:
             self._refresh(spark, self.daily, touched, daily_from_changes, ["order_date"])
             self._refresh(spark, self.delayed, touched, delayed_from_changes, ["order_date"])
         finally:
-            batch.unpersist()
+            for df in [batch, *joined]:
+                df.unpersist()
 
     def run(self, spark: SparkSession, source: str, max_files_per_trigger: int | None = None,
             until_caught_up: bool = True):
