@@ -13,8 +13,9 @@ from orderlens.llm import exact_dedup, jobs, language, mixing, near_dedup, packi
 from orderlens.session import materialize
 from orderlens.sources.tables import read_table
 
-#: A text whose closest language profile is less alike than this is in no known language.
-MIN_SCORE = 0.2
+#: A text whose closest language profile is less alike than this is in no known language. Unrelated
+#: vectors reach about 0.03 by chance; very short texts in a known language can be as low as 0.06.
+MIN_SCORE = 0.05
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
