@@ -6,8 +6,9 @@ component with a probability equal to their weighted Jaccard similarity. Texts t
 band of components are compared; a link is kept if the bags overlap enough. Linked texts form classes.
 
 No bucket's members are all paired, however large it is. Small buckets are; in a large one, each
-member is compared with one pivot. Members that may still have an unseen link to another class are
-then split by a further band, and so on, so that no candidate is given up.
+member is compared with one pivot. How far it is from the pivot, and how many of its shingles no other
+text has, bound its similarity to the rest. Members that may still have an unseen link to another class
+are then split by a further band, and so on, so that no candidate is given up.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm.arrow_text import by_text, chunks, mix, shingle_hashes, word_hashes, word_spans
@@ -31,6 +32,8 @@ BANDS, ROWS = 16, 4
 SMALL_BUCKET = 16
 #: Up to this many texts outside the pivot's class are then compared with the others; more are split.
 OPEN_MEMBERS = 32
+#: Words whose shingles one task looks at to find those that occur in one text only.
+PART_WORDS = 500_000
 
 
 def _draw(seed: np.ndarray, turn: int) -> tuple[np.ndarray, np.ndarray]:
@@ -166,58 +169,127 @@ def components(links: DataFrame) -> DataFrame:
         before = after
 
 
-def _with_pivots(members: DataFrame) -> DataFrame:
-    """Members (id, class_id, band, bucket) of buckets with two classes or more, with the bucket's size and pivot.
+def _shingle_owners(n_parts: int):
+    """Distinct shingles with the text and weight of each, dealt into parts by hash.
 
-    The pivot is the text whose buckets hold the most texts altogether: the centre of a cloud of
-    edited copies shares more bands with them than they share with each other.
+    A shingle that several texts of one run share is sent once, with weight 0, so a passage
+    that all texts hold doesn't pile up in its part.
     """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
+            for start, _, _, _, shingles, text in _bags(batch.column("text")):
+                hashes, text, counts = by_text(shingles, text)
+                order = np.lexsort((hashes, hashes % np.uint64(n_parts)))
+                hashes, owners, counts = hashes[order], ids[start + text[order]], counts[order]
+                begins = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1])[: len(hashes)])
+                alone = np.diff(np.append(begins, len(hashes))) == 1
+                hashes, owners, counts = hashes[begins], owners[begins], np.where(alone, counts[begins], 0)
+                parts, first = np.unique(hashes % np.uint64(n_parts), return_index=True)
+                ends = pa.array(np.append(first, len(hashes)), pa.int32())
+                lists = [pa.ListArray.from_arrays(ends, pa.array(x.astype(np.int64))) for x in (hashes.view(np.int64), owners, counts)]
+                yield pa.RecordBatch.from_arrays([pa.array(parts.astype(np.int64)), *lists], ["part", "hashes", "owners", "counts"])
+
+    return run
+
+
+def _own_in_part(table: pa.Table) -> pa.Table:
+    """For each text, the weight of the part's shingles that no other text has."""
+    hashes, owners, counts = (np.concatenate([c.flatten().to_numpy() for c in table.column(n).chunks]) for n in ("hashes", "owners", "counts"))
+    order = np.argsort(hashes, kind="stable")
+    edge = np.concatenate([[True], hashes[order][1:] != hashes[order][:-1], [True]])
+    alone = order[edge[:-1] & edge[1:]]
+    ids, at = np.unique(owners[alone], return_inverse=True)
+    return pa.table({"id": ids, "own": np.bincount(at, counts[alone], len(ids)).astype(np.int64)})
+
+
+def own_weights(texts: DataFrame) -> DataFrame:
+    """How much of each text (doc_id, text, n_words) no other of them has: id, own, common.
+
+    ``own`` is the weight of its shingles that occur in it alone, ``common`` that of the others.
+    """
+    ship_package(texts.sparkSession)
+    n_words = texts.agg(F.coalesce(F.sum("n_words"), F.lit(0))).first()[0]
+    owners = texts.select("doc_id", "text").mapInArrow(
+        _shingle_owners(1 + n_words // PART_WORDS), "part long, hashes array<long>, owners array<long>, counts array<long>")
+    own = owners.groupBy("part").applyInArrow(_own_in_part, "id long, own long").groupBy("id").agg(F.sum("own").alias("own"))
+    weight = F.greatest(F.col("n_words") - SHINGLE + 1, F.lit(1))
+    return texts.select(F.col("doc_id").alias("id"), weight.alias("weight")).join(own, "id", "left").select(
+        "id", F.coalesce("own", F.lit(0)).alias("own"), (F.col("weight") - F.coalesce("own", F.lit(0))).alias("common"))
+
+
+def _may_link(a: str, b: str, similarity: float) -> Column:
+    """Whether two texts can be similar enough, as they share at most what is common to several texts."""
+    own = F.col(f"{a}.own") + F.col(f"{b}.own")
+    common = F.col(f"{a}.common"), F.col(f"{b}.common")
+    return F.coalesce(similarity * (own + F.greatest(*common)) <= F.least(*common) + 1e-6, F.lit(True))
+
+
+def _shared_buckets(members: DataFrame) -> DataFrame:
+    """Members (id, class_id, band, bucket) of buckets with two classes or more, with the bucket's size ``n``."""
     sizes = members.groupBy("bucket").agg(
         F.count("*").alias("n"), F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("low < high").drop("low", "high")
-    shared = members.join(sizes, "bucket")
-    centre = shared.groupBy("id").agg(F.sum("n").alias("near"))
-    pivots = shared.join(centre, "id").groupBy("bucket").agg(F.max(F.struct("near", F.xxhash64("id"), "id"))["id"].alias("pivot"))
-    return materialize(shared.join(pivots, "bucket"), "bucket-members")
+    return members.join(sizes, "bucket")
+
+
+def _with_pivots(shared: DataFrame, weights: DataFrame) -> DataFrame:
+    """Add own and common weights, and each bucket's pivot: the text with the least of its own.
+
+    That is the centre of a cloud of edited copies, and the one closest to texts around a common passage.
+    """
+    weighed = shared.join(weights, "id", "left")
+    part = F.col("common") / (F.col("common") + F.col("own"))
+    pivots = weighed.groupBy("bucket").agg(F.max(F.struct(part.alias("part"), F.xxhash64("id"), "id"))["id"].alias("pivot"))
+    return materialize(weighed.join(pivots, "bucket"), "bucket-members")
 
 
-def _candidates(members: DataFrame) -> DataFrame:
+def _candidates(members: DataFrame, similarity: float) -> DataFrame:
     """All pairs of different classes in small buckets; in a larger one, each member with the pivot."""
-    few = members.where(F.col("n") <= SMALL_BUCKET).select("bucket", "class_id", F.col("id").alias("a"))
-    pairs = few.join(few.toDF("bucket", "other_class", "b"), "bucket").where("a < b and class_id != other_class")
+    few = members.where(F.col("n") <= SMALL_BUCKET)
+    a, b = few.alias("a"), few.alias("b")
+    other = (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.id") < F.col("b.id")) & (F.col("a.class_id") != F.col("b.class_id"))
+    pairs = a.join(b, other & _may_link("a", "b", similarity)).select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
     many = members.where((F.col("n") > SMALL_BUCKET) & (F.col("id") != F.col("pivot")))
-    return pairs.select("a", "b").unionByName(many.select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b"))).distinct()
+    return pairs.unionByName(many.select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b"))).distinct()
 
 
-def _still_open(members: DataFrame, known: DataFrame, classes: DataFrame, reach: float) -> DataFrame:
+def _still_open(members: DataFrame, known: DataFrame, classes: DataFrame, similarity: float) -> DataFrame:
     """Members of large buckets that may have a link to another class which no pivot showed.
 
-    1 - similarity is a metric, and ``reach`` the largest distance of a link. So a member at distance d
-    from the pivot can only be linked to members at d - reach to d + reach. If the nearest member
-    outside the pivot's class is at ``near``, members closer than near - reach are done. Returns
-    bucket, band, id, class_id, d, whether the member is outside the pivot's class, and how many are.
+    Two bounds tell which can't. 1 - similarity is a metric, and ``reach`` the largest distance of a
+    link: if the nearest member outside the pivot's class is at ``near``, members closer than near -
+    reach are done. And a member is done if its own shingles, with the fewest that a member of another
+    class has, are too many. Returns bucket, band, id, class_id, d (distance from the pivot), own, common,
+    whether the member is outside the pivot's class, and how many open ones are.
     """
+    reach = 1 - similarity
     large = members.where(F.col("n") > SMALL_BUCKET)
     far = large.drop("class_id").select("*", F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).join(known, ["a", "b"], "left").select(
-        "bucket", "band", "id", F.when(F.col("id") == F.col("pivot"), 0.0).otherwise(1 - F.coalesce("similarity", F.lit(0.0))).alias("d"))
+        "bucket", "band", "id", "own", "common", F.when(F.col("id") == F.col("pivot"), 0.0).otherwise(1 - F.coalesce("similarity", F.lit(0.0))).alias("d"))
     placed = far.join(classes.withColumnRenamed("doc_id", "id"), "id", "left").withColumn("class_id", F.coalesce("class_id", "id"))
-    by_class = placed.groupBy("bucket", "class_id").agg(F.min("d").alias("d"), F.count("*").alias("n"))
+    by_class = placed.groupBy("bucket", "class_id").agg(F.min("d").alias("d"), F.min("own").alias("own"))
     near = by_class.groupBy("bucket").agg(
         F.min(F.when(F.col("d") > 0, F.col("d"))).alias("near"), F.min(F.when(F.col("d") == 0, F.col("class_id"))).alias("main"),
-        F.sum(F.when(F.col("d") > 0, F.col("n"))).alias("n_outside")).where("near is not null")
-    return placed.join(near, "bucket").where(F.col("d") >= F.col("near") - reach).select(
-        "bucket", "band", "id", "class_id", "d", (F.col("class_id") != F.col("main")).alias("outside"), "n_outside")
+        F.min(F.struct("own", "class_id")).alias("least")).where("near is not null")
+    second = by_class.join(near, "bucket").where("class_id != least.class_id").groupBy("bucket").agg(F.min("own").alias("second"))
+    rival = F.when(F.col("class_id") == F.col("least.class_id"), F.col("second")).otherwise(F.col("least.own"))
+    may = (F.col("d") >= F.col("near") - reach) & (similarity * (F.col("own") + rival + F.col("common")) <= F.col("common") + 1e-6)
+    left = placed.join(near.join(second, "bucket"), "bucket").where(may).select(
+        "bucket", "band", "id", "class_id", "d", "own", "common", (F.col("class_id") != F.col("main")).alias("outside"))
+    left = materialize(left, "open-members")
+    return left.join(left.where("outside").groupBy("bucket").agg(F.count("*").alias("n_outside")), "bucket")
 
 
-def _open_pairs(still_open: DataFrame, copies: DataFrame, reach: float) -> DataFrame:
+def _open_pairs(still_open: DataFrame, copies: DataFrame, similarity: float) -> DataFrame:
     """Where few members are outside the pivot's class: each of them with all that it may be linked to.
 
     Two bands must agree, as they must where members are split; at similarity 0.8, 997 of 1,000 pairs do.
     """
     few = still_open.where(F.col("n_outside") <= OPEN_MEMBERS).join(copies.select("id", "bands"), "id")
     a, b = few.where("outside").alias("a"), few.alias("b")
-    may_link = (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.class_id") != F.col("b.class_id")) & (F.abs(F.col("a.d") - F.col("b.d")) <= reach)
-    may_link &= F.size(F.array_intersect("a.bands", "b.bands")) >= 2
-    return a.join(b, may_link).select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).distinct()
+    linked = (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.class_id") != F.col("b.class_id")) & (F.abs(F.col("a.d") - F.col("b.d")) <= 1 - similarity + 1e-9)
+    linked &= _may_link("a", "b", similarity) & (F.size(F.array_intersect("a.bands", "b.bands")) >= 2)
+    return a.join(b, linked).select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).distinct()
 
 
 def _split(still_open: DataFrame, copies: DataFrame) -> DataFrame:
@@ -241,14 +313,19 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     copies = materialize(signed.groupBy("high", "low", "n_words", "bands").agg(
         F.min("doc_id").alias("id"), F.count("*").alias("n_copies")), "distinct-texts")
 
-    members = _with_pivots(copies.where("n_words > 0").select("id", F.col("id").alias("class_id"), F.posexplode("bands").alias("band", "bucket")))
-    ids = members.select(F.col("id").alias("doc_id")).distinct()
+    shared = materialize(_shared_buckets(copies.where("n_words > 0").select(
+        "id", F.col("id").alias("class_id"), F.posexplode("bands").alias("band", "bucket"))), "shared-buckets")
+    ids = shared.groupBy(F.col("id").alias("doc_id")).agg(F.max("n").alias("n"))
     texts = materialize(docs.select("doc_id", "text").join(ids, "doc_id").dropDuplicates(["doc_id"]), "candidate-texts")
-    known = materialize(similarities(_candidates(members), texts), "similarities")
+    in_large = texts.where(F.col("n") > SMALL_BUCKET).join(copies.select(F.col("id").alias("doc_id"), "n_words"), "doc_id")
+    weights = materialize(own_weights(in_large), "own-weights")
+    texts = texts.drop("n")
+    members = _with_pivots(shared, weights)
+    known = materialize(similarities(_candidates(members, similarity), texts), "similarities")
     classes = components(known.where(F.col("similarity") >= similarity).select("a", "b"))
-    while not (still_open := materialize(_still_open(members, known, classes, 1 - similarity), "open-buckets")).isEmpty():
-        members = _with_pivots(_split(still_open, copies))
-        pairs = _open_pairs(still_open, copies, 1 - similarity).unionByName(_candidates(members)).distinct()
+    while not (still_open := materialize(_still_open(members, known, classes, similarity), "open-buckets")).isEmpty():
+        members = _with_pivots(_shared_buckets(_split(still_open, copies)), weights)
+        pairs = _open_pairs(still_open, copies, similarity).unionByName(_candidates(members, similarity)).distinct()
         found = materialize(similarities(pairs.join(known, ["a", "b"], "left_anti"), texts), "similarities")
         known = known.unionByName(found)
         linked = found.where(F.col("similarity") >= similarity).select("a", "b")

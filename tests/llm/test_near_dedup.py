@@ -78,3 +78,15 @@ def test_empty_table_and_repeated_rows(spark):
     docs = frame(spark, [(3, "same text"), (3, "same text")], "doc_id long, text string")
     assert [tuple(r) for r in near_dedup.near_duplicate_classes(docs).collect()] == [(3, 3, 2)] * 2
     assert near_dedup.near_duplicate_classes(docs.limit(0)).collect() == []
+
+
+def test_own_weights_match_brute_force(spark, monkeypatch):
+    """Whether texts meet in one run or in different tasks, and with shingles in many parts."""
+    monkeypatch.setattr(near_dedup, "PART_WORDS", 50)
+    texts = {i: prose(i // 3, 40 + i) + " again" * (i % 4 * 3) for i in range(12)} | {20: "one", 21: "two words"}
+    bags = {i: bag(t) for i, t in texts.items()}
+    own = {i: sum(n for s, n in b.items() if not any(s in c for j, c in bags.items() if j != i)) for i, b in bags.items()}
+    docs = frame(spark, [(i, t, len(t.split())) for i, t in texts.items()], "doc_id long, text string, n_words long")
+    for rows in (docs.coalesce(1), docs.repartition(5)):
+        got = {r.id: (r.own, r.common) for r in near_dedup.own_weights(rows).collect()}
+        assert got == {i: (own[i], sum(bags[i].values()) - own[i]) for i in texts}
