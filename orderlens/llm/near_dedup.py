@@ -30,8 +30,10 @@ SIMILARITY = 0.8
 BANDS, ROWS = 16, 4
 #: Buckets up to this many texts are paired in full; in larger ones, all are compared with a pivot first.
 SMALL_BUCKET = 16
-#: Up to this many texts outside the pivot's class are then compared with the others; more are split.
-OPEN_MEMBERS = 32
+#: Up to this many texts outside the pivot's class are then held against the others by their sketches; more are split.
+OPEN_MEMBERS = 1024
+#: Bits of a sketch.
+BITS = 2048
 #: Words whose shingles one task looks at to find those that occur in one text only.
 PART_WORDS = 500_000
 
@@ -218,6 +220,32 @@ def own_weights(texts: DataFrame) -> DataFrame:
         "id", F.coalesce("own", F.lit(0)).alias("own"), (F.col("weight") - F.coalesce("own", F.lit(0))).alias("common"))
 
 
+def _bit_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bits that each text's shingles fall on, and the weight that the bits don't show."""
+    for batch in batches:
+        for start, n, _, _, shingles, text in _bags(batch.column("text")):
+            hashes, text, counts = by_text(shingles, text)
+            at = mix(hashes) % np.uint64(BITS)
+            grid = np.zeros((n, BITS // 64), np.uint64)
+            np.bitwise_or.at(grid, (text, (at >> np.uint64(6)).astype(np.int64)), np.uint64(1) << (at & np.uint64(63)))
+            hidden = np.bincount(text, counts, n).astype(np.int64) - np.bitwise_count(grid).sum(axis=1, dtype=np.int64)
+            bits = pa.ListArray.from_arrays(pa.array(np.arange(0, grid.size + 1, BITS // 64), pa.int32()), pa.array(grid.view(np.int64).ravel()))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(start, n), bits, pa.array(hidden)], ["id", "bits", "hidden"])
+
+
+def bit_sets(texts: DataFrame) -> DataFrame:
+    """A short sketch of each text (doc_id, text) that bounds its overlap with others: id, bits, hidden."""
+    ship_package(texts.sparkSession)
+    return texts.select("doc_id", "text").mapInArrow(_bit_sets, "id long, bits array<long>, hidden long")
+
+
+def _bits_may_link(a: str, b: str, similarity: float) -> Column:
+    """Whether the overlap can suffice: it is at most the number of common bits and what the bits hide."""
+    common = F.aggregate(F.zip_with(f"{a}.bits", f"{b}.bits", lambda x, y: F.bit_count(x.bitwiseAND(y))), F.lit(0), lambda n, x: n + x)
+    weight = sum(F.col(f"{side}.{part}") for side in (a, b) for part in ("own", "common"))
+    return (common + F.least(f"{a}.hidden", f"{b}.hidden")) * (1 + similarity) >= similarity * weight - 1e-6
+
+
 def _may_link(a: str, b: str, similarity: float) -> Column:
     """Whether two texts can be similar enough, as they share at most what is common to several texts."""
     own = F.col(f"{a}.own") + F.col(f"{b}.own")
@@ -253,47 +281,60 @@ def _candidates(members: DataFrame, similarity: float) -> DataFrame:
     return pairs.unionByName(many.select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b"))).distinct()
 
 
+def _with_rivals(members: DataFrame, similarity: float) -> DataFrame:
+    """Members for which :func:`_may_link` holds with some member of another class in their bucket.
+
+    Of members of one length, the one with the least of its own is the likeliest partner. So each member
+    is held against one or two for each length in its bucket, not against all others.
+    """
+    lengths = members.withColumn("length", F.col("own") + F.col("common"))
+    least = lengths.groupBy("bucket", "length").agg(F.min(F.struct("own", "class_id")).alias("least"))
+    second = lengths.join(least, ["bucket", "length"]).where("class_id != least.class_id").groupBy("bucket", "length").agg(
+        F.min(F.struct("own", "class_id")).alias("least"))
+    rivals = least.unionByName(second).select(
+        "bucket", F.col("least.class_id").alias("class_id"), F.col("least.own").alias("own"), (F.col("length") - F.col("least.own")).alias("common"))
+    other = (F.col("m.bucket") == F.col("r.bucket")) & (F.col("m.class_id") != F.col("r.class_id"))
+    return members.alias("m").join(rivals.alias("r"), other & _may_link("m", "r", similarity), "left_semi")
+
+
 def _still_open(members: DataFrame, known: DataFrame, classes: DataFrame, similarity: float) -> DataFrame:
     """Members of large buckets that may have a link to another class which no pivot showed.
 
     Two bounds tell which can't. 1 - similarity is a metric, and ``reach`` the largest distance of a
     link: if the nearest member outside the pivot's class is at ``near``, members closer than near -
-    reach are done. And a member is done if its own shingles, with the fewest that a member of another
-    class has, are too many. Returns bucket, band, id, class_id, d (distance from the pivot), own, common,
-    whether the member is outside the pivot's class, and how many open ones are.
+    reach are done. And a member is done if its own shingles are too many for a link to any other
+    class. Returns bucket, band, id, class_id, d (distance from the pivot), own, common, whether the member is
+    outside the pivot's class, and how many open ones are.
     """
     reach = 1 - similarity
     large = members.where(F.col("n") > SMALL_BUCKET)
     far = large.drop("class_id").select("*", F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).join(known, ["a", "b"], "left").select(
         "bucket", "band", "id", "own", "common", F.when(F.col("id") == F.col("pivot"), 0.0).otherwise(1 - F.coalesce("similarity", F.lit(0.0))).alias("d"))
     placed = far.join(classes.withColumnRenamed("doc_id", "id"), "id", "left").withColumn("class_id", F.coalesce("class_id", "id"))
-    by_class = placed.groupBy("bucket", "class_id").agg(F.min("d").alias("d"), F.min("own").alias("own"))
-    near = by_class.groupBy("bucket").agg(
-        F.min(F.when(F.col("d") > 0, F.col("d"))).alias("near"), F.min(F.when(F.col("d") == 0, F.col("class_id"))).alias("main"),
-        F.min(F.struct("own", "class_id")).alias("least")).where("near is not null")
-    second = by_class.join(near, "bucket").where("class_id != least.class_id").groupBy("bucket").agg(F.min("own").alias("second"))
-    rival = F.when(F.col("class_id") == F.col("least.class_id"), F.col("second")).otherwise(F.col("least.own"))
-    may = (F.col("d") >= F.col("near") - reach) & (similarity * (F.col("own") + rival + F.col("common")) <= F.col("common") + 1e-6)
-    left = placed.join(near.join(second, "bucket"), "bucket").where(may).select(
-        "bucket", "band", "id", "class_id", "d", "own", "common", (F.col("class_id") != F.col("main")).alias("outside"))
+    near = placed.groupBy("bucket").agg(F.min(F.when(F.col("d") == 0, F.col("class_id"))).alias("main"))
+    outside = placed.join(near, "bucket").withColumn("outside", F.col("class_id") != F.col("main"))
+    near = outside.where("outside").groupBy("bucket").agg(F.min("d").alias("near"))
+    unseen = outside.join(near, "bucket").where(F.col("d") >= F.col("near") - reach - 1e-9).select(
+        "bucket", "band", "id", "class_id", "d", "own", "common", "outside")
+    left = _with_rivals(unseen, similarity)
     left = materialize(left, "open-members")
     return left.join(left.where("outside").groupBy("bucket").agg(F.count("*").alias("n_outside")), "bucket")
 
 
-def _open_pairs(still_open: DataFrame, copies: DataFrame, similarity: float) -> DataFrame:
-    """Where few members are outside the pivot's class: each of them with all that it may be linked to.
-
-    Two bands must agree, as they must where members are split; at similarity 0.8, 997 of 1,000 pairs do.
-    """
-    few = still_open.where(F.col("n_outside") <= OPEN_MEMBERS).join(copies.select("id", "bands"), "id")
+def _open_pairs(still_open: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
+    """Where few members are outside the pivot's class: each of them with all that it may be linked to."""
+    few = still_open.where(F.col("n_outside") <= OPEN_MEMBERS).join(sketches, "id")
     a, b = few.where("outside").alias("a"), few.alias("b")
     linked = (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.class_id") != F.col("b.class_id")) & (F.abs(F.col("a.d") - F.col("b.d")) <= 1 - similarity + 1e-9)
-    linked &= _may_link("a", "b", similarity) & (F.size(F.array_intersect("a.bands", "b.bands")) >= 2)
+    linked &= _may_link("a", "b", similarity) & _bits_may_link("a", "b", similarity)
     return a.join(b, linked).select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).distinct()
 
 
 def _split(still_open: DataFrame, copies: DataFrame) -> DataFrame:
-    """Where many are outside: members by each further band that they share."""
+    """Where many are outside: members by each further band that they share.
+
+    Two bands must agree then; at similarity 0.8, 997 of 1,000 pairs do.
+    """
     many = still_open.where(F.col("n_outside") > OPEN_MEMBERS).select("bucket", "band", "id", "class_id").where(F.col("band") < BANDS - 1)
     further = copies.select("id", "bands").join(many, "id").select(
         "id", "class_id", "band", "bucket", F.posexplode(F.slice("bands", F.col("band") + 2, F.lit(BANDS))).alias("step", "key"))
@@ -318,14 +359,14 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     ids = shared.groupBy(F.col("id").alias("doc_id")).agg(F.max("n").alias("n"))
     texts = materialize(docs.select("doc_id", "text").join(ids, "doc_id").dropDuplicates(["doc_id"]), "candidate-texts")
     in_large = texts.where(F.col("n") > SMALL_BUCKET).join(copies.select(F.col("id").alias("doc_id"), "n_words"), "doc_id")
-    weights = materialize(own_weights(in_large), "own-weights")
+    weights, sketches = materialize(own_weights(in_large), "own-weights"), materialize(bit_sets(in_large), "sketches")
     texts = texts.drop("n")
     members = _with_pivots(shared, weights)
     known = materialize(similarities(_candidates(members, similarity), texts), "similarities")
     classes = components(known.where(F.col("similarity") >= similarity).select("a", "b"))
     while not (still_open := materialize(_still_open(members, known, classes, similarity), "open-buckets")).isEmpty():
         members = _with_pivots(_shared_buckets(_split(still_open, copies)), weights)
-        pairs = _open_pairs(still_open, copies, similarity).unionByName(_candidates(members, similarity)).distinct()
+        pairs = _open_pairs(still_open, sketches, similarity).unionByName(_candidates(members, similarity)).distinct()
         found = materialize(similarities(pairs.join(known, ["a", "b"], "left_anti"), texts), "similarities")
         known = known.unionByName(found)
         linked = found.where(F.col("similarity") >= similarity).select("a", "b")

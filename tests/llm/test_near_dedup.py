@@ -90,3 +90,15 @@ def test_own_weights_match_brute_force(spark, monkeypatch):
     for rows in (docs.coalesce(1), docs.repartition(5)):
         got = {r.id: (r.own, r.common) for r in near_dedup.own_weights(rows).collect()}
         assert got == {i: (own[i], sum(bags[i].values()) - own[i]) for i in texts}
+
+
+def test_sketches_never_hide_a_link(spark):
+    """The bound on a pair's overlap holds for repeated words, short and long texts, and rules out most unlike pairs."""
+    rng = random.Random(8)
+    texts = {i: edited(prose(i // 4, 150), i % 4 * 2, rng) + " again" * (i % 3 * 20) for i in range(24)} | {30: "one", 31: "one two", 32: prose(1, 9000)}
+    bags = {i: bag(t) for i, t in texts.items()}
+    sketches = {r.id: r for r in near_dedup.bit_sets(frame(spark, list(texts.items()), "doc_id long, text string")).collect()}
+    bound = lambda a, b: sum((x & y & (1 << 64) - 1).bit_count() for x, y in zip(a.bits, b.bits)) + min(a.hidden, b.hidden)
+    slack = [bound(sketches[a], sketches[b]) - sum((bags[a] & bags[b]).values()) for a in range(24) for b in range(24)]
+    assert min(slack) >= 0 and np.mean(slack) < 25
+    assert all(bound(sketches[a], sketches[b]) >= sum((bags[a] & bags[b]).values()) for a in texts for b in texts)
