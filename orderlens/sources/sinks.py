@@ -7,6 +7,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: Follows the name of a dataset that was moved aside for a new one.
+RETIRED = ".__retired_"
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark._jvm
@@ -25,6 +28,20 @@ def any_match(spark: SparkSession, pattern: str) -> bool:
     return bool(fs.globStatus(p))
 
 
+def standing_path(spark: SparkSession, target: str) -> str:
+    """Where the dataset of ``target`` lies now.
+
+    A run that stops after :func:`publish` has moved the old dataset aside and before the new one is
+    in place leaves no ``target``.  The newest copy moved aside is then the dataset that still holds.
+    """
+    fs, path = _fs(spark, target)
+    if fs.exists(path):
+        return target
+    _, aside = _fs(spark, f"{target.rstrip('/')}{RETIRED}*")
+    found = fs.globStatus(aside) or []
+    return max(found, key=lambda f: f.getModificationTime()).getPath().toString() if len(found) else target
+
+
 def publish(spark: SparkSession, target: str, write) -> str:
     """Replace the dataset at ``target`` in one step.
 
@@ -33,7 +50,8 @@ def publish(spark: SparkSession, target: str, write) -> str:
     place, so readers never see a half-written dataset and a stopped run
     leaves the old one intact.  The new data may be computed from ``target``
     itself (merges), because the old files stay until the new ones exist.
-    Rerunning gives the same result.
+    Rerunning gives the same result, also after a stop between the two
+    renames: read through :func:`standing_path`, which finds the old dataset.
     """
     token = uuid.uuid4().hex[:12]
     staging = f"{target.rstrip('/')}.__staging_{token}"
@@ -48,7 +66,7 @@ def publish(spark: SparkSession, target: str, write) -> str:
         raise
     retired = None
     if fs.exists(tgt):
-        _, retired = _fs(spark, f"{target.rstrip('/')}.__retired_{token}")
+        _, retired = _fs(spark, f"{target.rstrip('/')}{RETIRED}{token}")
         if not fs.rename(tgt, retired):
             raise RuntimeError(f"could not move the old dataset aside: {target}")
     if not fs.rename(stg, tgt):

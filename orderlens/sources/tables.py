@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from orderlens.schema import CSV_HEADERS, EXTRACT_COLUMNS, EXTRACT_SCHEMA
+from orderlens.sources.sinks import standing_path
 
 
 def table_path(base: str, name: str) -> str:
@@ -20,7 +21,7 @@ def table_path(base: str, name: str) -> str:
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read one Parquet table of a table folder (filters and columns push down to the scan)."""
-    return spark.read.parquet(table_path(base, name))
+    return spark.read.parquet(standing_path(spark, table_path(base, name)))
 
 
 def read_extract(spark: SparkSession, base: str) -> DataFrame:
