@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators.cleanse import clean_lines
 from orderlens.session import materialize
+from orderlens.sources.sinks import file_versions
 from orderlens.sources.tables import read_extract, table_path
 
 _LOCK = threading.Lock()
@@ -24,16 +25,8 @@ _CLEAN: dict[tuple, DataFrame] = {}
 
 
 def extract_version(spark: SparkSession, base: str) -> tuple:
-    """(path, size, modification time) of every file of the extract table."""
-    jvm = spark._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table_path(base, "order_extract"))
-    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    files = fs.listFiles(path, True)
-    out = []
-    while files.hasNext():
-        st = files.next()
-        out.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
-    return tuple(sorted(out))
+    """Name, size and modification time of every file of the extract table."""
+    return tuple(sorted(file_versions(spark, table_path(base, "order_extract")).items()))
 
 
 def clean_extract(spark: SparkSession, base: str) -> DataFrame:

@@ -29,9 +29,11 @@ from orderlens.schema import CUSTOMER_COLUMNS, EXTRACT_COLUMNS, FACT_COLUMNS, PR
 from orderlens.session import cut_lineage, work_dir
 from orderlens.sources.sinks import (
     export_csv,
+    path_exists,
     publish_table,
     read_csv_export,
     read_jdbc_count,
+    standing_path,
     write_jdbc_table,
 )
 from orderlens.sources.tables import read_extract, read_orders_csv, read_table, table_path
@@ -176,9 +178,19 @@ FROM lines WHERE ship_date IS NOT NULL
 """)
 
 
+def last_merged(spark: SparkSession, base: str, out: str | None, name: str) -> DataFrame:
+    """The table that a merge starts from: that of ``out`` if it is there, else that of ``base``.
+
+    So daily merges into one warehouse folder build on each other.  Without ``out``, a merge always
+    starts from ``base``, as its result goes to the work folder only.
+    """
+    merged = out and path_exists(spark, standing_path(spark, table_path(out, name)))
+    return read_table(spark, out if merged else base, name)
+
+
 def _merge_dim(spark, base, out, name, key, builder, columns):
+    existing = last_merged(spark, base, out, name).select(*columns)
     out = output_folder(spark, base, out)
-    existing = read_table(spark, base, name).select(*columns)
     merged = wh.merge_insert_ignore(existing, builder(_clean(spark, base)), key)
     publish_table(merged, table_path(out, name))
     return read_table(spark, out, name).select(*columns)
@@ -227,19 +239,15 @@ def fact_orders_upsert(spark: SparkSession, base: str, out: str | None = None) -
     New customers and products are merged into the dimensions first; lines
     without a ship date are quarantined.  Each table is replaced in one step.
     """
+    current = last_merged(spark, base, out, "fact_orders").select(*FACT_COLUMNS)
+    _merge_dim(spark, base, out, "dim_customers", "customer_id", wh.build_dim_customers, CUSTOMER_COLUMNS)
+    _merge_dim(spark, base, out, "dim_products", "product_id", wh.build_dim_products, PRODUCT_COLUMNS)
     out = output_folder(spark, base, out)
     lines = _clean(spark, base)
-    for name, key, builder, cols in (
-        ("dim_customers", "customer_id", wh.build_dim_customers, CUSTOMER_COLUMNS),
-        ("dim_products", "product_id", wh.build_dim_products, PRODUCT_COLUMNS),
-    ):
-        existing = read_table(spark, base, name).select(*cols)
-        publish_table(wh.merge_insert_ignore(existing, builder(lines), key), table_path(out, name))
     left_out = lines.filter(F.col("ship_date").isNull()).withColumn(
         "reason", F.lit("ship_date is null or unreadable")
     )
     publish_table(left_out, table_path(out, "fact_quarantine"))
-    current = read_table(spark, base, "fact_orders").select(*FACT_COLUMNS)
     merged = wh.upsert_by_key(current, wh.build_fact_orders(lines), "row_id")
     publish_table(merged.withColumn("order_year", F.year("order_date")), table_path(out, "fact_orders"),
                   partition_by=["order_year"])

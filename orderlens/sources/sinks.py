@@ -28,6 +28,18 @@ def any_match(spark: SparkSession, pattern: str) -> bool:
     return bool(fs.globStatus(p))
 
 
+def file_versions(spark: SparkSession, pattern: str) -> dict[tuple[str, str], tuple[int, int]]:
+    """Size and modification time of each file (dataset, file) of the datasets that match a path with wildcards."""
+    fs, p = _fs(spark, pattern)
+    found = {}
+    for dataset in fs.globStatus(p) or []:
+        files = fs.listFiles(dataset.getPath(), True)
+        while files.hasNext():
+            status = files.next()
+            found[dataset.getPath().toString(), status.getPath().toString()] = status.getLen(), status.getModificationTime()
+    return found
+
+
 def standing_path(spark: SparkSession, target: str) -> str:
     """Where the dataset of ``target`` lies now.
 

@@ -4,6 +4,11 @@ Each job runs its stream until it has caught up with the files present
 (``availableNow``), then returns the maintained table.  Progress, operator
 state and outputs live below the shared checkpoint root, so calling a job
 again resumes where the last run stopped: nothing is lost or counted twice.
+
+A stream reads each file once.  So the files that a store has read are listed
+beside it with their sizes and times, and when one of them was replaced, the
+job starts a fresh store over all files present.  A delivery whose files are
+all gone counts as archived; its lines stay in the store until such a restart.
 """
 
 from __future__ import annotations
@@ -14,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.plans.sqltext import with_clean
 from orderlens.session import work_dir
-from orderlens.sources.sinks import path_exists
+from orderlens.sources.sinks import file_versions, path_exists, publish_table, standing_path
+from orderlens.sources.tables import table_path
 from orderlens.streaming.line_store import (
     CHANGES,
     LineStore,
@@ -28,19 +34,46 @@ from orderlens.streaming.line_store import (
 # Bump when the changelog or state layout changes, so old checkpoints are not resumed.
 LAYOUT = "v4"
 
+SOURCES = "restarts int, dataset string, file string, size long, modified long"
+
 
 def _root(spark: SparkSession, base: str, name: str) -> str:
     tag = hashlib.sha1(base.rstrip("/").encode()).hexdigest()[:12]
     return work_dir(spark, "streams", LAYOUT, tag, name)
 
 
+def _read_sources(spark: SparkSession, root: str) -> tuple[int, dict]:
+    """How often the store below ``root`` was restarted, and the files that it knows."""
+    path = standing_path(spark, table_path(root, "sources"))
+    rows = spark.read.parquet(path).collect() if path_exists(spark, path) else []
+    return max((r.restarts for r in rows), default=0), {(r.dataset, r.file): (r.size, r.modified) for r in rows}
+
+
+def _folder(root: str, restarts: int) -> str:
+    return f"{root.rstrip('/')}/restart-{restarts}" if restarts else root.rstrip("/")
+
+
+def _folder_for_files(spark: SparkSession, base: str, root: str) -> str:
+    """The folder below ``root`` to stream into: a new one if a file that the last one knows was replaced."""
+    present = file_versions(spark, extract_source(base))
+    restarts, known = _read_sources(spark, root)
+    datasets = {dataset for dataset, _ in present}
+    if any(present.get(file) != version for file, version in known.items() if file[0] in datasets):
+        restarts, known = restarts + 1, {}
+    if not present.items() <= known.items():
+        rows = [(restarts, *file, *version) for file, version in (known | present).items()]
+        publish_table(spark.createDataFrame(rows, SOURCES), table_path(root, "sources"))
+    return _folder(root, restarts)
+
+
 def line_store(spark: SparkSession, base: str, root: str | None = None) -> LineStore:
     """The streaming line store of a table folder (or of an explicit root folder)."""
-    return LineStore(root or _root(spark, base, "lines"))
+    root = root or _root(spark, base, "lines")
+    return LineStore(_folder(root, _read_sources(spark, root)[0]))
 
 
 def _caught_up(spark: SparkSession, base: str, root: str | None, max_files_per_trigger: int | None) -> LineStore:
-    store = line_store(spark, base, root)
+    store = LineStore(_folder_for_files(spark, base, root or _root(spark, base, "lines")))
     store.run(spark, extract_source(base), max_files_per_trigger)
     return store
 
@@ -86,7 +119,7 @@ def streaming_delayed_lines(spark: SparkSession, base: str, root: str | None = N
     the sink keeps the first alert; the returned table is therefore taken
     from the exact line store, which always holds each row_id's current line.
     """
-    alerts = (root or _root(spark, base, "delayed")).rstrip("/")
+    alerts = _folder_for_files(spark, base, root or _root(spark, base, "delayed"))
     delayed_lines_stream(spark, extract_source(base), f"{alerts}/alerts", f"{alerts}/_checkpoint",
                          max_files_per_trigger)
     store = _caught_up(spark, base, f"{root.rstrip('/')}/lines" if root else None, max_files_per_trigger)
