@@ -41,8 +41,7 @@ def deal_out(rows: DataFrame, groups: DataFrame, key: str, size: str, spread_by:
     broadcast whatever the input's size. Keys must not be NULL.
     """
     hot = F.broadcast(
-        groups.select(key, size).orderBy(F.desc(size), key).limit(HOT_GROUPS)
-        .where(F.col(size) > PIECE_ROWS)
+        groups.select(key, size).where(F.col(size) > PIECE_ROWS).orderBy(F.desc(size), key).limit(HOT_GROUPS)
         .select(key, F.ceil(F.col(size) / PIECE_ROWS).cast("int").alias("pieces"))
     )
     spread = F.pmod(F.xxhash64(spread_by), F.coalesce("pieces", F.lit(1))).cast("int")
