@@ -6,6 +6,7 @@ import numpy as np
 from helpers import frame, prose
 from tokenizers import Tokenizer
 
+from orderlens.llm import packing
 from orderlens.llm.packing import END, fill_windows, pack_documents
 from orderlens.llm.tokens import DEFAULT_FILE, Encoder, read_vocabulary
 
@@ -49,3 +50,18 @@ def test_windows_hold_texts_on_the_same_subject():
     rests = [rng.integers(100 * (i % 4) + 1, 100 * (i % 4) + 100, 200) for i in range(40)]
     windows = list(fill_windows(rests, np.ones(401), 200.0, 1000))
     assert [len({k % 4 for k, _, _ in w}) for w in windows] == [1] * 8
+
+
+def test_related_texts_meet_across_many_shards(spark, monkeypatch):
+    """Made-up texts on 40 subjects, far more than a shard holds; half of each text's words are common to all."""
+    monkeypatch.setattr(packing, "SHARD_ROWS", 100)
+    rng = np.random.default_rng(4)
+    words = lambda subject: " ".join(f"{rng.integers(100)} {chr(0x4E00 + 30 * subject + rng.integers(30))}" for _ in range(60))
+    docs = frame(spark, [(i, words(i % 40)) for i in range(1600)] + [(i, "copy " * 50) for i in range(2000, 2400)], "doc_id long, text string")
+    windows = defaultdict(list)
+    rows = pack_documents(docs).collect()
+    for r in rows:
+        windows[r.sequence_id].append(r.doc_id)
+    assert len({s >> 24 for s in windows}) > 15 and {r.doc_id for r in rows} == {r.doc_id for r in docs.collect()}
+    pairs = [a % 40 == b % 40 for w in windows.values() for a, b in zip(w, w[1:]) if max(a, b) < 2000]
+    assert np.mean(pairs) > 0.7
