@@ -25,6 +25,9 @@ CERTAIN, AGREEMENT = 0.95, 0.98
 ROUNDS = 15
 #: Digits that an unlike token must end in to count as a short form of another.
 SHORT_FORM = 7
+#: The fewest digits of a card number.
+CARD_DIGITS = 16
+MAX_DIGITS = {"card": 19, "phone": 15}
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -35,6 +38,10 @@ _TOKEN = re.compile(r"[^\x20\x09-\x0D]+")
 _NOT_DIGIT = re.compile(r"[^0-9]+")
 
 
+def _digits(text: str) -> int:
+    return len(_NOT_DIGIT.sub("", text))
+
+
 def _luhn(digits: str) -> bool:
     total = sum(map(int, digits[-1::-2])) + sum(sum(divmod(2 * int(d), 10)) for d in digits[-2::-2])
     return total % 10 == 0
@@ -58,9 +65,14 @@ def pattern_spans(text: str) -> list[tuple[str, int, int]]:
     spans += [("ip", *m.span()) for m in _IP.finditer(text) if all(len(n := p.lstrip("0")) <= 3 and int(n or 0) <= 255 for p in m[0].split("."))]
     for m in _CARD.finditer(text):
         digits = _NOT_DIGIT.sub("", m[0])
-        if 16 <= len(digits) <= 19 and _luhn(digits):
+        if CARD_DIGITS <= len(digits) <= MAX_DIGITS["card"] and _luhn(digits):
             spans.append(("card", *m.span()))
-    return spans + [("phone", *m.span()) for m in _PHONE.finditer(text) if 8 <= len(_NOT_DIGIT.sub("", m[0])) <= 15]
+    return spans + [("phone", *m.span()) for m in _PHONE.finditer(text) if 8 <= _digits(m[0]) <= MAX_DIGITS["phone"]]
+
+
+def _undecided(text: str) -> list[tuple[str, int, int]]:
+    """Matches with more digits than one number has: they may hold several, which the patterns don't tell apart."""
+    return [(k, *m.span()) for k, p in (("card", _CARD), ("phone", _PHONE)) for m in p.finditer(text) if _digits(m[0]) > MAX_DIGITS[k]]
 
 
 def _tokens(text: str) -> list[tuple[int, int, str]]:
@@ -133,10 +145,13 @@ class Field:
         return _softmax(node)
 
     def further_spans(self, text: str, spans: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
-        """Spans that the patterns miss: tokens side by side with one certain label, apart from known spans."""
+        """Spans that the patterns miss: tokens side by side with one certain label, apart from known spans.
+
+        A number as long as a card's is one only with the right check digit.
+        """
         tokens = _tokens(text)
         known = _labels(tokens, spans)
-        if not spans or all(known):
+        if all(known):
             return []
         found: list[list] = []
         for (start, end, token), old, p in zip(tokens, known, self.marginals(tokens, known)):
@@ -145,11 +160,12 @@ class Field:
                 continue
             end -= len(token) - len(token.rstrip(".,;:!?)\"'"))
             start += len(token) - len(token.lstrip("(\"'"))
-            if found and found[-1][0] == KINDS[label - 1] and start - found[-1][2] == 1:
+            follows = found and found[-1][0] == KINDS[label - 1] and not text[found[-1][2] : start].strip(" ()")
+            if follows and (found[-1][0] != "card" or max(_digits(text[found[-1][1] : found[-1][2]]), _digits(token)) < CARD_DIGITS):
                 found[-1][2] = end
             elif start < end:
                 found.append([KINDS[label - 1], start, end])
-        return [tuple(s) for s in found]
+        return [(k, a, b) for k, a, b in found if k != "card" or _digits(text[a:b]) < CARD_DIGITS or _luhn(_NOT_DIGIT.sub("", text[a:b]))]
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
@@ -158,15 +174,19 @@ def _softmax(x: np.ndarray) -> np.ndarray:
 
 
 def _observe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each combination of features has each label, and each label follows another."""
+    """How often each combination of features has each label, and each label follows another.
+
+    Tokens that the patterns leave undecided don't count, or the field would learn to miss them too.
+    """
     for batch in batches:
         seen: Counter = Counter()
         for text in batch.column("text"):
             text = text.as_py()
             tokens = _tokens(text)
             labels = _labels(tokens, pattern_spans(text))
-            seen.update(zip(map(" ".join, _features(tokens)), labels))
-            seen.update((f"~{x}", y) for x, y, a, b in zip(labels, labels[1:], tokens, tokens[1:]) if b[0] - a[1] == 1)
+            sure = [bool(y) or not open_ for y, open_ in zip(labels, _labels(tokens, _undecided(text)))]
+            seen.update((" ".join(f), y) for f, y, s in zip(_features(tokens), labels, sure) if s)
+            seen.update((f"~{x}", y) for x, y, a, b, s, t in zip(labels, labels[1:], tokens, tokens[1:], sure, sure[1:]) if s and t and b[0] - a[1] == 1)
         yield pa.RecordBatch.from_arrays(
             [pa.array([k[0] for k in seen], pa.string()), pa.array([k[1] for k in seen], pa.int64()), pa.array(list(seen.values()), pa.int64())],
             ["features", "label", "n"])
@@ -220,7 +240,7 @@ def find_personal_data(docs: DataFrame, field: Field) -> DataFrame:
             for text in batch.column("text"):
                 text = text.as_py()
                 spans = pattern_spans(text) if text else []
-                more = field.further_spans(text, spans) if spans else []
+                more = field.further_spans(text, spans) if text else []
                 base.append([entry(s) for s in spans])
                 full.append([entry(s) for s in sorted(spans + more, key=lambda s: (KINDS.index(s[0]), s[1]))] if more else base[-1])
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(base, pa.list_(span)), pa.array(full, pa.list_(span))], ["doc_id", "base_spans", "spans"])

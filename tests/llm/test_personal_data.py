@@ -47,3 +47,13 @@ def test_short_forms_of_a_known_number_are_found(spark):
     assert all(not got[i].spans for i in (901, 902, 903, 904)) and len(got) == len(docs)
     assert all(got[i].spans == got[i].base_spans for i in range(300))
     assert find_personal_data(table.limit(0), learn_field(table.limit(0))).collect() == []
+
+
+def test_numbers_that_the_patterns_miss_are_found(spark):
+    """A made-up phone number and the number after it are too long for one match; nothing else is in the text."""
+    docs = [(i, f"{prose(i, 9)} +1555{1000000 + 7 * i} {prose(i, 9)} {10000 + i} {i % 7}.") for i in range(300)]
+    docs += [(900, "+15551234567 12346"), (901, "12345 12345"), (902, "In 2015, 42 did.")]
+    table = frame(spark, docs, "doc_id long, text string")
+    got = {r.doc_id: r for r in find_personal_data(table, learn_field(table)).collect()}
+    assert got[900].base_spans == [] and [tuple(s) for s in got[900].spans] == [("phone", 0, 12)]
+    assert got[901].spans == got[902].spans == [] and all(got[i].spans == got[i].base_spans for i in range(300))
