@@ -22,8 +22,8 @@ from orderlens.llm.common import join_groups
 from orderlens.llm.url_rules import host_and_path
 from orderlens.session import materialize, ship_package
 
-#: A subtree is part of the template if it is on at least this many different pages of the host, and this share of them.
-MIN_PAGES, MIN_SHARE = 5, 0.02
+#: A subtree is part of the template if it is on at least this many different pages of the host, however large the host is.
+MIN_PAGES = 5
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)(?:>|\Z)""", re.S)
 NAMED = re.compile(r"""(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
@@ -128,19 +128,17 @@ class Page:
         return SPACE.sub(" ", "".join(t for i, t in self.texts if not gone[i])).strip()
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Subtrees outside articles, with a hash of the page's text so that copies of a page count once."""
+def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each page's subtrees outside articles, with a hash of the page's text so that copies of a page count once."""
     for batch in batches:
-        hosts, trees, pages = [], [], []
-        for host, source in zip(batch.column("host").to_pylist(), batch.column("html")):
+        trees, pages = [], []
+        for source in batch.column("html"):
             page = Page(source.as_py() or "")
             found = page.subtrees()
-            own = {t for t, inside in zip(found, page.in_article) if t and not inside}
-            whole = hash(tuple(t for t in found if t))
-            hosts += [host] * len(own)
-            trees += own
-            pages += [whole] * len(own)
-        yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(trees, pa.int64()), pa.array(pages, pa.int64())], ["host", "subtree", "page"])
+            trees.append(sorted({t for t, inside in zip(found, page.in_article) if t and not inside}))
+            pages.append(hash(tuple(t for t in found if t)))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("source"), batch.column("host"), pa.array(pages, pa.int64()), pa.array(trees, pa.list_(pa.int64()))], ["source", "host", "page", "subtrees"])
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,16 +147,22 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
 
-def site_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
-    """host, n_pages and the array ``template`` of recurring subtrees, for each host of ``pages`` (url, html)."""
+def page_templates(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
+    """For each different page of ``pages`` (source, host, html): source, n_rows, and which of its subtrees recur on its host.
+
+    ``source`` tells pages with another host or html apart. A page gets only what it holds itself, so
+    no list grows with the host.
+    """
     ship_package(pages.sparkSession)
-    sites = pages.select(host_and_path(F.col("url"))[0].alias("host"), "html")
-    sizes = sites.groupBy("host").agg(F.count("*").alias("n_pages"))
-    counts = sites.mapInArrow(_count, "host string, subtree long, page long").distinct().groupBy("host", "subtree").agg(F.count("*").alias("n"))
-    often = counts.join(sizes, "host").where((F.col("n") >= min_pages) & (F.col("n") >= min_share * F.col("n_pages")))
-    # A subtree on a fiftieth of a host's pages: a few thousand for each host at most.
-    found = often.groupBy("host").agg(F.collect_list("subtree").alias("template"))
-    return sizes.join(found, "host", "left")
+    found = materialize(pages.select("source", "host", "html").mapInArrow(
+        _subtrees, "source long, host string, page long, subtrees array<long>"), "subtrees")
+    sizes = found.groupBy("source").agg(F.count("*").alias("n_rows"))
+    held = found.select("source", "host", "page", F.explode("subtrees").alias("subtree")).select(
+        "source", "page", "subtree", F.xxhash64("host", "subtree").alias("place"))
+    counts = held.groupBy("place", "page").agg(F.count("*").alias("n")).groupBy("place").agg(
+        F.count("*").alias("n_pages"), F.sum("n").alias("n")).where(F.col("n_pages") >= min_pages).select("place", "n")
+    often = join_groups(held, materialize(counts, "recurring-subtrees"), "place", "n", "source")
+    return sizes.join(often.groupBy("source").agg(F.collect_set("subtree").alias("template")), "source", "left")
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -167,8 +171,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     The text is empty for a NULL or empty page and for one without main text. Pages with no host in
     their url count as one site. Character references are decoded, and white space is one space.
     """
-    templates = materialize(site_templates(pages), "site-templates")
-    rows = pages.select("page_id", "url", "html", host_and_path(F.col("url"))[0].alias("host"))
+    rows = pages.select("page_id", "url", "html", host_and_path(F.col("url"))[0].alias("host")).withColumn("source", F.xxhash64("host", "html"))
+    templates = materialize(page_templates(rows), "page-templates")
     kind = pages.schema["page_id"].dataType.simpleString()
-    return join_groups(rows, templates, "host", "n_pages", "page_id").select("page_id", "url", "html", "template").mapInArrow(
+    return join_groups(rows, templates, "source", "n_rows", "page_id").select("page_id", "url", "html", "template").mapInArrow(
         _extract, f"page_id {kind}, url string, text string")

@@ -26,3 +26,13 @@ def test_what_a_site_repeats_is_removed(spark):
     assert got[100] == f"Our shop {prose(100, 30)} Said twice Call c now" and got[101] == got[102] == ""
     assert got[200] == "The same page" and len(got) == len(rows)
     assert extract_main_text(frame(spark, [], "page_id long, url string, html string")).collect() == []
+
+
+def test_large_sites_need_no_more_repeats_than_small_ones(spark):
+    """A box on 6 of 600 pages, and one that each of two sites has on 3 pages."""
+    box = lambda i: "<div>Closed on Monday</div>" if i % 100 == 0 else "<div>Rare</div>" if i % 200 == 1 else ""
+    rows = [(i, f"http://a.example/{i}", f"<div><p>{prose(i, 20)}</p></div>{box(i)}") for i in range(600)]
+    rows += [(1000 + i, f"http://b.example/{i}", f"<p>{prose(i, 20)}</p><div>Rare</div>") for i in range(3)]
+    got = {r.page_id: r.text for r in extract_main_text(frame(spark, rows, "page_id long, url string, html string")).collect()}
+    assert all(got[i] == prose(i, 20) + (" Rare" if i % 200 == 1 else "") for i in range(600))
+    assert all(got[1000 + i] == prose(i, 20) + " Rare" for i in range(3)) and len(got) == len(rows)
