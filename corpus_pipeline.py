@@ -7,22 +7,16 @@ and read again, so a lost executor repeats one stage at most.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from orderlens.llm import exact_dedup, jobs, language, mixing, near_dedup, packing
 from orderlens.session import materialize
 from orderlens.sources.tables import read_table
 
-#: A text whose closest language profile is less alike than this is in no known language. Unrelated
-#: vectors reach about 0.03 by chance; very short texts in a known language can be as low as 0.06.
-MIN_SCORE = 0.05
-
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in one of the languages that the collection's labels name; texts without letters go."""
     profiles = language.learn_profiles(docs.where(~jobs.held_out()))
-    known = language.predict_languages(docs, profiles).where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= MIN_SCORE))
-    return docs.join(known.select("doc_id").distinct(), "doc_id", "left_semi").select(*docs.columns)
+    return language.keep_known_languages(docs, profiles)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

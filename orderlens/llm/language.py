@@ -26,6 +26,10 @@ MAX_TEXTS = 2000
 #: Letters handled at once.
 CHUNK = 250_000
 UNKNOWN = "und"
+#: A text is in none of the known languages if its score is below MIN_SCORE, or below LONG_SCORE * n / (n + FEW_RUNS)
+#: for n different letter runs. A few words resemble their own language little, as they use few of its runs; unrelated
+#: vectors reach about 0.03 by chance. A long text in a related language reaches about 0.3, one in its own 0.9.
+MIN_SCORE, LONG_SCORE, FEW_RUNS = 0.05, 0.4, 100
 
 
 def letter_vectors(letters: np.ndarray) -> np.ndarray:
@@ -106,6 +110,29 @@ def learn_profiles(labelled: DataFrame, max_texts: int = MAX_TEXTS) -> dict[str,
     return {name: v / np.linalg.norm(v) for name, v in vectors.items() if np.linalg.norm(v) > 0}
 
 
+def least_score(letters: np.ndarray) -> float:
+    """The score that a text of these letters needs to be in a known language; repeated runs count once."""
+    letters = letters.astype(np.uint64)
+    n = len(np.unique(letters[:-2] << np.uint64(42) | letters[1:-1] << np.uint64(21) | letters[2:]))
+    return max(MIN_SCORE, LONG_SCORE * n / (n + FEW_RUNS))
+
+
+def keep_known_languages(docs: DataFrame, profiles: dict[str, np.ndarray]) -> DataFrame:
+    """The rows of ``docs`` whose text is in the language of a profile; each row is judged by itself, whatever its id."""
+    ship_package(docs.sparkSession)
+    table = np.array(list(profiles.values()), np.float32).reshape(len(profiles), DIMENSIONS)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept: list[bool] = []
+            for group in _in_groups(batch.column("text")):
+                scores = (text_vectors(group) @ table.T).max(axis=1, initial=0)
+                kept += [len(t) > 0 and bool(s >= least_score(t)) for t, s in zip(group, scores)]
+            yield batch.filter(pa.array(kept, pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def predict_languages(docs: DataFrame, profiles: dict[str, np.ndarray]) -> DataFrame:
     """Return doc_id, lang_pred and score for every row of ``docs`` (doc_id, text).
 
