@@ -8,7 +8,8 @@ band of components are compared; a link is kept if the bags overlap enough. Link
 No bucket's members are all paired, however large it is. Small buckets are; in a large one, each
 member is compared with one pivot. How far it is from the pivot, and how many of its shingles no other
 text has, bound its similarity to the rest. Members that may still have an unseen link to another class
-are then split by a further band, and so on, so that no candidate is given up.
+are compared with each other; where they are many, only those that share one of their rarest shingles,
+as all similar texts do. So the links found don't depend on a bucket's size.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.llm.arrow_text import by_text, chunks, mix, shingle_hashes, word_hashes, word_spans
@@ -30,7 +31,7 @@ SIMILARITY = 0.8
 BANDS, ROWS = 16, 4
 #: Buckets up to this many texts are paired in full; in larger ones, all are compared with a pivot first.
 SMALL_BUCKET = 16
-#: Up to this many texts outside the pivot's class are then held against the others by their sketches; more are split.
+#: Up to this many texts outside the pivot's class are then held against all others by their sketches; more, against those with a rare shingle in common.
 OPEN_MEMBERS = 1024
 #: Bits of a sketch.
 BITS = 2048
@@ -330,15 +331,41 @@ def _open_pairs(still_open: DataFrame, sketches: DataFrame, similarity: float) -
     return a.join(b, linked).select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).distinct()
 
 
-def _split(still_open: DataFrame, copies: DataFrame) -> DataFrame:
-    """Where many are outside: members by each further band that they share.
+def _weighed_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
+        for start, _, _, _, shingles, text in _bags(batch.column("text")):
+            hashes, text, counts = by_text(shingles, text)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids[start + text]), pa.array(hashes.view(np.int64)), pa.array(counts.astype(np.int64))], ["id", "shingle", "weight"])
+
 
-    Two bands must agree then; at similarity 0.8, 997 of 1,000 pairs do.
+def rare_shingles(texts: DataFrame, similarity: float) -> DataFrame:
+    """For each text (doc_id, text), the rarest shingles of which two similar texts share at least one: id, shingle.
+
+    Similar texts share ``similarity`` of either one's weight. With all shingles in one order, rarest
+    first, the first one they share has at least that weight from there on, in both texts.
     """
-    many = still_open.where(F.col("n_outside") > OPEN_MEMBERS).select("bucket", "band", "id", "class_id").where(F.col("band") < BANDS - 1)
-    further = copies.select("id", "bands").join(many, "id").select(
-        "id", "class_id", "band", "bucket", F.posexplode(F.slice("bands", F.col("band") + 2, F.lit(BANDS))).alias("step", "key"))
-    return further.select("id", "class_id", (F.col("band") + F.col("step") + 1).alias("band"), F.xxhash64("bucket", "key").alias("bucket"))
+    ship_package(texts.sparkSession)
+    held = materialize(texts.select("doc_id", "text").mapInArrow(_weighed_shingles, "id long, shingle long, weight long"), "shingles")
+    counts = materialize(held.groupBy("shingle").agg(F.count("*").alias("n")), "shingle-counts")
+    order = Window.partitionBy("id").orderBy(F.desc("n"), F.desc("shingle")).rowsBetween(Window.unboundedPreceding, 0)
+    weighed = join_groups(held, counts, "shingle", "n", "id").select(
+        "id", "shingle", "n", F.sum("weight").over(order).alias("onward"), F.sum("weight").over(Window.partitionBy("id")).alias("total"))
+    return weighed.where((F.col("n") > 1) & (F.col("onward") >= similarity * F.col("total") - 1e-6)).select("id", "shingle")
+
+
+def _pairs_by_shingle(still_open: DataFrame, texts: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
+    """Where many members are outside the pivot's class: all pairs that share a rare shingle and may be linked."""
+    many = materialize(still_open.where(F.col("n_outside") > OPEN_MEMBERS).select("id", "class_id", "own", "common").distinct(), "many-open")
+    if many.isEmpty():
+        return many.select(F.col("id").alias("a"), F.col("id").alias("b"))
+    rare = rare_shingles(texts.join(many.select(F.col("id").alias("doc_id")), "doc_id"), similarity)
+    members = materialize(rare.join(many, "id").join(sketches, "id"), "rare-shingles")
+    a, b = members.alias("a"), members.alias("b")
+    linked = (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.id") < F.col("b.id")) & (F.col("a.class_id") != F.col("b.class_id"))
+    linked &= _may_link("a", "b", similarity) & _bits_may_link("a", "b", similarity)
+    return a.join(b, linked).select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -364,11 +391,10 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     members = _with_pivots(shared, weights)
     known = materialize(similarities(_candidates(members, similarity), texts), "similarities")
     classes = components(known.where(F.col("similarity") >= similarity).select("a", "b"))
-    while not (still_open := materialize(_still_open(members, known, classes, similarity), "open-buckets")).isEmpty():
-        members = _with_pivots(_shared_buckets(_split(still_open, copies)), weights)
-        pairs = _open_pairs(still_open, sketches, similarity).unionByName(_candidates(members, similarity)).distinct()
+    still_open = materialize(_still_open(members, known, classes, similarity), "open-buckets")
+    if not still_open.isEmpty():
+        pairs = _open_pairs(still_open, sketches, similarity).unionByName(_pairs_by_shingle(still_open, texts, sketches, similarity)).distinct()
         found = materialize(similarities(pairs.join(known, ["a", "b"], "left_anti"), texts), "similarities")
-        known = known.unionByName(found)
         linked = found.where(F.col("similarity") >= similarity).select("a", "b")
         if not linked.isEmpty():
             classes = components(classes.toDF("a", "b").unionByName(linked))

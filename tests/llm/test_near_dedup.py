@@ -68,6 +68,20 @@ def test_classes_match_brute_force(spark, monkeypatch, small_bucket):
     assert {r.doc_id for r in kept.collect()} == set(got.values()) and kept.columns == docs.columns
 
 
+def test_links_in_large_buckets_are_all_found(spark, monkeypatch):
+    """Made-up texts from one template: 150 pairs just similar enough, in buckets that all count as large."""
+    monkeypatch.setattr(near_dedup, "SMALL_BUCKET", 2)
+    monkeypatch.setattr(near_dedup, "OPEN_MEMBERS", 2)
+    template, texts = prose(7, 160).split(" "), {}
+    for pair in range(150):
+        words = template[:125] + [f"p{pair}x{k}" for k in range(35)]
+        texts[2 * pair] = " ".join(words)
+        texts[2 * pair + 1] = " ".join([*words[:20], "other", *words[21:60], "other", *words[61:90], "other", *words[91:]])
+    docs = frame(spark, list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: r.class_id for r in near_dedup.near_duplicate_classes(docs).collect()}
+    assert got == classes_by_brute_force(texts) == {i: i - i % 2 for i in texts}
+
+
 def test_long_chains_become_one_class(spark):
     links = frame(spark, [(i, i + 1) for i in range(40)] + [(100, 90), (90, 95), (7, 7)], "a long, b long")
     got = {r.doc_id: r.class_id for r in near_dedup.components(links).collect()}
@@ -102,3 +116,16 @@ def test_sketches_never_hide_a_link(spark):
     slack = [bound(sketches[a], sketches[b]) - sum((bags[a] & bags[b]).values()) for a in range(24) for b in range(24)]
     assert min(slack) >= 0 and np.mean(slack) < 25
     assert all(bound(sketches[a], sketches[b]) >= sum((bags[a] & bags[b]).values()) for a in texts for b in texts)
+
+
+def test_open_members_of_the_last_band_still_meet(spark):
+    """Many texts stay open in a bucket after which no band is left; all similar pairs are compared nevertheless."""
+    rng = random.Random(6)
+    texts = {i: edited(prose(i // 4, 150), i % 4 * 2, rng) + " again" * (i % 3 * 5) for i in range(24)}
+    bags = {i: bag(t) for i, t in texts.items()}
+    docs = frame(spark, [(i, t, len(t.split())) for i, t in texts.items()], "doc_id long, text string, n_words long")
+    rows = [(i, i, near_dedup.BANDS - 1, near_dedup.OPEN_MEMBERS + 1) for i in texts]
+    still_open = frame(spark, rows, "id long, class_id long, band int, n_outside long").join(near_dedup.own_weights(docs), "id")
+    got = {(r.a, r.b) for r in near_dedup._pairs_by_shingle(still_open, docs.select("doc_id", "text"), near_dedup.bit_sets(docs), 0.8).collect()}
+    similar = {(a, b) for a in texts for b in texts if a < b and overlap(bags[a], bags[b]) >= 0.8}
+    assert len(similar) > 5 and similar <= got
