@@ -15,7 +15,9 @@ from orderlens.llm import (
     personal_data,
     quality_model,
     quality_rules,
+    toxicity,
     url_rules,
+    whitening,
 )
 from orderlens.session import materialize
 from orderlens.sources.tables import read_table
@@ -97,3 +99,17 @@ def find_personal_data(spark: SparkSession, base: str) -> DataFrame:
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     count = lambda kind: F.size(F.filter("base_spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select("doc_id", *map(count, personal_data.KINDS), F.sha2(listed("base_spans"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def whiten_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """Every embedding along the four directions in which embeddings vary most, each scaled to a variance of 1."""
+    vectors = read_table(spark, base, "embeddings")
+    return whitening.whiten(vectors, whitening.learn_whitening(vectors))
+
+
+def score_toxicity(spark: SparkSession, base: str) -> DataFrame:
+    """How likely every document is toxic, learned from labels of documents that aren't held out."""
+    docs = read_table(spark, base, "documents")
+    model = toxicity.learn_toxicity(docs, read_table(spark, base, "labels").where(~held_out()))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
