@@ -22,10 +22,12 @@ from pyspark.sql import functions as F
 from orderlens.llm.arrow_text import word_hashes
 from orderlens.llm.common import uniform
 from orderlens.llm.language import letters_of
-from orderlens.session import ship_package
+from orderlens.session import materialize, ship_package
 
 #: The model is learned from about this many characters of each class at most, in whole texts picked by a hash of their id.
 MAX_CHARACTERS = {1: 2_000_000, 0: 6_000_000}
+#: A shorter text counts as this long.
+MIN_CHARACTERS = 100
 #: A word is typical of toxic texts if the log odds of finding it there are this many standard errors above 0.
 TYPICAL = 2.5
 #: The dictionary of ordinary text is this many times as large as that of toxic text.
@@ -170,13 +172,16 @@ def fit_toxicity(texts: list[str], toxic: np.ndarray) -> Toxicity:
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, max_characters: dict[int, int] = MAX_CHARACTERS) -> Toxicity:
     """Learn from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic of 0 or 1); other labels and NULL texts are left out."""
-    known = docs.select("doc_id", "text").where("text is not null").join(
-        labels.where("toxic in (0, 1)").select("doc_id", "toxic").distinct(), "doc_id")
-    total = {r.toxic: r.n for r in known.groupBy("toxic").agg(F.sum(F.length("text")).alias("n")).collect()}
+    length = F.greatest(F.length("text"), F.lit(MIN_CHARACTERS)).alias("length")
+    known = materialize(docs.where("text is not null").select("doc_id", length).join(
+        labels.where("toxic in (0, 1)").select("doc_id", "toxic").distinct(), "doc_id"), "labelled-texts")
+    total = {r.toxic: r.n for r in known.groupBy("toxic").agg(F.sum("length").alias("n")).collect()}
     share = F.lit(0.0)
     for label, most in max_characters.items():
         share = F.when(F.col("toxic") == label, min(1.0, most / max(1, total.get(label, 0)))).otherwise(share)
-    rows = known.where(uniform(12, "doc_id") < share).toPandas().sort_values(["doc_id", "text", "toxic"])
+    picked = known.where(uniform(12, "doc_id") < share).select("doc_id", "toxic").distinct()
+    # As texts count with MIN_CHARACTERS at least, few ids are picked however short the texts are.
+    rows = docs.where("text is not null").select("doc_id", "text").join(F.broadcast(picked), "doc_id").toPandas().sort_values(["doc_id", "text", "toxic"])
     return fit_toxicity(rows.text.to_list(), rows.toxic.to_numpy(np.int64))
 
 
