@@ -53,10 +53,11 @@ def exact_copies(spark: SparkSession, base: str) -> DataFrame:
 
 def filter_by_rules(spark: SparkSession, base: str) -> DataFrame:
     """Statistics of every document, and whether it passes rules whose cutoffs spare good documents by proof."""
-    docs = read_table(spark, base, "documents").select("doc_id", "lang", "text")
+    docs = read_table(spark, base, "documents").select("doc_id", "lang", "text", F.md5("text").alias("digest"))
     stats = materialize(quality_rules.text_statistics(docs), "text-statistics")
     good = read_table(spark, base, "labels").where("quality = 1").select("doc_id").distinct()
-    cutoffs = materialize(quality_rules.choose_cutoffs(stats.join(good, "doc_id"), "lang"), "cutoffs")
+    cutoffs = materialize(quality_rules.choose_cutoffs(
+        stats.join(good, "doc_id").dropDuplicates(["lang", "digest"]), "lang"), "cutoffs")  # copies are no further evidence
     return quality_rules.apply_cutoffs(stats, cutoffs, "lang").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
 

@@ -25,6 +25,8 @@ DIMENSIONS = 1024
 MAX_TEXTS = 2000
 #: Letters handled at once.
 CHUNK = 250_000
+#: Different letter runs whose vectors are held at once.
+RUNS = 2048
 UNKNOWN = "und"
 #: A text is in none of the known languages if its score is below MIN_SCORE, or below LONG_SCORE * n / (n + FEW_RUNS)
 #: for n different letter runs. A few words resemble their own language little, as they use few of its runs; unrelated
@@ -73,8 +75,11 @@ def text_vectors(texts: list[np.ndarray]) -> np.ndarray:
         places = np.stack([found >> np.uint64(42), found >> np.uint64(21), found]) & np.uint64(0x1FFFFF)
         letters, at = np.unique(places, return_inverse=True)
         vectors, at = letter_vectors(letters), at.reshape(places.shape)
-        bound = np.roll(vectors, 2, 1)[at[0]] * np.roll(vectors, 1, 1)[at[1]] * vectors[at[2]]
-        np.add.at(out, np.array(owners), counts.astype(np.float32) @ bound.astype(np.float32))
+        turned, total = (np.roll(vectors, 2, 1), np.roll(vectors, 1, 1), vectors), np.zeros((n, DIMENSIONS), np.float32)
+        for a in range(0, len(found), RUNS):
+            bound = np.prod([v[i[a : a + RUNS]] for v, i in zip(turned, at)], axis=0, dtype=np.int8)
+            total += counts[:, a : a + RUNS].astype(np.float32) @ bound.astype(np.float32)
+        np.add.at(out, np.array(owners), total)
     return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
 
 

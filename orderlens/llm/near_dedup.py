@@ -33,6 +33,8 @@ BANDS, ROWS = 16, 4
 SMALL_BUCKET = 16
 #: Up to this many texts outside the pivot's class are then held against all others by their sketches; more, against those with a rare shingle in common.
 OPEN_MEMBERS = 1024
+#: Before that, each text outside the pivot's class is compared with this many others, as long as this finds links.
+LIKELY = 4
 #: Bits of a sketch.
 BITS = 2048
 #: Words whose shingles one task looks at to find those that occur in one text only.
@@ -322,12 +324,29 @@ def _still_open(members: DataFrame, known: DataFrame, classes: DataFrame, simila
     return left.join(left.where("outside").groupBy("bucket").agg(F.count("*").alias("n_outside")), "bucket")
 
 
+def _likely_pairs(still_open: DataFrame) -> DataFrame:
+    """Open members outside the pivot's class with a few others of them, those that have most in common with other texts.
+
+    If they are a second cloud of copies, a few comparisons for each join most of it to one class.
+    """
+    outside = still_open.where("outside").select("bucket", "id", "class_id", "own")
+    order = Window.partitionBy("bucket").orderBy("own", F.xxhash64("class_id"), F.xxhash64("id"))
+    few = outside.withColumn("place", F.row_number().over(order)).where(F.col("place") <= LIKELY).select(
+        "bucket", F.col("id").alias("other"), F.col("class_id").alias("other_class"))
+    return outside.join(few, "bucket").where("class_id != other_class").select(
+        F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+
+
 def _open_pairs(still_open: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
-    """Where few members are outside the pivot's class: each of them with all that it may be linked to."""
+    """Where few members are outside the pivot's class: each of them with all that it may be linked to.
+
+    Texts that share several buckets are paired in the first of them only.
+    """
     few = still_open.where(F.col("n_outside") <= OPEN_MEMBERS).join(sketches, "id")
     a, b = few.where("outside").alias("a"), few.alias("b")
     linked = (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.class_id") != F.col("b.class_id")) & (F.abs(F.col("a.d") - F.col("b.d")) <= 1 - similarity + 1e-9)
     linked &= _may_link("a", "b", similarity) & _bits_may_link("a", "b", similarity)
+    linked &= F.array_intersect("a.bands", "b.bands")[0] == F.col("a.bucket")
     return a.join(b, linked).select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).distinct()
 
 
@@ -391,9 +410,16 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     members = _with_pivots(shared, weights)
     known = materialize(similarities(_candidates(members, similarity), texts), "similarities")
     classes = components(known.where(F.col("similarity") >= similarity).select("a", "b"))
-    still_open = materialize(_still_open(members, known, classes, similarity), "open-buckets")
+    while True:
+        still_open = materialize(_still_open(members, known, classes, similarity), "open-buckets")
+        found = materialize(similarities(_likely_pairs(still_open).join(known, ["a", "b"], "left_anti"), texts), "similarities")
+        linked = found.where(F.col("similarity") >= similarity).select("a", "b")
+        if linked.isEmpty():
+            break
+        known, classes = known.unionByName(found), components(classes.toDF("a", "b").unionByName(linked))
     if not still_open.isEmpty():
-        pairs = _open_pairs(still_open, sketches, similarity).unionByName(_pairs_by_shingle(still_open, texts, sketches, similarity)).distinct()
+        in_buckets = sketches.join(copies.select("id", "bands"), "id")
+        pairs = _open_pairs(still_open, in_buckets, similarity).unionByName(_pairs_by_shingle(still_open, texts, sketches, similarity)).distinct()
         found = materialize(similarities(pairs.join(known, ["a", "b"], "left_anti"), texts), "similarities")
         linked = found.where(F.col("similarity") >= similarity).select("a", "b")
         if not linked.isEmpty():

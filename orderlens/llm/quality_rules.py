@@ -115,22 +115,22 @@ def choose_cutoffs(good: DataFrame, stratum: str, max_loss: float = 0.02, error:
     Candidates are tested from loose to strict up to the first failure, which needs no correction
     (a stricter cutoff rejects at least as many); rules and strata share ``error`` equally.
     """
+    exceeded = lambda value, cutoffs: sum((F.coalesce(value > c, F.lit(False)).cast("int") for c in cutoffs), F.lit(0))
     rules = F.array(*[F.struct(
-        F.lit(name).alias("rule"), F.array(*map(F.lit, CUTOFFS[name])).alias("cutoffs"),
-        F.size(F.filter(F.array(*map(F.lit, CUTOFFS[name])), lambda c, v=value: v > c)).alias("passed"))
+        F.lit(name).alias("rule"), F.array(*map(F.lit, CUTOFFS[name])).alias("cutoffs"), exceeded(value, CUTOFFS[name]).alias("passed"))
         for name, value in rule_values().items()])
     counts = (
         good.select(stratum, F.explode(rules).alias("r")).groupBy(stratum, "r.rule", "r.passed")
         .agg(F.first("r.cutoffs").alias("cutoffs"), F.count("*").alias("n"))
     )
-    # From here on there are a few rows for each stratum: a document above the first j cutoffs is lost to each of them.
+    # From here on there are a few rows for each stratum. Cutoffs fall, so a document above k of them is lost to the last k.
     tests = (
         counts.groupBy(stratum, "rule").agg(
             F.first("cutoffs").alias("cutoffs"), F.sum("n").alias("n"),
             F.collect_list(F.struct("passed", "n")).alias("by_passed"))
         .withColumn("n_strata", F.size(F.collect_set(F.coalesce(F.concat(F.lit("="), stratum), F.lit(""))).over(Window.partitionBy())))
-        .select(stratum, "rule", "n", "n_strata", "by_passed", F.posexplode("cutoffs").alias("j", "cutoff"))
-        .withColumn("lost", F.aggregate(F.filter("by_passed", lambda x: x["passed"] > F.col("j")), F.lit(0).cast("long"),
+        .select(stratum, "rule", "n", "n_strata", "by_passed", F.posexplode("cutoffs").alias("j", "cutoff"), "cutoffs")
+        .withColumn("lost", F.aggregate(F.filter("by_passed", lambda x: x["passed"] >= F.size("cutoffs") - F.col("j")), F.lit(0).cast("long"),
                                         lambda a, x: a + x["n"]))
     )
     share = max_loss / len(CUTOFFS)

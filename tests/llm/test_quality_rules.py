@@ -51,3 +51,14 @@ def test_cutoffs_spare_good_documents_and_reject_noise(spark):
     assert got == {1: (False, True), 2: (False, False), 3: (False, True), 4: (False, True), 5: (True, False), 6: (True, False)}
     none = q.choose_cutoffs(frame(spark, [], stat), "lang")
     assert none.collect() == [] and q.apply_cutoffs(frame(spark, new, stat), none, "lang").where("kept").count() == 4
+
+
+def test_cutoffs_spare_good_documents_between_two_candidates(spark):
+    """All have 0.25 symbols a word: above the strictest cutoff, below the one before."""
+    stat = "doc_id long, lang string, n_words long, word_chars long, n_symbols long, n_lines long, n_dup_lines long, n_repeat_words long"
+    good = frame(spark, [(i, "en", 100, 500, 25, 10, 0, 0) for i in range(6000)], stat)
+    cutoffs = q.choose_cutoffs(good, "lang")
+    assert {r.rule: r.cutoff for r in cutoffs.collect()}["symbols_per_word"] == 0.3
+    assert q.apply_cutoffs(good, cutoffs, "lang").where("kept").count() == 6000
+    noisy = frame(spark, [(1, "en", 100, 500, 31, 10, 0, 0)], stat)
+    assert q.apply_cutoffs(noisy, cutoffs, "lang").where("kept").count() == 0
