@@ -16,10 +16,10 @@ import argparse
 import inspect
 import sys
 
-from orderlens.plans import delay, explore, forecast, kpi, rfm, warehouse
+from orderlens.plans import customers, delay, explore, forecast, kpi, publishing, rfm, warehouse
 from orderlens.streaming import jobs as streaming
 
-MODULES = (explore, kpi, warehouse, rfm, forecast, delay, streaming)
+MODULES = (explore, kpi, warehouse, rfm, forecast, delay, customers, publishing, streaming)
 
 
 def available_jobs() -> dict:

@@ -347,3 +347,38 @@ def actual_vs_forecast(fc: DataFrame, series: DataFrame, keys=()) -> DataFrame:
     j = join_null_safe(j, last, keys)
     period = F.when(F.col("ds") <= F.col("_last"), "history").otherwise("future")
     return j.select(*keys, "ds", "y", "yhat", "yhat_lower", "yhat_upper", period.alias("period"))
+
+
+def rolling_folds(series: DataFrame, keys=(), folds: int = 6, months: int = HOLDOUT) -> DataFrame:
+    """Each series once for each ``fold`` (1 is the latest), with what the fold tests and trains on.
+
+    Fold i tests the i-th last ``months`` months; ``is_tested`` marks them, and all earlier months are for training.
+    """
+    last = Window.partitionBy(*keys).orderBy(F.col("ds").desc())
+    back = series.withColumn("_back", F.row_number().over(last) - 1)
+    each = back.withColumn("fold", F.explode(F.sequence(F.lit(1), F.lit(folds)))).where(F.col("_back") >= (F.col("fold") - 1) * months)
+    return each.withColumn("is_tested", F.col("_back") < F.col("fold") * months).drop("_back")
+
+
+def backtest(folds: DataFrame, keys=()) -> DataFrame:
+    """Forecast of every tested month by a model of its fold's training months, beside the same month a year before.
+
+    All series and folds are fitted in one pass. Folds with fewer than two training months give no rows.
+    """
+    by = [*keys, "fold"]
+    train = folds.where(~F.col("is_tested")).drop("is_tested")
+    tested = folds.where("is_tested").drop("is_tested")
+    expected = predict(fit_models(train, by), tested.select(*by, "ds"), by)
+    year_before = train.select(*by, F.add_months("ds", 12).alias("ds"), F.col("y").alias("naive"))
+    found = join_null_safe(tested, expected, [*by, "ds"])
+    return join_null_safe(found, year_before, [*by, "ds"], "left").select(*keys, "ds", "fold", "y", "yhat", "yhat_lower", "yhat_upper", "naive")
+
+
+def backtest_errors(tested: DataFrame, keys=()) -> DataFrame:
+    """MAPE (months with y != 0) and MAE per series, for the model and for last year's sales."""
+    y = F.col("y").cast("double")
+    measures = []
+    for name, value in (("model", F.col("yhat")), ("naive", F.col("naive").cast("double"))):
+        error = F.abs(y - value)
+        measures += [(100 * F.avg(F.when(y != 0, error / F.abs(y)))).alias(f"mape_{name}"), F.avg(error).alias(f"mae_{name}"), F.count(value).alias(f"months_{name}")]
+    return tested.groupBy(*keys).agg(*measures)

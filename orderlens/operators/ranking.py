@@ -24,7 +24,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.session import cut_lineage
+from orderlens.session import cut_lineage, materialize
 
 
 def _partitions(df: DataFrame) -> int:
@@ -139,3 +139,22 @@ def approx_quantile_score(df: DataFrame, col: str, q: int = 5, name: str = "scor
         if b is not None:
             score = score + F.when(F.col(col) > F.lit(b), 1).otherwise(0)
     return df.withColumn(name, score.cast("int"))
+
+
+def with_positions(df: DataFrame, order: list[Column], running: str | None = None) -> DataFrame:
+    """Add each row's ``position`` (1, 2, ...) in the whole frame by ``order``, which must have no ties.
+
+    With ``running``, also ``before``: the sum of that decimal column over all earlier rows. Rows are split into
+    sorted ranges; what is added to a range is the number and sum of rows in earlier ranges.
+    """
+    rows = materialize(df.repartitionByRange(_partitions(df), *order).withColumn("_range", F.spark_partition_id()), "sorted-ranges")
+    amount = F.col(running) if running else F.lit(0)
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)  # one row for each range
+    offsets = rows.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"), F.sum(amount).cast("decimal(28,4)").alias("_sum")).select(
+        "_range", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_rows"), F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_before"))
+    within = Window.partitionBy("_range").orderBy(*order)
+    so_far = F.coalesce(F.sum(amount).over(within.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    out = rows.join(F.broadcast(offsets), "_range").withColumn("position", F.col("_rows") + F.row_number().over(within))
+    if running:
+        out = out.withColumn("before", (F.col("_before") + so_far).cast("decimal(28,4)"))
+    return out.drop("_range", "_rows", "_before")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import approx
 from orderlens.operators import explore as ex
+from orderlens.operators.service import promise_breaches
 from orderlens.plans.layers import clean_extract
 from orderlens.plans.sqltext import growth_int, pct_int, ratio_sql, with_clean
 from orderlens.plans.warehouse import output_folder
@@ -222,3 +223,22 @@ SELECT ship_mode, region, strftime(order_date, '%Y-%m') AS month, sum(is_delayed
        count(*)::BIGINT AS total, {pct_int('sum(is_delayed)', 'count(*)')} AS rate_pct
 FROM lines WHERE ship_date IS NOT NULL GROUP BY 1, 2, 3
 """)
+
+
+def delivery_promise_breaches(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Lines delivered later than is usual for their ship mode, per month and line region.
+
+    The breaching lines are written to ``out`` with their days over the limit.
+    """
+    report, breaching = promise_breaches(clean_extract(spark, base))
+    publish_table(breaching, table_path(output_folder(spark, base, out), "late_lines"))
+    return report
+
+
+DELIVERY_PROMISE_BREACHES_SQL = with_clean(f"""
+SELECT date_trunc('month', order_date)::DATE AS order_month, region, lines.ship_mode, limit_days::INT AS limit_days, count(*)::BIGINT AS lines,
+       sum((delivery_days > limit_days)::INT)::BIGINT AS breaches, {pct_int('sum((delivery_days > limit_days)::INT)', 'count(*)')} AS breach_rate_pct
+FROM lines JOIN limits ON lines.ship_mode IS NOT DISTINCT FROM limits.ship_mode
+WHERE ship_date IS NOT NULL GROUP BY 1, 2, 3, 4
+""", """
+limits AS (SELECT ship_mode, quantile_disc(delivery_days, 0.9) AS limit_days FROM lines WHERE ship_date IS NOT NULL GROUP BY 1)""")

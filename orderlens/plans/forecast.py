@@ -10,7 +10,7 @@ from orderlens.operators.common import join_null_safe
 from orderlens.plans.layers import clean_extract, extract_version
 from orderlens.plans.sqltext import with_clean
 from orderlens.plans.warehouse import output_folder
-from orderlens.session import cut_lineage
+from orderlens.session import cut_lineage, materialize
 from orderlens.sources.sinks import export_csv, publish_table
 from orderlens.sources.tables import table_path
 
@@ -137,3 +137,18 @@ def forecast_model_fit(spark: SparkSession, base: str, out: str | None = None) -
     publish_table(fc.skipped_series(train, keys), table_path(out, "forecast_skipped"))
     models = fc.fit_models(train, keys)
     return models.select(*keys, "n_train", "y_scale", "k", "m", "sigma", "delta", "beta")
+
+
+def forecast_backtest(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """The forecast of every (line region, category) series tested on six past periods, beside last year's sales.
+
+    Folds skipped for too few training months, and the errors of each series, are written to ``out``.
+    """
+    out = output_folder(spark, base, out)
+    keys = list(SERIES_KEYS)
+    folds = cut_lineage(fc.rolling_folds(_series(spark, base, keys), keys))
+    trained = folds.groupBy(*keys, "fold").agg(F.count(F.when(~F.col("is_tested"), 1)).alias("train_months"))
+    publish_table(trained.where("train_months < 2"), table_path(out, "backtest_skipped"))
+    tested = materialize(fc.backtest(folds, keys), "backtest")
+    publish_table(fc.backtest_errors(tested, keys), table_path(out, "backtest_errors"))
+    return tested

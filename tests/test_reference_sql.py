@@ -20,6 +20,8 @@ MODULES = {
     "rfm": "orderlens.plans.rfm",
     "delay": "orderlens.plans.delay",
     "forecast": "orderlens.plans.forecast",
+    "customers": "orderlens.plans.customers",
+    "publishing": "orderlens.plans.publishing",
     "streaming": "orderlens.streaming.jobs",
 }
 
