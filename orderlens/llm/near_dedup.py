@@ -312,18 +312,27 @@ def _still_open(members: DataFrame, known: DataFrame, classes: DataFrame, simila
     reach = 1 - similarity
     large = members.where(F.col("n") > SMALL_BUCKET)
     far = large.drop("class_id").select("*", F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).join(known, ["a", "b"], "left").select(
-        "bucket", "band", "id", "own", "common", F.when(F.col("id") == F.col("pivot"), 0.0).otherwise(1 - F.coalesce("similarity", F.lit(0.0))).alias("d"))
+        "bucket", "band", "pivot", "id", "own", "common", F.when(F.col("id") == F.col("pivot"), 0.0).otherwise(1 - F.coalesce("similarity", F.lit(0.0))).alias("d"))
     placed = far.join(classes.withColumnRenamed("doc_id", "id"), "id", "left").withColumn("class_id", F.coalesce("class_id", "id"))
     near = placed.groupBy("bucket").agg(F.min(F.when(F.col("d") == 0, F.col("class_id"))).alias("main"))
     outside = placed.join(near, "bucket").withColumn("outside", F.col("class_id") != F.col("main"))
     near = outside.where("outside").groupBy("bucket").agg(F.min("d").alias("near"))
     unseen = outside.join(near, "bucket").where(F.col("d") >= F.col("near") - reach - 1e-9).select(
-        "bucket", "band", "id", "class_id", "d", "own", "common", "outside")
+        "bucket", "band", "pivot", "id", "class_id", "d", "own", "common", "outside")
     left = _with_rivals(unseen, similarity)
     left = materialize(left, "open-members")
     return left.join(left.where("outside").groupBy("bucket").agg(F.count("*").alias("n_outside")), "bucket")
 
 
+def _still_apart(still_open: DataFrame, classes: DataFrame) -> DataFrame:
+    """Open members after more classes were joined, without buckets that hold one class only."""
+    class_of = lambda name: classes.select(F.col("doc_id").alias(name), F.col("class_id").alias(f"{name}_class"))
+    placed = still_open.drop("class_id", "outside", "n_outside").join(class_of("id"), "id", "left").join(class_of("pivot"), "pivot", "left")
+    own = F.coalesce("id_class", "id")
+    left = materialize(placed.withColumns({"class_id": own, "outside": own != F.coalesce("pivot_class", "pivot")}).drop("id_class", "pivot_class"), "open-members")
+    return left.join(left.where("outside").groupBy("bucket").agg(F.count("*").alias("n_outside")), "bucket")
+
+
 def _likely_pairs(still_open: DataFrame) -> DataFrame:
     """Open members outside the pivot's class with a few others of them, those that have most in common with other texts.
 
@@ -410,13 +419,14 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     members = _with_pivots(shared, weights)
     known = materialize(similarities(_candidates(members, similarity), texts), "similarities")
     classes = components(known.where(F.col("similarity") >= similarity).select("a", "b"))
-    while True:
-        still_open = materialize(_still_open(members, known, classes, similarity), "open-buckets")
+    still_open = materialize(_still_open(members, known, classes, similarity), "open-buckets")
+    while not still_open.isEmpty():
         found = materialize(similarities(_likely_pairs(still_open).join(known, ["a", "b"], "left_anti"), texts), "similarities")
         linked = found.where(F.col("similarity") >= similarity).select("a", "b")
         if linked.isEmpty():
             break
         known, classes = known.unionByName(found), components(classes.toDF("a", "b").unionByName(linked))
+        still_open = materialize(_still_apart(still_open, classes), "open-buckets")
     if not still_open.isEmpty():
         in_buckets = sketches.join(copies.select("id", "bands"), "id")
         pairs = _open_pairs(still_open, in_buckets, similarity).unionByName(_pairs_by_shingle(still_open, texts, sketches, similarity)).distinct()
