@@ -3,8 +3,12 @@
 Every element of a page, with all that it contains, is hashed. Spark counts on how many pages of its
 host each such subtree occurs. One that recurs on many pages is part of the site's template (a menu,
 a banner, a footer) and is deleted. What a single page can show to be no article goes too: forms,
-scripts, and elements that call themselves a menu, an advert or a comment. Within an article
-element, recurring text stays, since articles may quote each other or be published twice.
+scripts, and elements that call themselves a menu, an advert or a comment.
+
+Within the elements ``main`` and ``article`` recurring boxes go as well, but recurring paragraphs, headings and
+quotes stay, since articles may quote each other. An article most of which recurs was published more than
+once, and stays whole. Names of classes say little there ("search results" may be a study's), so only names
+that can mean nothing but adverts or reader comments count.
 """
 
 from __future__ import annotations
@@ -41,17 +45,23 @@ PARTS = set(
     "comment comments disqus reply replies respond menu nav navbar navigation breadcrumb breadcrumbs sidebar widget related recommended "
     "share sharing social footer header masthead login search pagination pager complementary contentinfo".split()
 )
+#: Whole names of classes, ids and roles that mark adverts and reader comments even within an article.
+NO_ARTICLE = set("ad ads advert adverts advertisement comments comment-list comment-section reader-comments disqus_thread".split())
+#: Elements that set a part of a page apart; all others are running text.
+BOXES = set("div section ul ol dl table figure details fieldset center".split())
 #: Elements within a line of text; all others begin and end a block.
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 ARTICLE = {"article", "main"}
 
 
-def _is_other(tag: str, attributes: str) -> bool:
+def _is_other(tag: str, attributes: str, in_article: bool) -> bool:
     if tag in OTHER:
         return True
     if tag in ARTICLE or tag in ("html", "body") or "=" not in attributes:
         return False
     names = " ".join(m.strip("\"'") for m in NAMED.findall(attributes)).lower()
+    if in_article:
+        return not NO_ARTICLE.isdisjoint(names.split())
     return not PARTS.isdisjoint(re.split(r"[^a-z]+", names))
 
 
@@ -61,7 +71,9 @@ class Page:
     def __init__(self, source: str) -> None:
         #: Texts in page order, each with the number of the innermost element that holds it.
         self.texts: list[tuple[int, str]] = []
-        self.parents, self.in_article, self._content = [-1], [False], [[]]
+        #: For each element: its parent, whether it is in ``main`` or an article, and its outermost article (or -1).
+        self.parents, self.in_text, self.articles = [-1], [False], [-1]
+        self._content: list[list[str]] = [[""]]
         stack: list[tuple[str, int]] = [("", 0)]  # number -1: left out
         place = 0
         while True:
@@ -84,11 +96,13 @@ class Page:
                     place = end.end() if end else len(source)
                 elif not tag[3].endswith("/"):
                     outer = stack[-1][1]
-                    own_header = name == "header" and outer >= 0 and self.in_article[outer]  # an article's title
-                    number = -1 if outer < 0 or not own_header and _is_other(name, tag[3]) else len(self.parents)
+                    own_header = name == "header" and outer >= 0 and self.in_text[outer]  # an article's title
+                    other = outer < 0 or not own_header and _is_other(name, tag[3], self.articles[outer] >= 0)
+                    number = -1 if other else len(self.parents)
                     if number > 0:
                         self.parents.append(outer)
-                        self.in_article.append(self.in_article[outer] or name in ARTICLE)
+                        self.in_text.append(self.in_text[outer] or name in ARTICLE)
+                        self.articles.append(number if name == "article" and self.articles[outer] < 0 else self.articles[outer])
                         self._content.append([name])
                     stack.append((name, number))
 
@@ -120,22 +134,30 @@ class Page:
                 filled[self.parents[i]] = True
         return out
 
+    def may_go(self, i: int) -> bool:
+        """Whether element ``i`` is deleted if it recurs: any outside the main text, boxes only within it."""
+        return not self.in_text[i] or self._content[i][0] in BOXES
+
     def text(self, template: set[int]) -> str:
         gone = [False] * len(self.parents)
         for i, subtree in enumerate(self.subtrees()):
             if i:
-                gone[i] = gone[self.parents[i]] or (subtree in template and not self.in_article[i])
-        return SPACE.sub(" ", "".join(t for i, t in self.texts if not gone[i])).strip()
+                gone[i] = gone[self.parents[i]] or (subtree in template and self.may_go(i))
+        balance = dict.fromkeys(self.articles, 0)  # characters that stay less those that go, for each article
+        for i, text in self.texts:
+            balance[self.articles[i]] += (-1 if gone[i] else 1) * len(text.strip())
+        whole = {a for a, n in balance.items() if a >= 0 and n < 0 and not gone[a]}
+        return SPACE.sub(" ", "".join(t for i, t in self.texts if not gone[i] or self.articles[i] in whole)).strip()
 
 
 def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each page's subtrees outside articles, with a hash of the page's text so that copies of a page count once."""
+    """Each page's subtrees that may be deleted, with a hash of the page's text so that copies of a page count once."""
     for batch in batches:
         trees, pages = [], []
         for source in batch.column("html"):
             page = Page(source.as_py() or "")
             found = page.subtrees()
-            trees.append(sorted({t for t, inside in zip(found, page.in_article) if t and not inside}))
+            trees.append(sorted({t for i, t in enumerate(found) if t and page.may_go(i)}))
             pages.append(hash(tuple(t for t in found if t)))
         yield pa.RecordBatch.from_arrays(
             [batch.column("source"), batch.column("host"), pa.array(pages, pa.int64()), pa.array(trees, pa.list_(pa.int64()))], ["source", "host", "page", "subtrees"])

@@ -16,6 +16,27 @@ def test_single_pages():
     assert text_of("a < b <3 > c") == "a < b <3 > c" and text_of("<div>" * 20_000 + "deep") == "deep"
 
 
+def test_names_within_articles():
+    """Words that mark a menu elsewhere are ordinary names within an article."""
+    inside = '<div class="social science">a</div><p class="search results">b</p><section id="related-work">c</section>'
+    assert text_of(f"<article>{inside}</article>") == "a b c" and text_of(f"<div>{inside}</div>") == ""
+    assert text_of('<article>a<nav>m</nav><div class="wide ad">x</div><section id=comments><p>Nice!</p></section></article>') == "a"
+
+
+def test_recurring_boxes_within_main_and_articles(spark):
+    """Two sites without telling names: boxes that recur go, shared paragraphs and articles published again stay."""
+    box = "<div class='b7'><p>Read our letters</p></div>"
+    quote = "<p>To be, or not to be</p>"
+    twice = f"<article><section>{prose(900, 30)}</section><section>{prose(901, 30)}</section></article>"
+    rows = [(i, f"http://a.example/{i}", f"<main>{box}<div>{prose(i, 20)}{quote}</div><ul><li>Top</ul></main>") for i in range(8)]
+    rows += [(10 + i, f"http://b.example/{i}", f"<article><div>{prose(i, 20)}{quote}{box}</div></article>") for i in range(8)]
+    rows += [(20 + i, f"http://c.example/{i}", f"<p>Page {i}</p>{twice}") for i in range(8)]
+    got = {r.page_id: r.text for r in extract_main_text(frame(spark, rows, "page_id long, url string, html string")).collect()}
+    for i in range(8):
+        assert got[i] == got[10 + i] == f"{prose(i, 20)} To be, or not to be"
+        assert got[20 + i] == f"Page {i} {prose(900, 30)} {prose(901, 30)}"
+
+
 def test_what_a_site_repeats_is_removed(spark):
     page = lambda i, host: f"<div><span>Our shop</span></div><div><p>{prose(i, 30)}</p></div><article>Said twice</article><div>Call {host} now</div>"
     rows = [(i, f"http://{h}/p/{i}", page(i, h), "x") for i, h in enumerate(["a.example", "b.example"] * 20)]
