@@ -26,13 +26,12 @@ from orderlens.streaming.line_store import (
     LineStore,
     daily_from_changes,
     delayed_from_changes,
-    delayed_lines_stream,
     extract_source,
     regional_from_changes,
 )
 
 # Bump when the changelog or state layout changes, so old checkpoints are not resumed.
-LAYOUT = "v4"
+LAYOUT = "v5"
 
 SOURCES = "restarts int, dataset string, file string, size long, modified long"
 
@@ -49,12 +48,13 @@ def _read_sources(spark: SparkSession, root: str) -> tuple[int, dict]:
     return max((r.restarts for r in rows), default=0), {(r.dataset, r.file): (r.size, r.modified) for r in rows}
 
 
-def _folder(root: str, restarts: int) -> str:
-    return f"{root.rstrip('/')}/restart-{restarts}" if restarts else root.rstrip("/")
+def _store(root: str, restarts: int) -> LineStore:
+    root = root.rstrip("/")
+    return LineStore(f"{root}/restart-{restarts}" if restarts else root, f"{root}/alerts", restarts)
 
 
-def _folder_for_files(spark: SparkSession, base: str, root: str) -> str:
-    """The folder below ``root`` to stream into: a new one if a file that the last one knows was replaced."""
+def _store_for_files(spark: SparkSession, base: str, root: str) -> LineStore:
+    """The store below ``root`` to stream into: a new one if a file that the last one knows was replaced."""
     present = file_versions(spark, extract_source(base))
     restarts, known = _read_sources(spark, root)
     datasets = {dataset for dataset, _ in present}
@@ -63,17 +63,17 @@ def _folder_for_files(spark: SparkSession, base: str, root: str) -> str:
     if not present.items() <= known.items():
         rows = [(restarts, *file, *version) for file, version in (known | present).items()]
         publish_table(spark.createDataFrame(rows, SOURCES), table_path(root, "sources"))
-    return _folder(root, restarts)
+    return _store(root, restarts)
 
 
 def line_store(spark: SparkSession, base: str, root: str | None = None) -> LineStore:
     """The streaming line store of a table folder (or of an explicit root folder)."""
     root = root or _root(spark, base, "lines")
-    return LineStore(_folder(root, _read_sources(spark, root)[0]))
+    return _store(root, _read_sources(spark, root)[0])
 
 
 def _caught_up(spark: SparkSession, base: str, root: str | None, max_files_per_trigger: int | None) -> LineStore:
-    store = LineStore(_folder_for_files(spark, base, root or _root(spark, base, "lines")))
+    store = _store_for_files(spark, base, root or _root(spark, base, "lines"))
     store.run(spark, extract_source(base), max_files_per_trigger)
     return store
 
@@ -113,16 +113,12 @@ def streaming_delayed_lines(spark: SparkSession, base: str, root: str | None = N
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Delayed clean lines of the streamed extract, each row_id once.
 
-    Operationally, each delayed line is also emitted once to an append-only
-    alert sink (``<root>/alerts``) the moment it arrives.  An emitted alert
-    cannot be withdrawn, so when a smaller version of a line arrives later
-    the sink keeps the first alert; the returned table is therefore taken
-    from the exact line store, which always holds each row_id's current line.
+    The store also keeps the append-only table ``<root>/alerts``, see
+    :meth:`LineStore.read_alerts`: each row_id gets one alert when its line first
+    counts as delayed.  It stays if a later copy makes the line punctual, and is
+    not repeated when the stream starts again over a replaced file.
     """
-    alerts = _folder_for_files(spark, base, root or _root(spark, base, "delayed"))
-    delayed_lines_stream(spark, extract_source(base), f"{alerts}/alerts", f"{alerts}/_checkpoint",
-                         max_files_per_trigger)
-    store = _caught_up(spark, base, f"{root.rstrip('/')}/lines" if root else None, max_files_per_trigger)
+    store = _caught_up(spark, base, root, max_files_per_trigger)
     return _maintained(spark, store.delayed, store, delayed_from_changes)
 
 

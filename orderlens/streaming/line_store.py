@@ -19,6 +19,10 @@ overwrite into partitions keyed by K, and lookups only read batches before
 K, so a batch replayed after a failure recomputes and rewrites the same
 files; source offsets live in the checkpoint folder.
 
+Alerts are an append-only table: a row_id gets one alert in the batch after
+which its line first counts as delayed.  They come from the changelog, so a
+losing copy raises none, and they stay when a later copy replaces the line.
+
 Marts stay current: after each batch only the (order_year, order_quarter)
 partitions the batch touched are re-aggregated (partition pruning keeps
 late lines cheap) and the small mart table is replaced in one step.
@@ -140,11 +144,21 @@ CHANGES = (CLEAN_SCHEMA.simpleString()[len("struct<"):-1].replace(":", " ")
            + ", sign int, delivery_days int, is_delayed int, order_year int, order_quarter string, batch_id long")
 
 
+ALERTS = ("row_id long, order_id string, customer_id string, ship_mode string, region string, order_date date, "
+          "ship_date date, delivery_days int, restart int, batch_id long")
+
+
 class LineStore:
-    """Folders of one streaming line store: checkpoint, changelog, quarantine and marts."""
+    """Folders of one streaming line store: checkpoint, changelog, quarantine, marts and alerts.
+
+    A store that starts again over replaced files is given the ``alerts`` folder of the one before it and its own
+    number as ``restart``, so that no line is reported twice.
+    """
 
-    def __init__(self, root: str):
+    def __init__(self, root: str, alerts: str | None = None, restart: int = 0):
         self.root = root.rstrip("/")
+        self.alerts = alerts or f"{self.root}/alerts"
+        self.restart = restart
         self.checkpoint = f"{self.root}/_checkpoint"
         self.changelog = f"{self.root}/changelog"
         self.quarantine = f"{self.root}/quarantine"
@@ -157,6 +171,23 @@ class LineStore:
             return None
         return spark.read.schema(CHANGES).parquet(self.changelog)
 
+    def read_alerts(self, spark: SparkSession) -> DataFrame:
+        """One row for each line that ever counted as delayed, as it was then."""
+        if not any_match(spark, f"{self.alerts}/restart=*"):
+            return spark.createDataFrame([], ALERTS)
+        return spark.read.schema(ALERTS).parquet(self.alerts)
+
+    def _raise_alerts(self, spark: SparkSession, changes: DataFrame, batch_id: int) -> None:
+        """Append the delayed lines among a batch's changes that no earlier batch reported."""
+        earlier = self.read_alerts(spark).filter(
+            (F.col("restart") < self.restart) | (F.col("restart") == self.restart) & (F.col("batch_id") < batch_id))
+        delayed = changes.filter((F.col("sign") == 1) & (F.col("delivery_days") > 5)).select(*DELAYED_COLUMNS)
+        new = delayed.join(earlier.select("row_id"), "row_id", "left_anti")
+        (
+            new.withColumns({"restart": F.lit(self.restart), "batch_id": F.lit(batch_id)}).write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic").partitionBy("restart", "batch_id").parquet(self.alerts)
+        )
+
     def _refresh(self, spark: SparkSession, target: str, touched: list[tuple], build, keys: list[str]) -> None:
         """Re-aggregate only the touched (year, quarter) partitions and replace the mart."""
         changes = self.read_changes(spark)
@@ -238,6 +269,7 @@ class LineStore:
                 signed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                 .partitionBy("order_year", "order_quarter", "batch_id").parquet(self.changelog)
             )
+            self._raise_alerts(spark, signed, batch_id)
             quarantined = dropped[0]
             for d in dropped[1:]:
                 quarantined = quarantined.unionByName(d)
@@ -268,20 +300,3 @@ class LineStore:
         if until_caught_up:
             query.awaitTermination()
         return query
-
-
-def delayed_lines_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                         max_files_per_trigger: int | None = None, until_caught_up: bool = True):
-    """Append each delayed clean line once to a Parquet sink (file sink: exactly-once)."""
-    norm = normalized_stream(spark, source, max_files_per_trigger).filter(F.col("reason").isNull())
-    dd = F.datediff("ship_date", "order_date").cast("int")
-    delayed = norm.withColumn("delivery_days", dd).filter(F.col("delivery_days") > 5)
-    once = delayed.dropDuplicates(["row_id"]).select(
-        "row_id", "order_id", "customer_id", "ship_mode", "region", "order_date", "ship_date", "delivery_days"
-    )
-    writer = once.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if until_caught_up else writer.trigger(processingTime="1 minute")
-    query = writer.outputMode("append").start()
-    if until_caught_up:
-        query.awaitTermination()
-    return query

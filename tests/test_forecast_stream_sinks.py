@@ -119,7 +119,30 @@ def test_delayed_alerts_emit_each_row_once(spark, tmp_path):
     assert_same_rows(rows_of_spark(out), rows_of_spark(exact))
     alerts = spark.read.parquet(os.path.join(root, "alerts"))
     alert_ids = [r["row_id"] for r in alerts.select("row_id").collect()]
-    assert len(alert_ids) == len(set(alert_ids))
+    assert len(alert_ids) == len(set(alert_ids)) and set(ids) <= set(alert_ids)
+
+
+def test_alerts_for_losing_copies_and_replaced_files(spark, tmp_path):
+    """Made-up lines: an alert needs a line that counts, and outlives both corrections and replaced files."""
+    landing, root = str(tmp_path / "landing"), str(tmp_path / "store")
+
+    def deliver(name, *lines):
+        rows = [(i, order, "1/3/2018", ship, "c", "p", Decimal(1)) for i, order, ship in lines]
+        given = spark.createDataFrame(
+            rows, "row_id long, order_id string, order_date string, ship_date string, customer_id string, "
+            "product_id string, sales decimal(12,4)")
+        columns = [F.col(f.name) if f.name in given.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in EXTRACT_SCHEMA]
+        given.select(*columns).coalesce(1).write.mode("overwrite").parquet(f"{landing}/order_extract_{name}.parquet")
+        out = jobs.streaming_delayed_lines(spark, landing, root=root)
+        alerts = jobs.line_store(spark, landing, root).read_alerts(spark)
+        return [sorted((r.row_id, r.delivery_days) for r in t.collect()) for t in (out, alerts)]
+
+    assert deliver("a", (1, "A", "2/3/2018"), (2, "B", "9/3/2018")) == [[(2, 8)], [(2, 8)]]
+    # Line 1 also comes late, but that copy loses; line 2 is replaced by a punctual copy.
+    assert deliver("b", (1, "B", "9/3/2018"), (2, "A", "2/3/2018")) == [[], [(2, 8)]]
+    assert deliver("c", (2, "0", "8/3/2018"), (3, "A", "9/3/2018")) == [[(2, 7), (3, 8)], [(2, 8), (3, 8)]]
+    # Replacing a file starts the stream again.
+    assert deliver("a", (2, "B", "9/3/2018"), (4, "A", "9/3/2018")) == [[(1, 8), (2, 7), (3, 8), (4, 8)], [(1, 8), (2, 8), (3, 8), (4, 8)]]
 
 
 def test_csv_export_round_trip(spark, tmp_path):
