@@ -11,7 +11,8 @@ scale.  Only scoring touches every line, and it is a narrow projection.
 
 Split and folds are exact and reproducible: within each class, rows are
 ordered by a seeded hash of row_id and cut at exact positions found by
-:class:`orderlens.operators.ranking.SortedKeys`; no single-task window.
+:class:`orderlens.operators.ranking.SortedKeys` among the few rows near
+them; no single-task window, and no sort of all rows.
 """
 
 from __future__ import annotations
@@ -50,20 +51,23 @@ def model_rows(lines: DataFrame) -> DataFrame:
     )
 
 
-def code_table(rows: DataFrame, c: str) -> DataFrame:
-    """Ordered integer code of each value of a column: the number of distinct smaller values; NULL comes last.
+def code_table(rows: DataFrame) -> DataFrame:
+    """(name, value, code) of all coded columns: a value's code is the number of distinct smaller values; NULL comes last.
 
-    One row for each value, written so that the planner knows its size before it joins.
+    Found in one pass, and written so that the planner knows the table's size before it joins.
     """
-    order = Window.orderBy(F.asc_nulls_last(c))
-    values = rows.select(c).unionByName(rows.sparkSession.createDataFrame([(None,)], f"{c} string")).distinct()
-    return materialize(values.select(c, (F.row_number().over(order) - 1).cast("int").alias(f"{c}_code")), f"codes-{c}")
+    pairs = F.array(*[F.struct(F.lit(c).alias("name"), F.col(c).alias("value")) for c in CODED])
+    values = rows.select(*CODED).distinct().select(F.inline(pairs)).distinct()
+    order = Window.partitionBy("name").orderBy(F.asc_nulls_last("value"))
+    return materialize(values.withColumn("code", (F.row_number().over(order) - 1).cast("int")), "codes")
 
 
 def encode(rows: DataFrame) -> DataFrame:
     """Add ``<col>_code`` for the coded columns (codes fitted on all model rows)."""
+    codes = code_table(rows)
     for c in CODED:
-        rows = join_null_safe(rows, code_table(rows, c), [c], "left")
+        own = codes.filter(F.col("name") == c).select(F.col("value").alias(c), F.col("code").alias(f"{c}_code"))
+        rows = join_null_safe(rows, own, [c], "left")
     return rows
 
 
@@ -92,23 +96,33 @@ def stratified_split(rows: DataFrame, test_size: float = 0.2, seed: int = 42, fo
     are the folds.  The result does not depend on partitioning.
     """
     keyed = rows.withColumn("_h", _hash_key(seed))
-    counts = {r[LABEL]: r["n"] for r in keyed.groupBy(LABEL).agg(F.count(F.lit(1)).alias("n")).collect()}
+    span = F.shiftright("_h", 52)  # 4,096 spans of hash values, in their order
+    spans = sorted(tuple(r) for r in keyed.groupBy(LABEL, span).agg(F.count(F.lit(1))).collect())
+    counts: dict[int, int] = {}
+    for label, _, n in spans:
+        counts[label] = counts.get(label, 0) + n
     sizes = test_sizes(counts, test_size)
-    split = F.lit("train")
-    fold = F.lit(0)
-    for label, n_c in counts.items():
-        in_class = F.col(LABEL) == label
-        keys = SortedKeys(keyed.filter(in_class), ["_h", "row_id"])
-        wanted = [sizes.get(label, 0) - 1] + [max(0, (k * n_c) // folds - 1) for k in range(1, folds)]
-        at = keys.at([p for p in wanted if p >= 0])
-        t_c = sizes.get(label, 0)
-        if t_c > 0:
-            split = F.when(in_class & ~key_greater(keyed, ["_h", "row_id"], at[t_c - 1]), "test").otherwise(split)
-        for k in range(1, folds):
-            start = (k * n_c) // folds
-            if 0 < start < n_c:
-                bound = at[start - 1]
-                fold = fold + F.when(in_class & key_greater(keyed, ["_h", "row_id"], bound), 1).otherwise(0)
+    starts = {label: [k * n // folds for k in range(1, folds) if 0 < k * n // folds < n] for label, n in counts.items()}
+
+    # Only the spans that hold a boundary are sorted: where does each boundary lie among their rows?
+    places, near, sorted_rows, before = {}, F.lit(False), 0, dict.fromkeys(counts, 0)
+    for label, number, n in spans:
+        first, before[label] = before[label], before[label] + n
+        held = [b for b in {sizes[label], *starts[label]} if first < b <= first + n]
+        if held:
+            places |= {(label, b): sorted_rows + b - 1 - first for b in held}
+            near, sorted_rows = near | (F.col(LABEL) == label) & (span == number), sorted_rows + n
+    at = SortedKeys(keyed.filter(near), [LABEL, "_h", "row_id"]).at(list(places.values())) if places else {}
+
+    def after(label: int, boundary: int) -> Column:
+        return (F.col(LABEL) == label) & key_greater(keyed, ["_h", "row_id"], at[places[label, boundary]][1:])
+
+    split, fold = F.lit("train"), F.lit(0)
+    for label in counts:
+        if sizes[label]:
+            split = F.when((F.col(LABEL) == label) & ~after(label, sizes[label]), "test").otherwise(split)
+        for start in starts[label]:
+            fold = fold + after(label, start).cast("int")
     return keyed.withColumns({"split": split, "fold": fold.cast("int")}).drop("_h")
 
 

@@ -1,6 +1,6 @@
 """Delivery-delay model jobs over the cleansed extract of a table folder.
 
-One study per table folder holds the encoded, split model rows (checkpointed)
+One study per table folder holds the encoded, split model rows (as Parquet)
 and the two fitted models; the jobs below are views of it.  Fitted models are
 kept for the life of the Spark application, so reports that share a model
 do not refit it.
@@ -17,7 +17,7 @@ from orderlens.operators import delay as dm
 from orderlens.plans.layers import clean_extract, extract_version
 from orderlens.plans.sqltext import with_clean
 from orderlens.plans.warehouse import etl_daily_refresh, output_folder
-from orderlens.session import cut_lineage
+from orderlens.session import materialize
 from orderlens.sources.sinks import export_csv, publish_table
 from orderlens.sources.tables import read_table, table_path
 
@@ -35,9 +35,8 @@ class DelayStudy:
     def __init__(self, spark: SparkSession, base: str):
         self.spark = spark
         self.base = base
-        rows = cut_lineage(dm.model_rows(clean_extract(spark, base)))
-        encoded = dm.encode(rows)
-        self.rows = cut_lineage(dm.stratified_split(encoded, TEST_SIZE, SEED, FOLDS))
+        split = dm.stratified_split(dm.model_rows(clean_extract(spark, base)), TEST_SIZE, SEED, FOLDS)
+        self.rows = materialize(dm.encode(split), "delay-rows")
         self._models: dict[str, object] = {}
 
     def train(self, fold: int | None = None) -> DataFrame:
@@ -87,7 +86,7 @@ def study(spark: SparkSession, base: str) -> DelayStudy:
 
 def delay_feature_encoding(spark: SparkSession, base: str) -> DataFrame:
     """Ordered integer codes, month and quarter for every model row."""
-    rows = dm.encode(cut_lineage(dm.model_rows(clean_extract(spark, base))))
+    rows = dm.encode(dm.model_rows(clean_extract(spark, base)))
     return rows.select("row_id", *[F.col(c).cast("int") for c in dm.FEATURE_COLS], F.col("is_delayed").cast("int"))
 
 
