@@ -12,9 +12,10 @@ Rules, in order:
    order or partitioning.
 
 Step 5 is a ``row_number() == 1`` filter over a window keyed by row_id.
-Spark plans it with a partial group limit before the shuffle, so repeated
-copies are thinned map-side; row ids are near-unique, so the shuffle has no
-hot key.
+Row ids are near-unique, so only the few rows whose row_id comes more than
+once go through that window (see :func:`split_copies`); all others pass
+without a shuffle or a sort.  Spark plans the window with a partial group
+limit before the shuffle, so repeated copies are thinned map-side.
 """
 
 from __future__ import annotations
@@ -33,6 +34,7 @@ from orderlens.functions.columns import (
     trim_blank,
 )
 from orderlens.schema import DATE_COLUMNS, EXTRACT_COLUMNS, TEXT_COLUMNS
+from orderlens.session import cut_lineage
 
 REQUIRED = ("row_id", "customer_id", "product_id", "sales", "order_date")
 
@@ -46,6 +48,9 @@ REASONS = (
 )
 DUPLICATE_REASON = "duplicate row_id"
 
+#: Up to so many repeated row ids are sent to every executor; with more, all rows count as copies.
+SENT_IDS = 5_000_000
+
 
 def normalised_exprs() -> dict:
     exprs = {}
@@ -79,33 +84,52 @@ def _survivor_window():
     return Window.partitionBy("row_id").orderBy(*order)
 
 
+def split_copies(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows that are alone with their row_id (or have none), and the rows whose row_id comes more than once.
+
+    Only the row ids are shuffled to tell them apart.  Where too many repeat, the second frame has all rows
+    and the first none, so whoever compares the copies in the second frame is right either way.
+    """
+    counts = rows.filter(F.col("row_id").isNotNull()).groupBy("row_id").agg(F.count(F.lit(1)).alias("_rows"))
+    repeated = cut_lineage(counts.filter(F.col("_rows") > 1).select("row_id"))
+    if repeated.count() > SENT_IDS:
+        return rows.filter(F.lit(False)), rows
+    ids = F.broadcast(repeated)
+    return rows.join(ids, "row_id", "left_anti"), rows.join(ids, "row_id", "left_semi")
+
+
 def clean_lines(raw: DataFrame) -> DataFrame:
     """Typed clean lines: one per row_id, 18 columns, dates as dates."""
-    typed = normalise(raw).filter(_keep_condition())
-    ranked = typed.withColumn("_copy", F.row_number().over(_survivor_window()))
-    return ranked.filter(F.col("_copy") == 1).drop("_copy")
+    alone, copies = (normalise(rows).filter(_keep_condition()) for rows in split_copies(raw))
+    ranked = copies.withColumn("_copy", F.row_number().over(_survivor_window()))
+    return alone.unionByName(ranked.filter(F.col("_copy") == 1).drop("_copy"))
 
 
 def quarantine(raw: DataFrame) -> DataFrame:
     """Raw rows the cleansing drops, as stored, with the reason and how many copies each stands for.
 
-    Columns: the 18 raw columns, ``reason`` and ``copies``.  Identical raw rows
-    are collapsed first (partial aggregation, so a row_id repeated across a
+    Columns: the 18 raw columns, ``reason`` and ``copies``.  Valid rows that are alone
+    with their row_id are kept lines and go no further.  Identical raw rows
+    are collapsed next (partial aggregation, so a row_id repeated across a
     huge share of the extract costs one row per task before the shuffle);
     then only the distinct versions of each row_id are ranked.  The row that
     became the clean line counts one copy less.  Read rows = kept lines +
     the sum of ``copies``.
     """
-    both = raw.select(
-        *[F.col(c).alias(f"_raw_{c}") for c in EXTRACT_COLUMNS],
-        *[expr.alias(c) for c, expr in normalised_exprs().items()],
-    )
     reason = None
     for name, text in REASONS:
         test = F.col(name).isNull()
         reason = F.when(test, text) if reason is None else reason.when(test, text)
+    alone, several = (
+        rows.select(
+            *[F.col(c).alias(f"_raw_{c}") for c in EXTRACT_COLUMNS],
+            *[expr.alias(c) for c, expr in normalised_exprs().items()],
+        ).withColumn("reason", reason)
+        for rows in split_copies(raw)
+    )
+    both = alone.filter(F.col("reason").isNotNull()).unionByName(several)
     raw_names = [f"_raw_{c}" for c in EXTRACT_COLUMNS]
-    versions = both.withColumn("reason", reason).groupBy(*raw_names, *EXTRACT_COLUMNS, "reason").agg(
+    versions = both.groupBy(*raw_names, *EXTRACT_COLUMNS, "reason").agg(
         F.count(F.lit(1)).alias("copies")
     )
     raw_cols = [F.col(f"_raw_{c}").alias(c) for c in EXTRACT_COLUMNS]
