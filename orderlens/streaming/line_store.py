@@ -33,7 +33,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderlens.operators.cleanse import REASONS, normalised_exprs
+from orderlens.operators.cleanse import REASONS, normalised_exprs, split_copies
 from orderlens.schema import CLEAN_SCHEMA, EXTRACT_COLUMNS, EXTRACT_SCHEMA
 from orderlens.sources.sinks import any_match, path_exists, publish_table
 
@@ -99,25 +99,20 @@ def regional_from_changes(changes: DataFrame) -> DataFrame:
     )
 
 
-def current_lines(changes: DataFrame) -> DataFrame:
-    """The current line of every row_id: versions whose additions outnumber their retractions.
-
-    A retraction is written to the partition of the version it retracts, so
-    this holds within every (order_year, order_quarter) partition on its own.
-    """
-    derived = ["order_year", "order_quarter", "delivery_days", "is_delayed"]
-    net = changes.groupBy(*EXTRACT_COLUMNS, *derived).agg(F.sum("sign").alias("_net"))
-    return net.filter(F.col("_net") > 0).drop("_net")
-
-
 DELAYED_COLUMNS = ["row_id", "order_id", "customer_id", "ship_mode", "region", "order_date", "ship_date",
                    "delivery_days"]
 
 
 def delayed_from_changes(changes: DataFrame) -> DataFrame:
-    """Current lines that shipped more than five days after the order."""
-    lines = current_lines(changes)
-    return lines.filter(F.col("delivery_days") > 5).select(*DELAYED_COLUMNS)
+    """Current lines that shipped more than five days after the order.
+
+    A line is current when its additions outnumber its retractions.  A row_id has one current version at
+    most, so the reported columns tell enough and the others need not be grouped.  A retraction is written
+    to the partition of the version it retracts, so this holds within every (order_year, order_quarter)
+    partition on its own.
+    """
+    late = changes.filter(F.col("delivery_days") > 5)
+    return late.groupBy(*DELAYED_COLUMNS).agg(F.sum("sign").alias("_net")).filter(F.col("_net") > 0).drop("_net")
 
 
 def daily_from_changes(changes: DataFrame) -> DataFrame:
@@ -228,13 +223,16 @@ class LineStore:
         joined: list[DataFrame] = []
         try:
             version = [F.col(c).asc_nulls_first() for c in VERSION_COLUMNS]
+            # Rows alone with their row_id need no comparison, so they are neither shuffled nor sorted by it.
+            alone, several = split_copies(batch)
             # Identical copies collapse map-side first, so a hot row_id costs one row per task.
-            versions = batch.filter(F.col("reason").isNull()).groupBy(*EXTRACT_COLUMNS).agg(
+            versions = several.filter(F.col("reason").isNull()).groupBy(*EXTRACT_COLUMNS).agg(
                 F.count(F.lit(1)).alias("_copies"))
             ranked = versions.withColumn(
                 "_r", F.row_number().over(Window.partitionBy("row_id").orderBy(*version))
             )
-            best = ranked.filter(F.col("_r") == 1).select(*EXTRACT_COLUMNS)
+            best = alone.filter(F.col("reason").isNull()).select(*EXTRACT_COLUMNS).unionByName(
+                ranked.filter(F.col("_r") == 1).select(*EXTRACT_COLUMNS))
             losing = F.when(F.col("_r") == 1, F.col("_copies") - 1).otherwise(F.col("_copies"))
             invalid = batch.filter(F.col("reason").isNotNull()).groupBy(*EXTRACT_COLUMNS, "reason").agg(
                 F.count(F.lit(1)).alias("copies"))
@@ -263,13 +261,15 @@ class LineStore:
             changes = adds.withColumn("sign", F.lit(1))
             if retracts is not None:
                 changes = changes.unionByName(retracts.withColumn("sign", F.lit(-1)))
-            signed = _net_lines(changes).withColumn("batch_id", F.lit(batch_id)).sortWithinPartitions("row_id")
-            signed = signed.persist()
+            partitions = ["order_year", "order_quarter", "batch_id"]
+            signed = _net_lines(changes).withColumn("batch_id", F.lit(batch_id))
             (
-                signed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                .partitionBy("order_year", "order_quarter", "batch_id").parquet(self.changelog)
+                signed.sortWithinPartitions(*partitions, "row_id").write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(self.changelog)
             )
-            self._raise_alerts(spark, signed, batch_id)
+            written = self.read_changes(spark)
+            written = spark.createDataFrame([], CHANGES) if written is None else written.filter(F.col("batch_id") == batch_id)
+            self._raise_alerts(spark, written, batch_id)
             quarantined = dropped[0]
             for d in dropped[1:]:
                 quarantined = quarantined.unionByName(d)
@@ -280,9 +280,8 @@ class LineStore:
             )
             touched = [
                 (r["order_year"], r["order_quarter"])
-                for r in signed.select("order_year", "order_quarter").distinct().collect()
+                for r in written.select("order_year", "order_quarter").distinct().collect()
             ]
-            signed.unpersist()
             self._refresh(spark, self.regional, touched, regional_from_changes, ["order_year", "order_quarter"])
             self._refresh(spark, self.daily, touched, daily_from_changes, ["order_date"])
             self._refresh(spark, self.delayed, touched, delayed_from_changes, ["order_date"])
