@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.columns import day_first_date, title_case, trim_blank
-from orderlens.operators.cleanse import with_delivery
+from orderlens.operators.cleanse import split_copies, with_delivery
 from orderlens.schema import DATE_COLUMNS, EXTRACT_COLUMNS, EXTRACT_LENGTH_LIMITS, TEXT_COLUMNS
 
 
@@ -89,7 +89,8 @@ def duplicate_line_report(raw: DataFrame) -> DataFrame:
         if c == "segment":
             col = title_case(col)
         cleaned.append(col.alias(f"_c_{c}"))
-    keyed = raw.filter(F.col("row_id").isNotNull()).select(*EXTRACT_COLUMNS, *cleaned)
+    _, repeated = split_copies(raw)  # only their versions are compared
+    keyed = repeated.filter(F.col("row_id").isNotNull()).select(*EXTRACT_COLUMNS, *cleaned)
     agg = keyed.groupBy("row_id").agg(
         F.count(F.lit(1)).alias("copies"),
         F.countDistinct(F.struct(*EXTRACT_COLUMNS)).alias("raw_versions"),
