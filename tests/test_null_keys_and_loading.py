@@ -72,6 +72,26 @@ def test_wrong_csv_header_fails(spark):
         read_orders_csv(spark, path)
 
 
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+@pytest.mark.parametrize("product, parts", [('"Pad 8"", ruled"', True), ('"Pad\n8"", ruled"', False)])
+def test_large_csv_file_is_read_in_parts_unless_records_span_lines(spark, tmp_path, ending, product, parts):
+    # Made-up order lines.
+    line = f"O-1,3/1/2017,,Same Day,C-1, Ada ,Consumer,US,Reno,Nevada,01234,West,P-1,Technology,Phones,{product},10"
+    text = ending.join([",".join(CSV_HEADERS), *[f"{i},{line}" for i in range(2000)], "", ""])
+    (tmp_path / "orders.csv").write_bytes(text.encode())
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        rows = read_orders_csv(spark, str(tmp_path / "orders.csv"))
+        assert (rows.rdd.getNumPartitions() > 1) == parts
+        got = rows.collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted(r.row_id for r in got) == list(range(2000))
+    name = 'Pad 8", ruled' if parts else 'Pad\n8", ruled'
+    assert {(r.customer_name, r.ship_date, r.postal_code, r.product_name, r.sales) for r in got} == {(" Ada ", None, "01234", name, 10)}
+
+
 def test_csv_export_keeps_empty_text_and_null(spark):
     df = spark.createDataFrame([(1, ""), (2, None), (3, 'a "b", c\nd')], "i int, t string")
     back = read_csv_export(spark, export_csv(df, fresh("csv")), df.schema)
