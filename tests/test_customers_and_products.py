@@ -6,10 +6,11 @@ import random
 from collections import Counter
 from decimal import Decimal
 
+import numpy as np
 import pytest
 from conftest import data_dir
 
-from orderlens.operators import products, recommend
+from orderlens.operators import factors, products, recommend
 from orderlens.operators.churn import churn_probability
 from orderlens.plans.customers import churn_prediction
 from orderlens.sources.sinks import publish_table
@@ -40,6 +41,40 @@ def test_recommendations_stay_in_the_group(spark):
     assert recommend.recommend(table.limit(0), 10).collect() == []
 
 
+def test_vectors_reproduce_the_weighted_purchases(spark):
+    """With as many patterns as products, customer times product vector gives back the whole table."""
+    rng = np.random.default_rng(2)
+    bought = rng.random((90, 20)) < 0.3
+    bought[np.arange(90), np.arange(90) % 20] = True
+    n = bought.sum(axis=0)
+    rows = [(int(u), int(i), int(n[i])) for u, i in np.argwhere(bought)]
+    users, items, kept = factors.factorise(spark.createDataFrame(rows, "user int, item int, n long"), 24)
+    user, item = (np.array([r.features for r in sorted(side.collect())]) for side in (users, items))
+    for rdd in kept:
+        rdd.unpersist()
+    assert user.shape == (90, 24) and item.shape == (20, 24)
+    assert np.abs(user @ item.T - bought / np.sqrt(bought.sum(axis=1, keepdims=True) * n)).max() < 0.005
+
+
+def test_one_short_vector_travels_for_each_product_of_a_block():
+    """However many customers a block has, it sends each of its products once, in half precision."""
+    user, item = np.divmod(np.arange(3000, dtype=np.int32), 3)
+    part = (0, tuple(c.astype(np.int32).tobytes() for c in (user, item, np.full(3000, 1000))))
+    held = list(factors._indexed(iter([part])))
+    sent = list(factors._to_products(2)(iter(held + list(factors._customers(iter(held))))))
+    assert sorted(i for _, (_, items, _) in sent for i in items) == [0, 1, 2]
+    assert sum(v.nbytes for _, (_, _, v) in sent) == 3 * 2 * factors.WIDTH
+
+
+def test_recommendations_follow_popularity_where_nothing_else_counts(spark):
+    """Customers buy at random, popular products more often: no method finds more hidden purchases than best-sellers do."""
+    rng = np.random.default_rng(4)
+    chance = 1 / np.arange(1, 301)
+    rows = [(f"c{c}", f"p{p}") for c in range(1500) for p in rng.choice(300, 6, replace=False, p=chance / chance.sum())]
+    quality = {r.method: r.hits for r in recommend.held_out_hits(spark.createDataFrame(rows, "customer_id string, product_id string"), 10).collect()}
+    assert quality["recommendations"] > 0.8 * quality["best-sellers"] > 0
+
+
 def test_customers_who_hold_most_best_sellers_get_the_rest(spark, monkeypatch):
     monkeypatch.setattr(recommend, "OFFERED", 3)
     rows = [(f"c{i}", f"p{p:02}") for i in range(8) for p in range(20) if p % 8 != i]
